@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import coded
+from roadlens.plans import charges as charge_plans
+from roadlens.plans import coded, crashes, cubes, current, licences, people, quality, questions, timeline
+from roadlens.schema import CRASH_TABLES
 
 
 def crash_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +56,244 @@ def commercial_speeding_makes(spark: SparkSession, folder: str) -> DataFrame:
         crash_table(spark, folder, "persons"),
         crash_table(spark, folder, "charges"),
     )
+
+
+def crashes_with_male_fatality(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.crashes_with_male_fatality(crash_table(spark, folder, "persons"))
+
+
+def two_wheelers_in_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.two_wheelers_in_crashes(crash_table(spark, folder, "units"))
+
+
+def top_state_female_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.top_state_female_crashes(crash_table(spark, folder, "persons"))
+
+
+def top_ethnicity_per_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.top_ethnicity_per_body_style(
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "persons"),
+    )
+
+
+def alcohol_zips_by_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.alcohol_zips_by_crashes(
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "persons"),
+    )
+
+
+def no_property_damage_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.no_property_damage_crashes(
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "damages"),
+    )
+
+
+def licensed_speeding_makes(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.licensed_speeding_makes(
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "persons"),
+        crash_table(spark, folder, "charges"),
+    )
+
+
+def current_units(spark: SparkSession, folder: str) -> DataFrame:
+    return current.current_units(crash_table(spark, folder, "units"))
+
+
+def crash_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.crash_summary(
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "persons"),
+    )
+
+
+def crash_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.crash_size_distribution(crash_table(spark, folder, "units"))
+
+
+def pileup_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.pileup_crashes(crash_table(spark, folder, "units"))
+
+
+def monthly_fatal_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.monthly_fatal_crashes(crash_table(spark, folder, "units"))
+
+
+def crashes_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.crashes_by_weekday_hour(crash_table(spark, folder, "units"))
+
+
+def hit_and_run_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.hit_and_run_by_hour(crash_table(spark, folder, "units"))
+
+
+def casualties_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.casualties_by_body_style(crash_table(spark, folder, "units"))
+
+
+def fatality_rate_by_restraint(spark: SparkSession, folder: str) -> DataFrame:
+    return people.fatality_rate_by_restraint(crash_table(spark, folder, "persons"))
+
+
+def motorcyclist_helmet_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return people.motorcyclist_helmet_outcomes(crash_table(spark, folder, "persons"))
+
+
+def deaths_by_age_band_gender(spark: SparkSession, folder: str) -> DataFrame:
+    return people.deaths_by_age_band_gender(crash_table(spark, folder, "persons"))
+
+
+def alcohol_positive_drivers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return people.alcohol_positive_drivers_by_state(crash_table(spark, folder, "persons"))
+
+
+def bac_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return people.bac_by_severity(crash_table(spark, folder, "persons"))
+
+
+def speeding_charges_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_plans.speeding_charges_by_make(
+        crash_table(spark, folder, "charges"),
+        crash_table(spark, folder, "units"),
+    )
+
+
+def charge_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_plans.charge_categories(crash_table(spark, folder, "charges"))
+
+
+def top_charges_per_licence_state(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_plans.top_charges_per_licence_state(
+        crash_table(spark, folder, "charges"),
+        crash_table(spark, folder, "persons"),
+    )
+
+
+def commercial_driver_endorsements(spark: SparkSession, folder: str) -> DataFrame:
+    return licences.commercial_driver_endorsements(
+        crash_table(spark, folder, "persons"),
+        crash_table(spark, folder, "endorsements"),
+    )
+
+
+def restrictions_by_licence_class(spark: SparkSession, folder: str) -> DataFrame:
+    return licences.restrictions_by_licence_class(
+        crash_table(spark, folder, "persons"),
+        crash_table(spark, folder, "restrictions"),
+    )
+
+
+def plate_licence_state_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return licences.plate_licence_state_mismatch(
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "persons"),
+    )
+
+
+def uninsured_units_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return licences.uninsured_units_by_state(crash_table(spark, folder, "units"))
+
+
+def vehicle_age_at_crash(spark: SparkSession, folder: str) -> DataFrame:
+    return licences.vehicle_age_at_crash(crash_table(spark, folder, "units"))
+
+
+def make_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return licences.make_rank_by_year(crash_table(spark, folder, "units"))
+
+
+def unit_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unit_key_conflicts(crash_table(spark, folder, "units"))
+
+
+def orphan_persons(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_persons(
+        crash_table(spark, folder, "persons"),
+        crash_table(spark, folder, "units"),
+    )
+
+
+def orphan_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_charges(
+        crash_table(spark, folder, "charges"),
+        crash_table(spark, folder, "persons"),
+    )
+
+
+def units_without_person(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.units_without_person(
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "persons"),
+    )
+
+
+def zip_code_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.zip_code_cleaning(crash_table(spark, folder, "persons"))
+
+
+def label_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.label_variant_report(
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "persons"),
+    )
+
+
+def damage_level_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.damage_level_parse(crash_table(spark, folder, "units"))
+
+
+def implausible_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.implausible_values(
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "persons"),
+    )
+
+
+def unit_person_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unit_person_count_mismatch(
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "persons"),
+    )
+
+
+def monthly_deaths_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.monthly_deaths_running_total(crash_table(spark, folder, "units"))
+
+
+def rolling_28day_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.rolling_28day_crashes(crash_table(spark, folder, "units"))
+
+
+def report_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.report_lag_by_month(crash_table(spark, folder, "units"))
+
+
+def late_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.late_arrivals_by_month(crash_table(spark, folder, "units"))
+
+
+def severity_by_body_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return cubes.severity_by_body_pivot(
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "persons"),
+    )
+
+
+def casualties_rollup_state_make(spark: SparkSession, folder: str) -> DataFrame:
+    return cubes.casualties_rollup_state_make(crash_table(spark, folder, "units"))
+
+
+def crash_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All six crash tables of a folder of Parquet files."""
+    return {t: crash_table(spark, folder, t) for t in CRASH_TABLES}
+
+
+def exact_repeat_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.exact_repeat_rows(crash_tables(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_profile(crash_tables(spark, folder))
