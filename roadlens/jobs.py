@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlens import sources
+from roadlens.plans import approx, batch, exports, model
 from roadlens.plans import charges as charge_plans
 from roadlens.plans import coded, crashes, cubes, current, licences, people, quality, questions, timeline
 from roadlens.schema import CRASH_TABLES
+from roadlens.session import run_folder
 
 
 def crash_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -297,3 +300,82 @@ def exact_repeat_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.column_profile(crash_tables(spark, folder))
+
+
+def approx_distinct_crashes_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_crashes_by_zip(crash_table(spark, folder, "persons"))
+
+
+def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_report_lag_quantiles(crash_table(spark, folder, "units"))
+
+
+def approx_top_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_charges(crash_table(spark, folder, "charges"))
+
+
+def severity_risk_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Fit the severity model on the non-held-out crashes, store it under
+    ``model_path`` (default: a new folder under the checkpoint root) and
+    return the held-out scores."""
+    path = model_path or run_folder(spark, "severity_model")
+    return model.severity_risk_model(
+        crash_table(spark, folder, "persons"), crash_table(spark, folder, "units"), path
+    )
+
+
+def crash_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every crash table of the folder, casting known columns by name,
+    and report rows and columns found per table."""
+    return sources.table_load_report(sources.load_crash_tables(spark, folder, format="parquet"))
+
+
+def typed_crash_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Validate every crash table read as text, store clean and quarantined
+    rows under ``out_dir`` and report the counts."""
+    out = out_dir or run_folder(spark, "typed_crash_load")
+    tables = {t: sources.validate.as_text(crash_table(spark, folder, t)) for t in CRASH_TABLES}
+    return sources.typed_load(spark, tables, out)
+
+
+def capped_table_read(spark: SparkSession, folder: str, nrows: int | None = None) -> DataFrame:
+    """The units table, at most ``nrows`` rows of it (all rows by default)."""
+    return sources.read_table(spark, f"{folder.rstrip('/')}/units.parquet", format="parquet", nrows=nrows)
+
+
+def report_tsv_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The distinct ethnicity labels written as a one-file report and read
+    back."""
+    out = out_dir or run_folder(spark, "report_tsv_roundtrip")
+    labels = crash_table(spark, folder, "persons").select("PRSN_ETHNICITY_ID").distinct()
+    return sources.report_roundtrip(spark, labels, out)
+
+
+def format_roundtrip(spark: SparkSession, folder: str, format: str = "csv", out_dir: str | None = None) -> DataFrame:
+    """The charges table written in ``format`` and read back."""
+    out = out_dir or run_folder(spark, f"format_roundtrip_{format}")
+    return sources.format_roundtrip(spark, crash_table(spark, folder, "charges"), out, format)
+
+
+def crash_report_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The eight classic reports of the folder's tables, one TSV folder each."""
+    out = out_dir or run_folder(spark, "crash_report_batch")
+    return batch.crash_report_batch(spark, folder, out)
+
+
+def person_crash_extract(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The flat person extract, written partitioned by crash year."""
+    out = out_dir or run_folder(spark, "person_crash_extract")
+    return exports.person_crash_extract(
+        spark,
+        crash_table(spark, folder, "persons"),
+        crash_table(spark, folder, "units"),
+        crash_table(spark, folder, "charges"),
+        out,
+    )
+
+
+def partitioned_units_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The current units exported by crash year and month."""
+    out = out_dir or run_folder(spark, "partitioned_units_export")
+    return exports.partitioned_units_export(spark, crash_table(spark, folder, "units"), out)

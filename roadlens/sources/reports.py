@@ -2,9 +2,11 @@
 
 A report is a folder holding one tab-separated part file whose first line
 names the columns.  NULL is written as ``\\N`` so that a row holding only
-NULL is still a non-empty line (Spark's CSV writer drops empty lines), and
-reads back as NULL; an empty string is written as ``""`` and reads back as
-an empty string.  Surrounding spaces are kept.
+NULL is still a non-empty line (an empty line would be skipped on reading),
+and reads back as NULL; an empty string is written as ``""`` and reads back
+as an empty string.  Surrounding spaces are kept.  A text value that is
+literally ``\\N`` reads back as NULL; pass another ``null_value`` where
+such text can occur.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ def _text_options(sep: str, null_value: str) -> dict[str, str]:
         "header": "true",
         "sep": sep,
         "nullValue": null_value,
-        "emptyValue": '""',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": TIMESTAMP_FORMAT,
@@ -52,3 +53,14 @@ def read_report(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def report_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a report into ``path`` (replacing it) and read it back
+    with the same options and schema."""
+    write_report(df, path)
+    return read_report(spark, path, df.schema)
+
+
+# The distinct ethnicity labels, NULL included.
+REPORT_TSV_ROUNDTRIP_SQL = "SELECT DISTINCT PRSN_ETHNICITY_ID FROM persons"

@@ -106,3 +106,30 @@ def load_crash_tables(
         name: read_crash_table(spark, f"{folder}/{file}", name, format, **options)
         for name, file in files.items()
     }
+
+
+def table_load_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per loaded table: its name, its number of rows and of columns."""
+    parts = [
+        df.agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.lit(len(df.columns)).cast("int").alias("n_columns"),
+        )
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Rows and columns per crash table.
+CRASH_TABLE_LOAD_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{t}') AS n_columns"
+    for t in schema.CRASH_TABLES
+)
+
+# Uncapped, the units table itself.
+CAPPED_TABLE_READ_SQL = "SELECT * FROM units"

@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 
 from roadlens.sources.reports import NULL_TOKEN, TIMESTAMP_FORMAT
 
-# Options that make delimited text keep every value exactly: NULL stays
-# distinct from the empty string, spaces and line breaks survive, and
+# Options that make delimited text keep every value exactly: NULL is written
+# as the token \N (Spark reads an empty field as NULL whether quoted or not,
+# so the token is what keeps NULL apart from the empty string; text that is
+# literally \N reads back as NULL), spaces and line breaks survive, and
 # timestamps keep their microseconds.
 LOSSLESS_CSV = {
     "header": "true",
     "nullValue": NULL_TOKEN,
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -57,3 +58,16 @@ def read_table_back(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def format_roundtrip(spark: SparkSession, df: DataFrame, path: str, format: str = "parquet", mode: str = "overwrite",
+                     **options: str) -> DataFrame:
+    """Write ``df`` in ``format`` with the given save mode and options, then
+    read it back in the same format (text formats with ``df``'s schema)."""
+    write_table(df, path, format, mode, **options)
+    schema = df.schema if format in ("csv", "json", "text") else None
+    return read_table_back(spark, path, format, schema, **options)
+
+
+# The charges table unchanged.
+FORMAT_ROUNDTRIP_SQL = "SELECT * FROM charges"
