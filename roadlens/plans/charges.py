@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import charge_category, normal_text
 from roadlens.operators import top_with_ties
-from roadlens.plans.current import CURRENT_UNITS_CTE, current_units
+from roadlens.plans.current import current_units, current_units_cte
 from roadlens.schema import PERSON_KEY, UNIT_KEY
 
 
@@ -21,7 +21,7 @@ def speeding_charges_by_make(charges: DataFrame, units: DataFrame) -> DataFrame:
     """Speed-related charges (exact repeats once) per make of the charged
     person's current unit, with the number of distinct units charged."""
     speeding = charges.distinct().where(F.upper("CHARGE").contains("SPEED")).select(*UNIT_KEY)
-    vehicles = current_units(units).select(*UNIT_KEY, "VEH_MAKE_ID")
+    vehicles = current_units(units, ("VEH_MAKE_ID",))
     return (
         speeding.join(vehicles, list(UNIT_KEY), "inner")
         .groupBy("VEH_MAKE_ID")
@@ -30,7 +30,7 @@ def speeding_charges_by_make(charges: DataFrame, units: DataFrame) -> DataFrame:
 
 
 SPEEDING_CHARGES_BY_MAKE_SQL = f"""
-WITH {CURRENT_UNITS_CTE}
+WITH {current_units_cte(("VEH_MAKE_ID",))}
 SELECT cu.VEH_MAKE_ID, count(*) AS n_charges, count(DISTINCT (c.CRASH_ID, c.UNIT_NBR)) AS n_units
 FROM (SELECT DISTINCT * FROM charges) c JOIN cu ON c.CRASH_ID = cu.CRASH_ID AND c.UNIT_NBR = cu.UNIT_NBR
 WHERE contains(upper(c.CHARGE), 'SPEED')

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import iso_weekday, month_start, utc_date, utc_hour
-from roadlens.plans.current import CURRENT_UNITS_CTE, current_units
+from roadlens.plans.current import current_units, current_units_cte
 from roadlens.schema import UNIT_KEY
 
 
+SUMMARY_COLUMNS = ("CRASH_TS", "DEATH_CNT", "TOT_INJRY_CNT")
+
+
 def _sum0(col: str) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
 
@@ -22,7 +25,7 @@ def _sum0(col: str) -> F.Column:
 def crash_summary(units: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per crash of the current units: time, units, persons,
     deaths and injuries."""
-    per_crash = current_units(units).groupBy("CRASH_ID").agg(
+    per_crash = current_units(units, SUMMARY_COLUMNS).groupBy("CRASH_ID").agg(
         F.min("CRASH_TS").alias("crash_ts"),
         F.count(F.lit(1)).alias("n_units"),
         _sum0("DEATH_CNT").alias("deaths"),
@@ -41,7 +44,7 @@ def crash_summary(units: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 CRASH_SUMMARY_SQL = f"""
-WITH {CURRENT_UNITS_CTE},
+WITH {current_units_cte(SUMMARY_COLUMNS)},
 c AS (SELECT CRASH_ID, min(CRASH_TS) AS crash_ts, count(*) AS n_units,
              CAST(coalesce(sum(DEATH_CNT), 0) AS BIGINT) AS deaths,
              CAST(coalesce(sum(TOT_INJRY_CNT), 0) AS BIGINT) AS injuries
@@ -70,7 +73,7 @@ GROUP BY n_units
 def pileup_crashes(units: DataFrame, min_units: int = 10) -> DataFrame:
     """Crashes with at least ``min_units`` current units, with their UTC
     date and deaths."""
-    per_crash = current_units(units).groupBy("CRASH_ID").agg(
+    per_crash = current_units(units, ("CRASH_TS", "DEATH_CNT")).groupBy("CRASH_ID").agg(
         F.count(F.lit(1)).alias("n_units"),
         F.min("CRASH_TS").alias("first_ts"),
         _sum0("DEATH_CNT").alias("deaths"),
@@ -81,7 +84,7 @@ def pileup_crashes(units: DataFrame, min_units: int = 10) -> DataFrame:
 
 
 PILEUP_CRASHES_SQL = f"""
-WITH {CURRENT_UNITS_CTE}
+WITH {current_units_cte(("CRASH_TS", "DEATH_CNT"))}
 SELECT CRASH_ID, count(*) AS n_units,
        CAST(make_timestamp(epoch_us(min(CRASH_TS))) AS DATE) AS crash_date,
        CAST(coalesce(sum(DEATH_CNT), 0) AS BIGINT) AS deaths
@@ -91,7 +94,7 @@ FROM cu GROUP BY CRASH_ID HAVING count(*) >= 10
 
 def monthly_fatal_crashes(units: DataFrame) -> DataFrame:
     """Per UTC month of the crash: crashes, crashes with a death, deaths."""
-    per_crash = current_units(units).groupBy("CRASH_ID").agg(
+    per_crash = current_units(units, ("CRASH_TS", "DEATH_CNT")).groupBy("CRASH_ID").agg(
         F.min("CRASH_TS").alias("first_ts"),
         F.max(F.col("DEATH_CNT") > 0).alias("fatal"),
         F.sum("DEATH_CNT").alias("deaths"),
@@ -108,7 +111,7 @@ def monthly_fatal_crashes(units: DataFrame) -> DataFrame:
 
 
 MONTHLY_FATAL_CRASHES_SQL = f"""
-WITH {CURRENT_UNITS_CTE},
+WITH {current_units_cte(("CRASH_TS", "DEATH_CNT"))},
 c AS (SELECT CRASH_ID, min(CRASH_TS) AS first_ts, bool_or(DEATH_CNT > 0) AS fatal, sum(DEATH_CNT) AS deaths
       FROM cu GROUP BY CRASH_ID)
 SELECT CAST(date_trunc('month', CAST(make_timestamp(epoch_us(first_ts)) AS DATE)) AS DATE) AS month,
@@ -140,7 +143,7 @@ def hit_and_run_by_hour(units: DataFrame) -> DataFrame:
     """Share of current units flagged hit-and-run, by UTC hour of the
     crash."""
     return (
-        current_units(units)
+        current_units(units, ("CRASH_TS", "VEH_HNR_FL"))
         .withColumn("hour", utc_hour("CRASH_TS"))
         .groupBy("hour")
         .agg(
@@ -152,7 +155,7 @@ def hit_and_run_by_hour(units: DataFrame) -> DataFrame:
 
 
 HIT_AND_RUN_BY_HOUR_SQL = f"""
-WITH {CURRENT_UNITS_CTE}
+WITH {current_units_cte(("CRASH_TS", "VEH_HNR_FL"))}
 SELECT CAST(hour(make_timestamp(epoch_us(CRASH_TS))) AS INTEGER) AS hour, count(*) AS n_units,
        count(*) FILTER (WHERE VEH_HNR_FL = 'Y') AS n_hit_and_run,
        CAST(count(*) FILTER (WHERE VEH_HNR_FL = 'Y') AS DOUBLE) / count(*) AS share
@@ -164,7 +167,7 @@ def casualties_by_body_style(units: DataFrame) -> DataFrame:
     """Current units, injuries and deaths per body style, with deaths per
     thousand units."""
     return (
-        current_units(units)
+        current_units(units, ("VEH_BODY_STYL_ID", "TOT_INJRY_CNT", "DEATH_CNT"))
         .groupBy("VEH_BODY_STYL_ID")
         .agg(
             F.count(F.lit(1)).alias("n_units"),
@@ -176,7 +179,7 @@ def casualties_by_body_style(units: DataFrame) -> DataFrame:
 
 
 CASUALTIES_BY_BODY_STYLE_SQL = f"""
-WITH {CURRENT_UNITS_CTE}
+WITH {current_units_cte(("VEH_BODY_STYL_ID", "TOT_INJRY_CNT", "DEATH_CNT"))}
 SELECT VEH_BODY_STYL_ID, count(*) AS n_units,
        CAST(coalesce(sum(TOT_INJRY_CNT), 0) AS BIGINT) AS injuries,
        CAST(coalesce(sum(DEATH_CNT), 0) AS BIGINT) AS deaths,

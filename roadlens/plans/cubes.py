@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.plans.current import CURRENT_UNITS_CTE, current_units
+from roadlens.plans.current import current_units, current_units_cte
 from roadlens.schema import UNIT_KEY
 
 # Injury severity labels and their pivot column names, in order of severity.
@@ -28,7 +28,7 @@ def severity_by_body_pivot(units: DataFrame, persons: DataFrame) -> DataFrame:
     for label, name in reversed(SEVERITY_COLUMNS):
         bucket = F.when(sev == label, name).otherwise(bucket)
     joined = persons.distinct().select(*UNIT_KEY, bucket.alias("severity")).join(
-        current_units(units).select(*UNIT_KEY, "VEH_BODY_STYL_ID"), list(UNIT_KEY), "inner"
+        current_units(units, ("VEH_BODY_STYL_ID",)), list(UNIT_KEY), "inner"
     )
     names = [n for _, n in SEVERITY_COLUMNS] + [OTHER_SEVERITY]
     wide = joined.groupBy("VEH_BODY_STYL_ID").pivot("severity", names).count()
@@ -36,7 +36,7 @@ def severity_by_body_pivot(units: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 SEVERITY_BY_BODY_PIVOT_SQL = f"""
-WITH {CURRENT_UNITS_CTE}
+WITH {current_units_cte(("VEH_BODY_STYL_ID",))}
 SELECT cu.VEH_BODY_STYL_ID,
 """ + ",\n".join(
     f"  count(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = '{label}') AS {name}" for label, name in SEVERITY_COLUMNS
@@ -54,7 +54,7 @@ def casualties_rollup_state_make(units: DataFrame) -> DataFrame:
     state and in total, told apart by ``level`` 0, 1 and 2."""
     gid = F.grouping_id("VEH_LIC_STATE_ID", "VEH_MAKE_ID")
     return (
-        current_units(units)
+        current_units(units, ("VEH_LIC_STATE_ID", "VEH_MAKE_ID", "DEATH_CNT", "TOT_INJRY_CNT"))
         .rollup("VEH_LIC_STATE_ID", "VEH_MAKE_ID")
         .agg(
             F.count(F.lit(1)).alias("n_units"),
@@ -74,7 +74,7 @@ def casualties_rollup_state_make(units: DataFrame) -> DataFrame:
 
 
 CASUALTIES_ROLLUP_STATE_MAKE_SQL = f"""
-WITH {CURRENT_UNITS_CTE}
+WITH {current_units_cte(("VEH_LIC_STATE_ID", "VEH_MAKE_ID", "DEATH_CNT", "TOT_INJRY_CNT"))}
 SELECT VEH_LIC_STATE_ID, VEH_MAKE_ID,
        CAST(CASE grouping(VEH_LIC_STATE_ID, VEH_MAKE_ID) WHEN 3 THEN 2 ELSE grouping(VEH_LIC_STATE_ID, VEH_MAKE_ID) END AS INTEGER) AS level,
        count(*) AS n_units, CAST(coalesce(sum(DEATH_CNT), 0) AS BIGINT) AS deaths,

@@ -4,30 +4,58 @@ The units extract re-sends a unit when its report is corrected, and repeats
 rows exactly now and then.  Most unit-level analyses therefore start from
 this table, in which the row with the greatest ``LOAD_TS`` wins for each
 (CRASH_ID, UNIT_NBR).
+
+An analysis names the columns it needs, and only those are read: the
+latest version is picked by ``max(struct(LOAD_TS, needed columns))``, so a
+two-column analysis scans two columns of a wide table.  Rows that share
+the greatest ``LOAD_TS`` but differ resolve to the greatest needed values
+(NULL the smallest); the choice among such rows is otherwise open.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadlens.operators import latest_per_key
 from roadlens.schema import UNIT_KEY, UNITS
 
 
-def current_units(units: DataFrame) -> DataFrame:
-    """One row per distinct unit key with its latest ``LOAD_TS``; columns
-    and their order as in ``units``."""
-    return latest_per_key(units, UNIT_KEY, "LOAD_TS").select(*units.columns)
+def _needed(columns: Sequence[str] | None, available: Sequence[str]) -> list[str]:
+    cols = list(available) if columns is None else list(columns)
+    return [c for c in cols if c not in UNIT_KEY]
 
 
-_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in UNITS if c not in UNIT_KEY and c != "LOAD_TS")
+def current_units(units: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per distinct unit key with its latest ``LOAD_TS``: the key
+    and ``columns`` (default: every column, in table order).
+
+    An aggregate with a map-side partial step, so a key that holds a large
+    share of all rows is reduced within each task before the shuffle.  A
+    NULL key part is a key value like any other.
+    """
+    cols = _needed(columns, units.columns)
+    order = ["LOAD_TS"] + [c for c in cols if c != "LOAD_TS"]
+    best = F.max(F.struct(*[F.col(c) for c in order])).alias("__best")
+    out = units.groupBy(*UNIT_KEY).agg(best).select(*UNIT_KEY, *[F.col(f"__best.{c}").alias(c) for c in cols])
+    return out
+
+
+def current_units_sql(columns: Sequence[str] | None = None) -> str:
+    """DuckDB SQL of :func:`current_units` with the same tie rule."""
+    cols = _needed(columns, list(UNITS))
+    order = ["LOAD_TS"] + [c for c in cols if c != "LOAD_TS"]
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    return (
+        f"SELECT {', '.join([*UNIT_KEY, *cols])} FROM units "
+        f"QUALIFY row_number() OVER (PARTITION BY CRASH_ID, UNIT_NBR ORDER BY {ties}) = 1"
+    )
+
+
+def current_units_cte(columns: Sequence[str] | None = None) -> str:
+    """The same as a view named ``cu`` for the SQL of other analyses."""
+    return f"cu AS ({current_units_sql(columns)})"
 
-# Per unit key the row with the latest LOAD_TS; rows tied on it resolve to
-# the greatest remaining columns in table order, NULL the smallest value.
-CURRENT_UNITS_SQL = f"""
-SELECT * FROM units
-QUALIFY row_number() OVER (PARTITION BY CRASH_ID, UNIT_NBR ORDER BY LOAD_TS DESC NULLS LAST, {_TIE_ORDER}) = 1
-"""
 
-# The same as a named view for the SQL of other analyses.
-CURRENT_UNITS_CTE = "cu AS (" + CURRENT_UNITS_SQL.strip() + ")"
+CURRENT_UNITS_SQL = current_units_sql()

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import utc_date, utc_year
-from roadlens.plans.current import CURRENT_UNITS_CTE, current_units
+from roadlens.plans.current import current_units, current_units_cte
 from roadlens.schema import PERSON_KEY, UNIT_KEY
 
+VEHICLE_COLUMNS = ("VEH_MAKE_ID", "VEH_BODY_STYL_ID", "CRASH_TS")
 PERSON_EXTRACT_COLUMNS = (
     "CRASH_ID", "UNIT_NBR", "PRSN_NBR", "PRSN_INJRY_SEV_ID", "PRSN_AGE", "VEH_MAKE_ID",
     "VEH_BODY_STYL_ID", "CRASH_TS", "crash_year", "n_charges", "n_speed_charges",
@@ -31,7 +32,7 @@ def person_crash_table(persons: DataFrame, units: DataFrame, charges: DataFrame)
     people = persons.groupBy(*PERSON_KEY).agg(
         F.max(F.struct("PRSN_INJRY_SEV_ID", "PRSN_AGE")).alias("p")
     )
-    vehicles = current_units(units).select(*UNIT_KEY, "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "CRASH_TS")
+    vehicles = current_units(units, VEHICLE_COLUMNS)
     charged = charges.groupBy(*PERSON_KEY).agg(
         F.count(F.lit(1)).alias("n_charges"),
         F.count_if(F.upper("CHARGE").contains("SPEED")).alias("n_speed_charges"),
@@ -105,7 +106,7 @@ def partitioned_units_export(spark: SparkSession, units: DataFrame, out_path: st
 
 
 PERSON_CRASH_EXTRACT_SQL = f"""
-WITH {CURRENT_UNITS_CTE},
+WITH {current_units_cte(VEHICLE_COLUMNS)},
 p AS (SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, PRSN_INJRY_SEV_ID, PRSN_AGE FROM persons
       QUALIFY row_number() OVER (PARTITION BY CRASH_ID, UNIT_NBR, PRSN_NBR
                                  ORDER BY PRSN_INJRY_SEV_ID DESC NULLS LAST, PRSN_AGE DESC NULLS LAST) = 1),
@@ -119,7 +120,7 @@ LEFT JOIN c ON p.CRASH_ID = c.CRASH_ID AND p.UNIT_NBR = c.UNIT_NBR AND p.PRSN_NB
 """
 
 PARTITIONED_UNITS_EXPORT_SQL = f"""
-WITH {CURRENT_UNITS_CTE}
+WITH {current_units_cte()}
 SELECT CAST(year(make_timestamp(epoch_us(CRASH_TS))) AS INTEGER) AS year,
        CAST(month(make_timestamp(epoch_us(CRASH_TS))) AS INTEGER) AS month, count(*) AS n_units
 FROM cu GROUP BY 1, 2

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import normal_label, utc_year
 from roadlens.operators import top_with_ties
-from roadlens.plans.current import CURRENT_UNITS_CTE, current_units
+from roadlens.plans.current import current_units, current_units_cte
 from roadlens.schema import UNIT_KEY
 
 COMMERCIAL = "COMMERCIAL DRIVER LIC."
@@ -61,7 +61,9 @@ GROUP BY 1, 2
 def plate_licence_state_mismatch(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Per normalised plate state, drivers of current units and how many
     hold a licence from another state."""
-    plates = current_units(units).select(*UNIT_KEY, normal_label("VEH_LIC_STATE_ID").alias("plate_state"))
+    plates = current_units(units, ("VEH_LIC_STATE_ID",)).select(
+        *UNIT_KEY, normal_label("VEH_LIC_STATE_ID").alias("plate_state")
+    )
     licences = drivers(persons).select(*UNIT_KEY, normal_label("DRVR_LIC_STATE_ID").alias("lic_state"))
     return (
         licences.join(plates, list(UNIT_KEY), "inner")
@@ -75,7 +77,7 @@ def plate_licence_state_mismatch(units: DataFrame, persons: DataFrame) -> DataFr
 
 
 PLATE_LICENCE_STATE_MISMATCH_SQL = f"""
-WITH {CURRENT_UNITS_CTE},
+WITH {current_units_cte(("VEH_LIC_STATE_ID",))},
 j AS (SELECT upper(regexp_replace(cu.VEH_LIC_STATE_ID, '^\\s+|\\s+$', '', 'g')) AS plate_state,
              upper(regexp_replace(d.DRVR_LIC_STATE_ID, '^\\s+|\\s+$', '', 'g')) AS lic_state
       FROM (SELECT DISTINCT * FROM persons WHERE starts_with(PRSN_TYPE_ID, 'DRIVER')) d
@@ -90,7 +92,7 @@ def uninsured_units_by_state(units: DataFrame) -> DataFrame:
     financial responsibility, by plate state."""
     fin = F.col("FIN_RESP_TYPE_ID")
     return (
-        current_units(units)
+        current_units(units, ("UNIT_DESC_ID", "VEH_LIC_STATE_ID", "FIN_RESP_TYPE_ID"))
         .where(F.col("UNIT_DESC_ID") == "MOTOR VEHICLE")
         .groupBy("VEH_LIC_STATE_ID")
         .agg(F.count(F.lit(1)).alias("n_units"), F.count_if(fin.isNull() | (fin == "NA")).alias("n_no_proof"))
@@ -99,7 +101,7 @@ def uninsured_units_by_state(units: DataFrame) -> DataFrame:
 
 
 UNINSURED_UNITS_BY_STATE_SQL = f"""
-WITH {CURRENT_UNITS_CTE}
+WITH {current_units_cte(("UNIT_DESC_ID", "VEH_LIC_STATE_ID", "FIN_RESP_TYPE_ID"))}
 SELECT VEH_LIC_STATE_ID, count(*) AS n_units,
        count(*) FILTER (WHERE FIN_RESP_TYPE_ID IS NULL OR FIN_RESP_TYPE_ID = 'NA') AS n_no_proof,
        CAST(count(*) FILTER (WHERE FIN_RESP_TYPE_ID IS NULL OR FIN_RESP_TYPE_ID = 'NA') AS DOUBLE) / count(*) AS share
@@ -113,7 +115,7 @@ def vehicle_age_at_crash(units: DataFrame) -> DataFrame:
     year = utc_year("CRASH_TS")
     model = F.col("VEH_MOD_YEAR")
     return (
-        current_units(units)
+        current_units(units, ("VEH_MOD_YEAR", "CRASH_TS", "VEH_BODY_STYL_ID"))
         .where(model.isNotNull() & (model >= 1900) & (model <= year + 1))
         .groupBy("VEH_BODY_STYL_ID")
         .agg(F.count(F.lit(1)).alias("n_units"), F.avg((year - model).cast("double")).alias("mean_age"))
@@ -121,7 +123,7 @@ def vehicle_age_at_crash(units: DataFrame) -> DataFrame:
 
 
 VEHICLE_AGE_AT_CRASH_SQL = f"""
-WITH {CURRENT_UNITS_CTE},
+WITH {current_units_cte(("VEH_MOD_YEAR", "CRASH_TS", "VEH_BODY_STYL_ID"))},
 a AS (SELECT VEH_BODY_STYL_ID, year(make_timestamp(epoch_us(CRASH_TS))) - VEH_MOD_YEAR AS age FROM cu
       WHERE VEH_MOD_YEAR IS NOT NULL AND VEH_MOD_YEAR >= 1900
         AND VEH_MOD_YEAR <= year(make_timestamp(epoch_us(CRASH_TS))) + 1)
@@ -133,7 +135,7 @@ def make_rank_by_year(units: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` makes with the most current units per UTC crash year, ties
     kept."""
     counts = (
-        current_units(units)
+        current_units(units, ("VEH_MAKE_ID", "CRASH_TS"))
         .where(F.col("VEH_MAKE_ID").isNotNull())
         .groupBy(utc_year("CRASH_TS").alias("year"), "VEH_MAKE_ID")
         .agg(F.count(F.lit(1)).alias("n_units"))
@@ -142,7 +144,7 @@ def make_rank_by_year(units: DataFrame, n: int = 5) -> DataFrame:
 
 
 MAKE_RANK_BY_YEAR_SQL = f"""
-WITH {CURRENT_UNITS_CTE},
+WITH {current_units_cte(("VEH_MAKE_ID", "CRASH_TS"))},
 c AS (SELECT CAST(year(make_timestamp(epoch_us(CRASH_TS))) AS INTEGER) AS year, VEH_MAKE_ID, count(*) AS n_units
       FROM cu WHERE VEH_MAKE_ID IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY n_units DESC) AS INTEGER) AS rnk FROM c)

@@ -36,7 +36,7 @@ def labelled_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Distinct persons with a usable severity, their features and label.
     The unit attributes come from the current unit (NULL when missing)."""
     sev = F.col("PRSN_INJRY_SEV_ID")
-    vehicles = current_units(units).select(*UNIT_KEY, *UNIT_CATEGORIES)
+    vehicles = current_units(units, UNIT_CATEGORIES)
     people = persons.where(sev.isNotNull() & ~sev.isin(*UNUSABLE_SEVERITY)).select(
         *PERSON_KEY, "PRSN_AGE", *PERSON_CATEGORIES, (sev == "KILLED").cast("double").alias("label")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import clean_zip, damage_level, normal_label, utc_year
-from roadlens.plans.current import CURRENT_UNITS_CTE, current_units
+from roadlens.plans.current import current_units, current_units_cte
 from roadlens.schema import PERSON_KEY, TABLES, UNIT_KEY
 
 
@@ -102,7 +102,7 @@ def units_without_person(units: DataFrame, persons: DataFrame) -> DataFrame:
     row."""
     carried = persons.select(*UNIT_KEY).distinct().withColumn("__has_person", F.lit(True))
     return (
-        current_units(units)
+        current_units(units, ("UNIT_DESC_ID",))
         .select(*UNIT_KEY, "UNIT_DESC_ID")
         .join(carried, list(UNIT_KEY), "left")
         .groupBy("UNIT_DESC_ID")
@@ -114,7 +114,7 @@ def units_without_person(units: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 UNITS_WITHOUT_PERSON_SQL = f"""
-WITH {CURRENT_UNITS_CTE}
+WITH {current_units_cte(("UNIT_DESC_ID",))}
 SELECT UNIT_DESC_ID, count(*) AS n_units,
        count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM persons p WHERE p.CRASH_ID = cu.CRASH_ID
                                           AND p.UNIT_NBR = cu.UNIT_NBR)) AS n_without_person
@@ -225,7 +225,7 @@ def unit_person_count_mismatch(units: DataFrame, persons: DataFrame) -> DataFram
     persons rows."""
     person_deaths = persons.distinct().groupBy(*UNIT_KEY).agg(F.sum("DEATH_CNT").alias("pd"))
     return (
-        current_units(units)
+        current_units(units, ("DEATH_CNT",))
         .where(F.col("DEATH_CNT").isNotNull())
         .select(*UNIT_KEY, F.col("DEATH_CNT").alias("unit_deaths"))
         .join(person_deaths, list(UNIT_KEY), "left")
@@ -235,7 +235,7 @@ def unit_person_count_mismatch(units: DataFrame, persons: DataFrame) -> DataFram
 
 
 UNIT_PERSON_COUNT_MISMATCH_SQL = f"""
-WITH {CURRENT_UNITS_CTE},
+WITH {current_units_cte(("DEATH_CNT",))},
 p AS (SELECT CRASH_ID, UNIT_NBR, sum(DEATH_CNT) AS pd FROM (SELECT DISTINCT * FROM persons) GROUP BY 1, 2)
 SELECT cu.CRASH_ID, cu.UNIT_NBR, cu.DEATH_CNT AS unit_deaths, CAST(coalesce(p.pd, 0) AS BIGINT) AS person_deaths
 FROM cu LEFT JOIN p ON cu.CRASH_ID = p.CRASH_ID AND cu.UNIT_NBR = p.UNIT_NBR

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import month_start, utc_date
-from roadlens.plans.current import CURRENT_UNITS_CTE, current_units
+from roadlens.plans.current import current_units, current_units_cte
 from roadlens.schema import UNIT_KEY
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -31,7 +31,7 @@ def monthly_deaths_running_total(units: DataFrame) -> DataFrame:
     """Deaths of current units per UTC month, every month from the first to
     the last, with the running total."""
     monthly = (
-        current_units(units)
+        current_units(units, ("CRASH_TS", "DEATH_CNT"))
         .groupBy(month_start(utc_date("CRASH_TS")).alias("month"))
         .agg(F.sum("DEATH_CNT").alias("deaths"))
     )
@@ -45,7 +45,7 @@ def monthly_deaths_running_total(units: DataFrame) -> DataFrame:
 
 
 MONTHLY_DEATHS_RUNNING_TOTAL_SQL = f"""
-WITH {CURRENT_UNITS_CTE},
+WITH {current_units_cte(("CRASH_TS", "DEATH_CNT"))},
 m AS (SELECT CAST(date_trunc('month', CAST(make_timestamp(epoch_us(CRASH_TS)) AS DATE)) AS DATE) AS month,
              sum(DEATH_CNT) AS deaths FROM cu GROUP BY 1),
 cal AS (SELECT CAST(g AS DATE) AS month FROM (SELECT min(month) AS lo, max(month) AS hi FROM m) b,
