@@ -10,6 +10,7 @@ flag, and a logistic regression is fitted.  Crashes are split by
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -66,7 +67,7 @@ def severity_pipeline() -> Pipeline:
         inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["age", "age_missing"], outputCol="features")
-    lr = LogisticRegression(maxIter=50, regParam=0.001, elasticNetParam=0.0)
+    lr = LogisticRegression(maxIter=30, regParam=0.001, elasticNetParam=0.0)
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
@@ -74,8 +75,14 @@ def train_severity_model(persons: DataFrame, units: DataFrame, model_path: str |
     """Fit on crashes outside the hold-out (``CRASH_ID mod 5 <> 0``) and,
     when a path is given, store the fitted pipeline there (replacing it)."""
     data = labelled_persons(persons, units)
-    train = data.where(~is_holdout()).dropDuplicates(list(PERSON_KEY))
-    model = severity_pipeline().fit(train)
+    # The fit passes over the training rows once per indexer and once per
+    # solver iteration; keep them (spilling to disk if need be) for the fit
+    # only.  Lost blocks are recomputed from the plan.
+    train = data.where(~is_holdout()).dropDuplicates(list(PERSON_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = severity_pipeline().fit(train)
+    finally:
+        train.unpersist()
     if model_path is not None:
         model.write().overwrite().save(model_path)
     return model

@@ -128,23 +128,32 @@ _UNIT_STATE = "load_us long, day int, deaths long, injuries long"
 _DELTA_SCHEMA = "day int, n_units long, deaths long, injuries long"
 
 
+_DELTA_COLUMNS = ["day", "n_units", "deaths", "injuries"]
+
+
 def _unit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """For one unit key: if an arriving version is at least as late as the
     stored one, retract the stored version's day totals and add the new
-    version's, and remember the new version."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    order = np.lexsort((pdf["day"].to_numpy(), pdf["injuries"].to_numpy(), pdf["deaths"].to_numpy(),
-                        pdf["load_us"].to_numpy()))
-    new = pdf.iloc[order[-1]]
-    rows = []
+    version's, and remember the new version.  Plain NumPy on the few rows
+    of one key, since this runs once per key touched."""
+    best = None
+    for pdf in batches:
+        cols = (pdf["load_us"].to_numpy(), pdf["deaths"].to_numpy(), pdf["injuries"].to_numpy(),
+                pdf["day"].to_numpy())
+        i = 0 if len(cols[0]) == 1 else np.lexsort(cols[::-1])[-1]
+        candidate = tuple(int(c[i]) for c in cols)
+        if best is None or candidate > best:
+            best = candidate
+    load, deaths, injuries, day = best
     if state.exists:
         old_load, old_day, old_deaths, old_injuries = state.get
-        if new["load_us"] < old_load:
+        if load < old_load:
             return
-        rows.append((old_day, -1, -old_deaths, -old_injuries))
-    rows.append((int(new["day"]), 1, int(new["deaths"]), int(new["injuries"])))
-    state.update((int(new["load_us"]), int(new["day"]), int(new["deaths"]), int(new["injuries"])))
-    yield pd.DataFrame(rows, columns=["day", "n_units", "deaths", "injuries"])
+        rows = [[old_day, -1, -old_deaths, -old_injuries], [day, 1, deaths, injuries]]
+    else:
+        rows = [[day, 1, deaths, injuries]]
+    state.update((load, day, deaths, injuries))
+    yield pd.DataFrame(np.array(rows, dtype=np.int64), columns=_DELTA_COLUMNS)
 
 
 def start_daily_casualties(
