@@ -379,3 +379,10 @@ def partitioned_units_export(spark: SparkSession, folder: str, out_dir: str | No
     """The current units exported by crash year and month."""
     out = out_dir or run_folder(spark, "partitioned_units_export")
     return exports.partitioned_units_export(spark, crash_table(spark, folder, "units"), out)
+
+
+def property_damage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.property_damage_by_month(
+        crash_table(spark, folder, "damages"),
+        crash_table(spark, folder, "units"),
+    )

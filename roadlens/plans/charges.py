@@ -19,13 +19,20 @@ from roadlens.schema import PERSON_KEY, UNIT_KEY
 
 def speeding_charges_by_make(charges: DataFrame, units: DataFrame) -> DataFrame:
     """Speed-related charges (exact repeats once) per make of the charged
-    person's current unit, with the number of distinct units charged."""
-    speeding = charges.distinct().where(F.upper("CHARGE").contains("SPEED")).select(*UNIT_KEY)
+    person's current unit, with the number of distinct units charged.
+    Charges are counted per unit key before the join, so each unit key is
+    one row on both sides."""
+    speeding = (
+        charges.distinct()
+        .where(F.upper("CHARGE").contains("SPEED"))
+        .groupBy(*UNIT_KEY)
+        .agg(F.count(F.lit(1)).alias("nc"))
+    )
     vehicles = current_units(units, ("VEH_MAKE_ID",))
     return (
         speeding.join(vehicles, list(UNIT_KEY), "inner")
         .groupBy("VEH_MAKE_ID")
-        .agg(F.count(F.lit(1)).alias("n_charges"), F.count_distinct(*UNIT_KEY).alias("n_units"))
+        .agg(F.sum("nc").cast("bigint").alias("n_charges"), F.count(F.lit(1)).alias("n_units"))
     )
 
 

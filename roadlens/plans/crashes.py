@@ -186,3 +186,26 @@ SELECT VEH_BODY_STYL_ID, count(*) AS n_units,
        1000 * CAST(coalesce(sum(DEATH_CNT), 0) AS DOUBLE) / count(*) AS deaths_per_1000
 FROM cu GROUP BY 1
 """
+
+
+def property_damage_by_month(damages: DataFrame, units: DataFrame) -> DataFrame:
+    """Per UTC month of the crash (least CRASH_TS in units): crashes with a
+    damaged-property record and distinct damaged-property records.  The
+    damages rows are counted per crash before the join, so a crash with
+    many records is one row in it."""
+    months = units.groupBy("CRASH_ID").agg(F.min("CRASH_TS").alias("first_ts"))
+    records = damages.distinct().groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        records.join(months, "CRASH_ID", "inner")
+        .groupBy(month_start(utc_date("first_ts")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_crashes"), F.sum("n").cast("bigint").alias("n_properties"))
+    )
+
+
+PROPERTY_DAMAGE_BY_MONTH_SQL = """
+WITH c AS (SELECT CRASH_ID, min(CRASH_TS) AS t FROM units GROUP BY 1),
+d AS (SELECT DISTINCT * FROM damages)
+SELECT CAST(date_trunc('month', CAST(make_timestamp(epoch_us(c.t)) AS DATE)) AS DATE) AS month,
+       count(DISTINCT d.CRASH_ID) AS n_crashes, count(*) AS n_properties
+FROM d JOIN c ON d.CRASH_ID = c.CRASH_ID GROUP BY 1
+"""

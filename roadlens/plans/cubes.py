@@ -21,17 +21,17 @@ OTHER_SEVERITY = "other_or_null"
 
 def severity_by_body_pivot(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Distinct persons of current units counted per body style, one column
-    per injury severity.  The pivot values are fixed, so Spark plans one
+    per injury severity.  Persons are counted per unit and severity before
+    the join, and the pivot values are fixed, so Spark plans one
     aggregation without first scanning for them."""
     sev = F.col("PRSN_INJRY_SEV_ID")
     bucket = F.lit(OTHER_SEVERITY)
     for label, name in reversed(SEVERITY_COLUMNS):
         bucket = F.when(sev == label, name).otherwise(bucket)
-    joined = persons.distinct().select(*UNIT_KEY, bucket.alias("severity")).join(
-        current_units(units, ("VEH_BODY_STYL_ID",)), list(UNIT_KEY), "inner"
-    )
+    per_unit = persons.distinct().groupBy(*UNIT_KEY, bucket.alias("severity")).agg(F.count(F.lit(1)).alias("n"))
+    joined = per_unit.join(current_units(units, ("VEH_BODY_STYL_ID",)), list(UNIT_KEY), "inner")
     names = [n for _, n in SEVERITY_COLUMNS] + [OTHER_SEVERITY]
-    wide = joined.groupBy("VEH_BODY_STYL_ID").pivot("severity", names).count()
+    wide = joined.groupBy("VEH_BODY_STYL_ID").pivot("severity", names).agg(F.sum("n"))
     return wide.select("VEH_BODY_STYL_ID", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 

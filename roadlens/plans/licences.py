@@ -64,14 +64,20 @@ def plate_licence_state_mismatch(units: DataFrame, persons: DataFrame) -> DataFr
     plates = current_units(units, ("VEH_LIC_STATE_ID",)).select(
         *UNIT_KEY, normal_label("VEH_LIC_STATE_ID").alias("plate_state")
     )
-    licences = drivers(persons).select(*UNIT_KEY, normal_label("DRVR_LIC_STATE_ID").alias("lic_state"))
+    licences = (
+        drivers(persons)
+        .groupBy(*UNIT_KEY, normal_label("DRVR_LIC_STATE_ID").alias("lic_state"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     return (
         licences.join(plates, list(UNIT_KEY), "inner")
         .where(F.col("plate_state").isNotNull() & F.col("lic_state").isNotNull())
         .groupBy("plate_state")
         .agg(
-            F.count(F.lit(1)).alias("n_drivers"),
-            F.count_if(F.col("lic_state") != F.col("plate_state")).alias("n_mismatch"),
+            F.sum("n").cast("bigint").alias("n_drivers"),
+            F.sum(F.when(F.col("lic_state") != F.col("plate_state"), F.col("n")).otherwise(0))
+            .cast("bigint")
+            .alias("n_mismatch"),
         )
     )
 

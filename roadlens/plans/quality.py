@@ -72,7 +72,7 @@ def orphan_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Person keys whose unit key is in no units row (a NULL key part never
     matches), with their number of rows."""
     keys = persons.groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
-    return keys.join(units.select(*UNIT_KEY), list(UNIT_KEY), "left_anti")
+    return keys.join(units.select(*UNIT_KEY).distinct(), list(UNIT_KEY), "left_anti")
 
 
 ORPHAN_PERSONS_SQL = """
@@ -86,7 +86,7 @@ def orphan_charges(charges: DataFrame, persons: DataFrame) -> DataFrame:
     """Charged person keys that are in no persons row, with their number of
     charges."""
     keys = charges.groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("n_charges"))
-    return keys.join(persons.select(*PERSON_KEY), list(PERSON_KEY), "left_anti")
+    return keys.join(persons.select(*PERSON_KEY).distinct(), list(PERSON_KEY), "left_anti")
 
 
 ORPHAN_CHARGES_SQL = """

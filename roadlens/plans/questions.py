@@ -125,7 +125,7 @@ def no_property_damage_crashes(units: DataFrame, damages: DataFrame, min_level:
         & F.col("FIN_RESP_TYPE_ID").contains("INSURANCE")
         & F.col("CRASH_ID").isNotNull()
     ).select("CRASH_ID")
-    clean = hits.join(damages.select("CRASH_ID"), "CRASH_ID", "left_anti")
+    clean = hits.join(damages.select("CRASH_ID").distinct(), "CRASH_ID", "left_anti")
     return clean.agg(F.count_distinct("CRASH_ID").alias("n"))
 
 

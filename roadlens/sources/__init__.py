@@ -5,6 +5,7 @@ from roadlens.sources.tables import (
     cap_rows,
     cast_known_columns,
     load_crash_tables,
+    preview,
     read_crash_table,
     read_table,
     table_load_report,
@@ -21,6 +22,7 @@ __all__ = [
     "cap_rows",
     "cast_known_columns",
     "load_crash_tables",
+    "preview",
     "read_crash_table",
     "read_report",
     "read_table",

@@ -133,3 +133,19 @@ CRASH_TABLE_LOAD_SQL = " UNION ALL ".join(
 
 # Uncapped, the units table itself.
 CAPPED_TABLE_READ_SQL = "SELECT * FROM units"
+
+
+def preview(tables: Mapping[str, DataFrame], n: int = 3) -> DataFrame:
+    """At most ``n`` rows of each table as JSON text, for a quick look at
+    what was loaded; each table is read only until ``n`` rows are found."""
+    parts = [
+        df.limit(n).select(
+            F.lit(name).alias("table_name"),
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row"),
+        )
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -154,3 +154,10 @@ def test_validate_table_types(spark):
     assert bad.count() == 0 and dict(good.dtypes)["PRSN_AGE"] == "int"
     assert good.first().PRSN_AGE == 33
     assert F is not None
+
+
+def test_preview_shows_a_few_rows_per_table(spark, sf001):
+    loaded = sources.load_crash_tables(spark, sf001, {"units": "units.parquet", "damages": "damages.parquet"})
+    rows = sources.preview(loaded, 3).collect()
+    assert sorted(r.table_name for r in rows) == ["damages"] * 3 + ["units"] * 3
+    assert all(r.row.startswith("{") for r in rows)
