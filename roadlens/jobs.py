@@ -386,3 +386,7 @@ def property_damage_by_month(spark: SparkSession, folder: str) -> DataFrame:
         crash_table(spark, folder, "damages"),
         crash_table(spark, folder, "units"),
     )
+
+
+def contributing_factor_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.contributing_factor_outcomes(crash_table(spark, folder, "units"))

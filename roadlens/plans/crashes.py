@@ -209,3 +209,43 @@ SELECT CAST(date_trunc('month', CAST(make_timestamp(epoch_us(c.t)) AS DATE)) AS
        count(DISTINCT d.CRASH_ID) AS n_crashes, count(*) AS n_properties
 FROM d JOIN c ON d.CRASH_ID = c.CRASH_ID GROUP BY 1
 """
+
+
+FACTOR_COLUMNS = ("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID")
+FACTOR_OUTCOME_COLUMNS = (*FACTOR_COLUMNS, "DEATH_CNT", "TOT_INJRY_CNT")
+
+
+def contributing_factor_outcomes(units: DataFrame) -> DataFrame:
+    """Per contributing factor named on a current unit (any of its three
+    factor columns, counted once per unit): units, units with a death,
+    deaths, injuries and the share of units with a death.  Shows which
+    recorded factors go with fatal outcomes."""
+    factor = F.explode(F.array_distinct(F.array(*[F.col(c) for c in FACTOR_COLUMNS]))).alias("factor")
+    named = (
+        current_units(units, FACTOR_OUTCOME_COLUMNS)
+        .select("DEATH_CNT", "TOT_INJRY_CNT", factor)
+        .where(F.col("factor").isNotNull())
+    )
+    return (
+        named.groupBy("factor")
+        .agg(
+            F.count(F.lit(1)).alias("n_units"),
+            F.count_if(F.col("DEATH_CNT") > 0).alias("n_fatal_units"),
+            _sum0("DEATH_CNT").alias("deaths"),
+            _sum0("TOT_INJRY_CNT").alias("injuries"),
+        )
+        .withColumn("fatal_share", F.col("n_fatal_units") / F.col("n_units"))
+    )
+
+
+CONTRIBUTING_FACTOR_OUTCOMES_SQL = f"""
+WITH {current_units_cte(FACTOR_OUTCOME_COLUMNS)},
+f AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, factor, DEATH_CNT, TOT_INJRY_CNT
+      FROM cu, unnest([CONTRIB_FACTR_1_ID, CONTRIB_FACTR_2_ID, CONTRIB_FACTR_P1_ID]) AS t(factor)
+      WHERE factor IS NOT NULL)
+SELECT factor, count(*) AS n_units, count(*) FILTER (WHERE DEATH_CNT > 0) AS n_fatal_units,
+       CAST(coalesce(sum(DEATH_CNT), 0) AS BIGINT) AS deaths,
+       CAST(coalesce(sum(TOT_INJRY_CNT), 0) AS BIGINT) AS injuries,
+       CAST(count(*) FILTER (WHERE DEATH_CNT > 0) AS DOUBLE) / count(*) AS fatal_share
+FROM f GROUP BY 1
+"""
