@@ -360,7 +360,7 @@ def format_roundtrip(spark: SparkSession, folder: str, format: str = "csv", out_
 def crash_report_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The eight classic reports of the folder's tables, one TSV folder each."""
     out = out_dir or run_folder(spark, "crash_report_batch")
-    return batch.crash_report_batch(spark, folder, out)
+    return batch.crash_report_batch(spark, folder, out, format="parquet")
 
 
 def person_crash_extract(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -119,11 +119,12 @@ def crash_report_batch(
     out_dir: str,
     reports: Sequence[Report] = DEFAULT_REPORTS,
     files: Mapping[str, str] | None = None,
-    format: str = "parquet",
+    format: str = "csv",
     **options: str,
 ) -> DataFrame:
-    """Load the crash tables the reports bind from ``in_dir`` and run the
-    batch into ``out_dir``."""
+    """Load the crash tables the reports bind from ``in_dir`` (by default
+    ``<table>.csv`` with a header line) and run the batch into
+    ``out_dir``."""
     needed = sorted({t for r in reports for t in r.bindings.values()})
     if files is None:
         files = {t: f"{t}.{format}" for t in needed}

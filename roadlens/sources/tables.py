@@ -90,14 +90,15 @@ def load_crash_tables(
     spark: SparkSession,
     folder: str,
     files: Mapping[str, str] | None = None,
-    format: str = "parquet",
+    format: str = "csv",
     **options: str,
 ) -> dict[str, DataFrame]:
     """Read a set of crash tables from one folder.
 
     ``files`` maps table name to file name; by default every crash table is
-    read from ``<name>.<format>``.  All files share the same format and
-    reader options.  A missing file fails the load.
+    read from ``<name>.<format>``.  All files share the same format
+    (comma-separated text with a header line unless stated) and reader
+    options.  A missing file fails the load.
     """
     if files is None:
         files = {t: f"{t}.{format}" for t in schema.CRASH_TABLES}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,18 +48,26 @@ def _failure(df: DataFrame) -> Column:
     return out
 
 
-def validate_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split a text table into typed good rows and unchanged bad rows with
-    ``table_name`` and ``failed_column``."""
+def _checked(df: DataFrame) -> DataFrame:
     text = as_text(df)
-    checked = text.withColumn("__failed", _failure(text))
-    good = cast_known_columns(checked.where(F.col("__failed").isNull()).drop("__failed"), table)
+    return text.withColumn("__failed", _failure(text))
+
+
+def _split(checked: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    columns = [c for c in checked.columns if c != "__failed"]
+    good = cast_known_columns(checked.where(F.col("__failed").isNull()).select(*columns), table)
     bad = checked.where(F.col("__failed").isNotNull()).select(
-        F.lit(table).alias("table_name"), F.col("__failed").alias("failed_column"), *text.columns
+        F.lit(table).alias("table_name"), F.col("__failed").alias("failed_column"), *columns
     )
     return good, bad
 
 
+def validate_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Split a text table into typed good rows and unchanged bad rows with
+    ``table_name`` and ``failed_column``."""
+    return _split(_checked(df), table)
+
+
 def typed_load(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Validate each text table, store good rows typed under
     ``<out_dir>/clean/<table>`` and bad rows under
@@ -67,9 +76,15 @@ def typed_load(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: st
     out_dir = out_dir.rstrip("/")
     parts = []
     for name, df in tables.items():
-        good, bad = validate_table(df, name)
-        good.write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
+        # Both outputs come from one pass over the source: the checked rows
+        # are kept (spilling to disk if need be) until both are written.
+        checked = _checked(df).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good, bad = _split(checked, name)
+            good.write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
+            bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
+        finally:
+            checked.unpersist()
         stored = spark.read.parquet(f"{out_dir}/clean/{name}").select(F.lit(True).alias("good")).unionByName(
             spark.read.parquet(f"{out_dir}/quarantine/{name}").select(F.lit(False).alias("good"))
         )

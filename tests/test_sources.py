@@ -112,10 +112,10 @@ def test_report_batch_checks_everything_before_writing(spark, sf001, tmp_path):
     out = tmp_path / "reports"
     bad = list(batch.DEFAULT_REPORTS) + [batch.Report("no_such_analysis", {"units": "units"}, "x")]
     with pytest.raises(ValueError):
-        batch.crash_report_batch(spark, sf001, str(out), bad)
+        batch.crash_report_batch(spark, sf001, str(out), bad, format="parquet")
     wrong_binding = [batch.Report("male_fatalities", {"units": "persons"}, "r1")]
     with pytest.raises(ValueError):
-        batch.crash_report_batch(spark, sf001, str(out), wrong_binding)
+        batch.crash_report_batch(spark, sf001, str(out), wrong_binding, format="parquet")
     assert not out.exists()
 
 
@@ -157,7 +157,24 @@ def test_validate_table_types(spark):
 
 
 def test_preview_shows_a_few_rows_per_table(spark, sf001):
-    loaded = sources.load_crash_tables(spark, sf001, {"units": "units.parquet", "damages": "damages.parquet"})
+    loaded = sources.load_crash_tables(
+        spark, sf001, {"units": "units.parquet", "damages": "damages.parquet"}, format="parquet"
+    )
     rows = sources.preview(loaded, 3).collect()
     assert sorted(r.table_name for r in rows) == ["damages"] * 3 + ["units"] * 3
     assert all(r.row.startswith("{") for r in rows)
+
+
+def test_report_batch_reads_csv_extracts(spark, sf001, tmp_path):
+    extract = tmp_path / "extract"
+    for t in ("units", "persons", "charges"):
+        # A plain extract: header line, NULL as an empty field, spaces kept.
+        (spark.read.parquet(f"{sf001}/{t}.parquet").write.option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(str(extract / f"{t}.csv")))
+    batch.crash_report_batch(spark, str(extract), str(tmp_path / "r"))
+    jobs.crash_report_batch(spark, sf001, str(tmp_path / "p"))
+    for r in batch.DEFAULT_REPORTS:
+        from_csv = sources.read_report(spark, str(tmp_path / "r" / r.name)).collect()
+        from_parquet = sources.read_report(spark, str(tmp_path / "p" / r.name)).collect()
+        assert sorted(map(tuple, from_csv), key=str) == sorted(map(tuple, from_parquet), key=str), r.name
