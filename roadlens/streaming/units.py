@@ -132,10 +132,13 @@ _DELTA_COLUMNS = ["day", "n_units", "deaths", "injuries"]
 
 
 def _unit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one unit key: if an arriving version is at least as late as the
-    stored one, retract the stored version's day totals and add the new
-    version's, and remember the new version.  Plain NumPy on the few rows
-    of one key, since this runs once per key touched."""
+    """For one unit key: if an arriving version is later than the stored
+    one, retract the stored version's day totals and add the new version's,
+    and remember the new version.  Versions compare by LOAD_TS, then by
+    deaths, injuries and day, so the counted version is the same whatever
+    the batch boundaries or the order of rows with equal LOAD_TS.  Plain
+    NumPy on the few rows of one key, since this runs once per key
+    touched."""
     best = None
     for pdf in batches:
         cols = (pdf["load_us"].to_numpy(), pdf["deaths"].to_numpy(), pdf["injuries"].to_numpy(),
@@ -147,7 +150,7 @@ def _unit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     load, deaths, injuries, day = best
     if state.exists:
         old_load, old_day, old_deaths, old_injuries = state.get
-        if load < old_load:
+        if best <= (old_load, old_deaths, old_injuries, old_day):
             return
         rows = [[old_day, -1, -old_deaths, -old_injuries], [day, 1, deaths, injuries]]
     else:
