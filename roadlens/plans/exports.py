@@ -1,10 +1,12 @@
 """Flat and partitioned exports for downstream users.
 
 Exports are written partitioned by calendar parts so that readers filtering
-on a year or month read only those folders.  Within each task the rows are
-sorted by the partition columns before writing, so every task keeps one
-file open at a time and a large year is spread over all tasks rather than
-gathered into one.
+on a year or month read only those folders.  Rows are range-partitioned on
+the partition columns and the crash id before writing: each task then holds
+a contiguous slice, writes one or two partition folders with one file open
+at a time, and a busy year or month is split over several tasks by its
+crash ids instead of landing in one.  The file count stays near the task
+count instead of tasks times partitions.
 """
 
 from __future__ import annotations
@@ -60,7 +62,8 @@ def person_crash_extract(
     """Write the person extract to ``out_path`` partitioned by crash year,
     replacing earlier output, and return it as read back."""
     table = person_crash_table(persons, units, charges)
-    table.sortWithinPartitions("crash_year").write.mode("overwrite").partitionBy("crash_year").parquet(out_path)
+    ranged = table.repartitionByRange("crash_year", "CRASH_ID").sortWithinPartitions("crash_year")
+    ranged.write.mode("overwrite").partitionBy("crash_year").parquet(out_path)
     return spark.read.parquet(out_path).select(*PERSON_EXTRACT_COLUMNS)
 
 
@@ -94,9 +97,8 @@ def partitioned_units_export(spark: SparkSession, units: DataFrame, out_path: st
     day = utc_date("CRASH_TS")
     table = current_units(units).withColumn("year", F.year(day)).withColumn("month", F.month(day))
     staging = f"{out_path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    table.sortWithinPartitions("year", "month").write.mode("errorifexists").partitionBy("year", "month").parquet(
-        staging
-    )
+    ranged = table.repartitionByRange("year", "month", "CRASH_ID").sortWithinPartitions("year", "month")
+    ranged.write.mode("errorifexists").partitionBy("year", "month").parquet(staging)
     _swap_in(spark, staging, out_path)
     return (
         spark.read.parquet(out_path)
