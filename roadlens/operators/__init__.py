@@ -4,6 +4,7 @@ from roadlens.operators.latest import latest_per_key
 from roadlens.operators.ranking import (
     at_max,
     keep_top_values,
+    numbered_slice,
     rank_slice,
     ranked_order,
     top_k,
@@ -15,6 +16,7 @@ __all__ = [
     "at_max",
     "keep_top_values",
     "latest_per_key",
+    "numbered_slice",
     "rank_slice",
     "ranked_order",
     "top_k",

@@ -37,6 +37,20 @@ def rank_slice(df: DataFrame, measure: str, keys: str | Sequence[str], lo: int,
     return df.orderBy(*ranked_order(measure, keys)).offset(lo - 1).limit(hi - lo + 1)
 
 
+def numbered_slice(
+    df: DataFrame, measure: str, keys: str | Sequence[str], lo: int, hi: int, position_col: str = "position"
+) -> DataFrame:
+    """Like :func:`rank_slice`, with each row's 1-based position in the
+    ranked order.  The numbering runs over the ``hi`` best rows only, a
+    table bounded by ``hi``, so its single ordering partition stays small."""
+    if lo < 1 or hi < lo:
+        raise ValueError(f"bad rank slice {lo}..{hi}")
+    order = ranked_order(measure, keys)
+    best = df.orderBy(*order).limit(hi)
+    numbered = best.withColumn(position_col, F.row_number().over(Window.orderBy(*order)))
+    return numbered.where(F.col(position_col) >= lo)
+
+
 def at_max(df: DataFrame, measure: str, partition_by: str | Sequence[str] = ()) -> DataFrame:
     """Rows whose measure equals the maximum, globally or per partition;
     every tie is kept and a NULL measure never qualifies.

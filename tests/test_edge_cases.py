@@ -131,3 +131,12 @@ def test_latest_per_key_keeps_latest_arrival_and_collapses_repeats(spark):
     assert current.current_units(u).columns == u.columns
     same = latest_per_key(u.withColumn("x", F.lit(1)), ["CRASH_ID", "UNIT_NBR"], "LOAD_TS")
     assert same.count() == 3
+
+
+def test_numbered_slice_gives_positions(spark):
+    from roadlens.operators import numbered_slice
+
+    df = spark.createDataFrame([(f"k{i}", i % 4) for i in range(10)], "k string, m int")
+    got = [(r.k, r.m, r.position) for r in numbered_slice(df, "m", "k", 3, 5).collect()]
+    want = [(r.k, r.m, i) for i, r in enumerate(rank_slice(df, "m", "k", 1, 5).collect(), start=1)][2:]
+    assert sorted(got, key=lambda t: t[2]) == want
