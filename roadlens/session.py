@@ -2,8 +2,10 @@
 
 On a cluster, ``spark.checkpoint.dir`` names a shared, fault-tolerant folder
 (HDFS, S3, ...), and every job that needs a scratch or output folder derives
-it from there.  Only when the session names none, as in local tests, is a
-fresh local folder made and registered as the checkpoint directory.
+it from there.  Only a local-mode session that names none, as in tests, gets
+a fresh local folder registered as its checkpoint directory; a cluster
+session without one is an error, since a folder on one machine is not
+visible to the executors.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for jobs that write")
         root = tempfile.mkdtemp(prefix="roadlens-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
