@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +36,15 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
 @dataclass(frozen=True)
 class Report:
     """One report of a batch: the analysis to run, which loaded table plays
-    each of its DataFrame arguments, extra keyword arguments, and the name
-    of the report folder."""
+    each of its DataFrame arguments, the name of the report folder, extra
+    keyword arguments, and optionally the report's columns as pairs of
+    (analysis column, header) to narrow and rename the result."""
 
     analysis: str
     bindings: Mapping[str, str]
     name: str
     kwargs: Mapping[str, object] = field(default_factory=dict)
+    columns: Sequence[tuple[str, str]] | None = None
 
 
 # The classic eight reports, in their usual order.
@@ -62,6 +64,35 @@ DEFAULT_REPORTS = (
 )
 
 
+# Headers of the long-standing report layout: per analysis, the columns kept
+# and the header each is written under.
+CLASSIC_HEADERS = {
+    "male_fatalities": (
+        ("PRSN_INJRY_SEV_ID", "PRSN_INJRY_SEV_ID"),
+        ("PRSN_GNDR_ID", "PRSN_GNDR_ID"),
+        ("deaths", "sum(DEATH_CNT)"),
+    ),
+    "parked_motorcycles": (
+        ("UNIT_DESC_ID", "UNIT_DESC_ID"),
+        ("VEH_PARKED_FL", "VEH_PARKED_FL"),
+        ("VEH_BODY_STYL_ID_motor", "VEH_BODY_STYL_ID_motor"),
+        ("unit_nbr_sum", "sum(UNIT_NBR)"),
+    ),
+    "top_state_female_injuries": (("DRVR_LIC_STATE_ID", "DRVR_LIC_STATE_ID"),),
+    "makes_by_casualties": (("VEH_MAKE_ID", "VEH_MAKE_ID"),),
+    "top_body_ethnicity_pairs": (("PRSN_ETHNICITY_ID", "PRSN_ETHNICITY_ID"),),
+    "alcohol_zips_by_injuries": (("DRVR_ZIP", "DRVR_ZIP"),),
+    "insured_high_damage_crashes": (("distinct_crash_ids_count", "distinct_crash_ids_count"),),
+    "commercial_speeding_makes": (("VEH_MAKE_ID", "VEH_MAKE_ID"),),
+}
+
+
+def classic_layout(reports: Sequence[Report] = DEFAULT_REPORTS) -> tuple[Report, ...]:
+    """The reports with the long-standing headers: each classic analysis
+    narrowed to the columns that report has always carried."""
+    return tuple(replace(r, columns=CLASSIC_HEADERS[r.analysis]) for r in reports)
+
+
 def check_reports(
     reports: Sequence[Report], tables: Sequence[str], analyses: Mapping[str, Callable[..., DataFrame]] = ANALYSES
 ) -> None:
@@ -100,15 +131,23 @@ def run_reports(
     the number of data rows read back from what was written."""
     check_reports(reports, list(tables), analyses)
     out_dir = out_dir.rstrip("/")
-    counts = []
+    results = []
     for r in reports:
         args = {role: tables[t] for role, t in r.bindings.items()}
         result = analyses[r.analysis](**args, **r.kwargs)
-        path = f"{out_dir}/{r.name}"
+        if r.columns is not None:
+            unknown = [c for c, _ in r.columns if c not in result.columns]
+            if unknown:
+                raise ValueError(f"{r.name}: {r.analysis} has no columns {unknown}")
+            result = result.select(*[F.col(c).alias(h) for c, h in r.columns])
+        results.append((r.name, result))
+    counts = []
+    for name, result in results:
+        path = f"{out_dir}/{name}"
         write_report(result, path)
         as_text = StructType([StructField(c, StringType()) for c in result.columns])
         counts.append(
-            read_report(spark, path, as_text).agg(F.lit(r.name).alias("report"), F.count(F.lit(1)).alias("n_rows"))
+            read_report(spark, path, as_text).agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("n_rows"))
         )
     return reduce(DataFrame.unionByName, counts)
 

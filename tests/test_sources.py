@@ -178,3 +178,26 @@ def test_report_batch_reads_csv_extracts(spark, sf001, tmp_path):
         from_csv = sources.read_report(spark, str(tmp_path / "r" / r.name)).collect()
         from_parquet = sources.read_report(spark, str(tmp_path / "p" / r.name)).collect()
         assert sorted(map(tuple, from_csv), key=str) == sorted(map(tuple, from_parquet), key=str), r.name
+
+
+def test_classic_layout_writes_the_long_standing_headers(spark, sf001, tmp_path):
+    out = tmp_path / "classic"
+    counts = {r.report: r.n_rows for r in batch.crash_report_batch(
+        spark, sf001, str(out), batch.classic_layout(), format="parquet").collect()}
+    plain = {r.report: r.n_rows for r in jobs.crash_report_batch(spark, sf001, str(tmp_path / "plain")).collect()}
+    assert counts == plain
+    headers = {}
+    for name in counts:
+        part = [f for f in os.listdir(out / name) if f.endswith(".csv")][0]
+        with open(out / name / part, encoding="utf-8") as fh:
+            headers[name] = fh.readline().rstrip("\n").split("\t")
+    assert headers["analytics_1"] == ["PRSN_INJRY_SEV_ID", "PRSN_GNDR_ID", "sum(DEATH_CNT)"]
+    assert headers["analytics_2"][-1] == "sum(UNIT_NBR)"
+    assert headers["analytics_5"] == ["PRSN_ETHNICITY_ID"]
+
+
+def test_layout_naming_a_missing_column_fails_before_writing(spark, sf001, tmp_path):
+    bad = [batch.Report("male_fatalities", {"persons": "persons"}, "r1", columns=(("nope", "x"),))]
+    with pytest.raises(ValueError):
+        batch.crash_report_batch(spark, sf001, str(tmp_path / "r"), bad, format="parquet")
+    assert not (tmp_path / "r").exists()
