@@ -390,3 +390,11 @@ def property_damage_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def contributing_factor_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return crashes.contributing_factor_outcomes(crash_table(spark, folder, "units"))
+
+
+def licence_type_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return licences.licence_type_outcomes(crash_table(spark, folder, "units"), crash_table(spark, folder, "persons"))
+
+
+def vehicle_age_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return licences.vehicle_age_outcomes(crash_table(spark, folder, "units"), crash_table(spark, folder, "persons"))

@@ -156,3 +156,79 @@ c AS (SELECT CAST(year(make_timestamp(epoch_us(CRASH_TS))) AS INTEGER) AS year,
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY n_units DESC) AS INTEGER) AS rnk FROM c)
 SELECT * FROM r WHERE rnk <= 5
 """
+
+
+def licence_type_outcomes(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per driver licence type: distinct drivers, drivers killed, and the
+    share of their units with any death (the unit's DEATH_CNT above 0 on
+    its current version).  Drivers are counted per unit and licence type
+    before the join, so a unit with many driver rows is one row in it."""
+    per_unit = drivers(persons).groupBy(*UNIT_KEY, "DRVR_LIC_TYPE_ID").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("PRSN_INJRY_SEV_ID") == "KILLED").alias("killed")
+    )
+    fatal = current_units(units, ("DEATH_CNT",)).select(*UNIT_KEY, (F.col("DEATH_CNT") > 0).alias("fatal"))
+    return (
+        per_unit.join(fatal, list(UNIT_KEY), "left")
+        .groupBy("DRVR_LIC_TYPE_ID")
+        .agg(
+            F.sum("n").cast("bigint").alias("n_drivers"),
+            F.sum("killed").cast("bigint").alias("n_killed"),
+            F.count(F.lit(1)).alias("n_units"),
+            F.count_if(F.col("fatal")).alias("n_fatal_units"),
+        )
+        .withColumn("fatal_unit_share", F.col("n_fatal_units") / F.col("n_units"))
+    )
+
+
+LICENCE_TYPE_OUTCOMES_SQL = f"""
+WITH {current_units_cte(("DEATH_CNT",))},
+d AS (SELECT CRASH_ID, UNIT_NBR, DRVR_LIC_TYPE_ID, count(*) AS n,
+             count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS killed
+      FROM (SELECT DISTINCT * FROM persons WHERE starts_with(PRSN_TYPE_ID, 'DRIVER')) GROUP BY 1, 2, 3)
+SELECT d.DRVR_LIC_TYPE_ID, CAST(sum(n) AS BIGINT) AS n_drivers, CAST(sum(killed) AS BIGINT) AS n_killed,
+       count(*) AS n_units, count(*) FILTER (WHERE cu.DEATH_CNT > 0) AS n_fatal_units,
+       CAST(count(*) FILTER (WHERE cu.DEATH_CNT > 0) AS DOUBLE) / count(*) AS fatal_unit_share
+FROM d LEFT JOIN cu ON d.CRASH_ID = cu.CRASH_ID AND d.UNIT_NBR = cu.UNIT_NBR
+GROUP BY 1
+"""
+
+VEHICLE_AGE_COLUMNS = ("VEH_MOD_YEAR", "CRASH_TS")
+
+
+def vehicle_age_outcomes(units: DataFrame, persons: DataFrame, band_years: int = 5) -> DataFrame:
+    """Occupant outcomes by vehicle age band (crash year minus model year,
+    in bands of ``band_years``, over current units with a plausible model
+    year from 1900 to the crash year plus one): distinct persons, persons
+    killed and the kill rate.  Persons are counted per unit first."""
+    year = utc_year("CRASH_TS")
+    model = F.col("VEH_MOD_YEAR")
+    age = F.greatest(year - model, F.lit(0))
+    vehicles = (
+        current_units(units, VEHICLE_AGE_COLUMNS)
+        .where(model.isNotNull() & (model >= 1900) & (model <= year + 1))
+        .select(*UNIT_KEY, (F.floor(age / band_years) * band_years).cast("int").alias("age_band"))
+    )
+    per_unit = persons.distinct().groupBy(*UNIT_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("PRSN_INJRY_SEV_ID") == "KILLED").alias("killed")
+    )
+    return (
+        per_unit.join(vehicles, list(UNIT_KEY), "inner")
+        .groupBy("age_band")
+        .agg(F.sum("n").cast("bigint").alias("n_persons"), F.sum("killed").cast("bigint").alias("n_killed"))
+        .withColumn("kill_rate", F.col("n_killed") / F.col("n_persons"))
+    )
+
+
+VEHICLE_AGE_OUTCOMES_SQL = f"""
+WITH {current_units_cte(VEHICLE_AGE_COLUMNS)},
+v AS (SELECT CRASH_ID, UNIT_NBR,
+             CAST(floor(greatest(year(make_timestamp(epoch_us(CRASH_TS))) - VEH_MOD_YEAR, 0) / 5) * 5 AS INTEGER)
+               AS age_band
+      FROM cu WHERE VEH_MOD_YEAR IS NOT NULL AND VEH_MOD_YEAR >= 1900
+        AND VEH_MOD_YEAR <= year(make_timestamp(epoch_us(CRASH_TS))) + 1),
+p AS (SELECT * FROM (SELECT DISTINCT * FROM persons))
+SELECT v.age_band, count(*) AS n_persons, count(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'KILLED') AS n_killed,
+       CAST(count(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'KILLED') AS DOUBLE) / count(*) AS kill_rate
+FROM p JOIN v ON p.CRASH_ID = v.CRASH_ID AND p.UNIT_NBR = v.UNIT_NBR
+GROUP BY 1
+"""

@@ -22,6 +22,8 @@ CASES = [
     (jobs.casualties_by_body_style, crashes.CASUALTIES_BY_BODY_STYLE_SQL),
     (jobs.property_damage_by_month, crashes.PROPERTY_DAMAGE_BY_MONTH_SQL),
     (jobs.contributing_factor_outcomes, crashes.CONTRIBUTING_FACTOR_OUTCOMES_SQL),
+    (jobs.licence_type_outcomes, licences.LICENCE_TYPE_OUTCOMES_SQL),
+    (jobs.vehicle_age_outcomes, licences.VEHICLE_AGE_OUTCOMES_SQL),
     (jobs.fatality_rate_by_restraint, people.FATALITY_RATE_BY_RESTRAINT_SQL),
     (jobs.motorcyclist_helmet_outcomes, people.MOTORCYCLIST_HELMET_OUTCOMES_SQL),
     (jobs.deaths_by_age_band_gender, people.DEATHS_BY_AGE_BAND_GENDER_SQL),

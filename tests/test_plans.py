@@ -14,7 +14,7 @@ BATCH_JOBS = [
     "no_property_damage_crashes", "licensed_speeding_makes", "current_units", "crash_summary",
     "crash_size_distribution", "pileup_crashes", "monthly_fatal_crashes", "crashes_by_weekday_hour",
     "hit_and_run_by_hour", "casualties_by_body_style", "property_damage_by_month",
-    "contributing_factor_outcomes", "fatality_rate_by_restraint", "motorcyclist_helmet_outcomes",
+    "contributing_factor_outcomes", "licence_type_outcomes", "vehicle_age_outcomes", "fatality_rate_by_restraint", "motorcyclist_helmet_outcomes",
     "deaths_by_age_band_gender", "alcohol_positive_drivers_by_state", "bac_by_severity",
     "speeding_charges_by_make", "charge_categories", "top_charges_per_licence_state",
     "commercial_driver_endorsements", "restrictions_by_licence_class", "plate_licence_state_mismatch",
