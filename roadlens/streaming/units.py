@@ -126,8 +126,6 @@ def read_upserted(spark: SparkSession, store_dir: str) -> DataFrame:
 
 _UNIT_STATE = "load_us long, day int, deaths long, injuries long"
 _DELTA_SCHEMA = "day int, n_units long, deaths long, injuries long"
-
-
 _DELTA_COLUMNS = ["day", "n_units", "deaths", "injuries"]
 
 
@@ -136,9 +134,10 @@ def _unit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     one, retract the stored version's day totals and add the new version's,
     and remember the new version.  Versions compare by LOAD_TS, then by
     deaths, injuries and day, so the counted version is the same whatever
-    the batch boundaries or the order of rows with equal LOAD_TS.  Plain
-    NumPy on the few rows of one key, since this runs once per key
-    touched."""
+    the batch boundaries or the order of rows with equal LOAD_TS.  The
+    key's rows arrive in chunks and only the best version so far is kept,
+    so a key with very many rows needs constant memory.  Plain NumPy,
+    since this runs once per key touched."""
     best = None
     for pdf in batches:
         cols = (pdf["load_us"].to_numpy(), pdf["deaths"].to_numpy(), pdf["injuries"].to_numpy(),
