@@ -129,33 +129,64 @@ _DELTA_SCHEMA = "day int, n_units long, deaths long, injuries long"
 _DELTA_COLUMNS = ["day", "n_units", "deaths", "injuries"]
 
 
-def _unit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one unit key: if an arriving version is later than the stored
-    one, retract the stored version's day totals and add the new version's,
-    and remember the new version.  Versions compare by LOAD_TS, then by
-    deaths, injuries and day, so the counted version is the same whatever
-    the batch boundaries or the order of rows with equal LOAD_TS.  The
-    key's rows arrive in chunks and only the best version so far is kept,
-    so a key with very many rows needs constant memory.  Plain NumPy,
-    since this runs once per key touched."""
+def _unit_retractions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For one unit key, the day totals to take back so that, of all its
+    rows so far, only its best version stays counted.
+
+    Every arriving row is added to its day by the stateless branch of the
+    stream; this step sees the key's arriving rows and the version counted
+    so far (kept in the state store), keeps the best of them — versions
+    compare by LOAD_TS, then deaths, injuries and day, so the choice does
+    not depend on batch boundaries — and retracts all the others.  A key
+    seen once with one row retracts nothing and emits no row, which is the
+    common case.  Rows arrive in chunks and are summed per day as they
+    come, so a key with very many rows needs memory per day, not per row.
+    """
     best = None
+    totals: dict[int, list[int]] = {}
     for pdf in batches:
         cols = (pdf["load_us"].to_numpy(), pdf["deaths"].to_numpy(), pdf["injuries"].to_numpy(),
                 pdf["day"].to_numpy())
-        i = 0 if len(cols[0]) == 1 else np.lexsort(cols[::-1])[-1]
+        if len(cols[0]) == 1:
+            candidate = tuple(int(c[0]) for c in cols)
+            t = totals.setdefault(candidate[3], [0, 0, 0])
+            t[0] += 1
+            t[1] += candidate[1]
+            t[2] += candidate[2]
+            if best is None or candidate > best:
+                best = candidate
+            continue
+        i = np.lexsort(cols[::-1])[-1]
         candidate = tuple(int(c[i]) for c in cols)
         if best is None or candidate > best:
             best = candidate
-    load, deaths, injuries, day = best
+        days, inverse = np.unique(cols[3], return_inverse=True)
+        n = np.bincount(inverse)
+        d = np.bincount(inverse, weights=cols[1])
+        j = np.bincount(inverse, weights=cols[2])
+        for k, day in enumerate(days.tolist()):
+            t = totals.setdefault(day, [0, 0, 0])
+            t[0] += int(n[k])
+            t[1] += int(d[k])
+            t[2] += int(j[k])
     if state.exists:
         old_load, old_day, old_deaths, old_injuries = state.get
-        if best <= (old_load, old_deaths, old_injuries, old_day):
-            return
-        rows = [[old_day, -1, -old_deaths, -old_injuries], [day, 1, deaths, injuries]]
-    else:
-        rows = [[day, 1, deaths, injuries]]
+        old = (old_load, old_deaths, old_injuries, old_day)
+        t = totals.setdefault(old_day, [0, 0, 0])
+        t[0] += 1
+        t[1] += old_deaths
+        t[2] += old_injuries
+        if old > best:
+            best = old
+    load, deaths, injuries, day = best
+    keep = totals[day]
+    keep[0] -= 1
+    keep[1] -= deaths
+    keep[2] -= injuries
     state.update((load, day, deaths, injuries))
-    yield pd.DataFrame(np.array(rows, dtype=np.int64), columns=_DELTA_COLUMNS)
+    rows = [[d, -t[0], -t[1], -t[2]] for d, t in totals.items() if t[0] or t[1] or t[2]]
+    if rows:
+        yield pd.DataFrame(np.array(rows, dtype=np.int64), columns=_DELTA_COLUMNS)
 
 
 def start_daily_casualties(
@@ -164,12 +195,14 @@ def start_daily_casualties(
     """Per UTC crash date: current units, deaths and injuries, revised as
     late and corrected reports arrive.
 
-    Per unit key the state store holds the counted version; a later version
-    produces a retraction of the old one and an addition of the new one
-    (``applyInPandasWithState``, one call per key touched in a batch).
-    Each micro-batch writes its net change per day to
-    ``<out_dir>/deltas`` and the revised totals of the days it changed to
-    ``<out_dir>/revised``.  Late rows are never dropped.
+    Two branches of one stream feed the day totals: every arriving row adds
+    its unit to its day (stateless, in the JVM), and a stateful step per
+    unit key (``applyInPandasWithState``) retracts every row that is not
+    the key's best version, remembering the counted version in the state
+    store.  Only keys with more than one row produce retractions.  Each
+    micro-batch writes its net change per day to ``<out_dir>/deltas`` and
+    the revised totals of the days it changed to ``<out_dir>/revised``.
+    Late rows are never dropped.
     """
     slim = arrivals.select(
         *UNIT_KEY,
@@ -178,9 +211,11 @@ def start_daily_casualties(
         F.coalesce(F.col("DEATH_CNT").cast("long"), F.lit(0)).alias("deaths"),
         F.coalesce(F.col("TOT_INJRY_CNT").cast("long"), F.lit(0)).alias("injuries"),
     )
-    deltas = slim.groupBy(*UNIT_KEY).applyInPandasWithState(
-        _unit_deltas, _DELTA_SCHEMA, _UNIT_STATE, "append", GroupStateTimeout.NoTimeout
+    additions = slim.select("day", F.lit(1).cast("long").alias("n_units"), "deaths", "injuries")
+    retractions = slim.groupBy(*UNIT_KEY).applyInPandasWithState(
+        _unit_retractions, _DELTA_SCHEMA, _UNIT_STATE, "append", GroupStateTimeout.NoTimeout
     )
+    deltas = additions.unionByName(retractions)
     base = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
