@@ -5,29 +5,34 @@ keyed by (CRASH_ID, UNIT_NBR): an unseen key is inserted, and a stored key
 is replaced by an arriving row whose LOAD_TS is later than or equal to the
 stored one; within a batch the latest row per key wins.
 
-Every merge writes a new snapshot of the table and then records the batch
-in a commit log.  A snapshot without a commit entry (a run stopped
-mid-write) is never read and is replaced on the next run, and a batch
-already in the log is skipped, so stopping and restarting at any point
-neither loses a batch nor applies one twice.  Each snapshot is read back
-from storage, which also keeps the plan of every merge short.
+The stored table is partitioned by a hash bucket of the unit key, and a
+merge rewrites only the buckets its batch touches: those buckets are read
+(the scan skips the other bucket folders), merged with the batch into a
+staging folder, and swapped in with a per-write dynamic partition
+overwrite.  The batch is then recorded in a commit log.  Merging is
+idempotent — merging a batch into a table that already holds it gives the
+same table — so a run stopped at any point, even between two bucket
+replacements, is repaired by applying its batch again on restart, and a
+batch already in the log is skipped: no batch is lost or applied twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import latest_per_key
 from roadlens.schema import UNIT_KEY, struct_type
 
 _ARRIVING = "__arriving"
+BUCKET_COLUMN = "bucket"
+DEFAULT_BUCKETS = 64
 
 
 def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The stored table after merging ``batch``: per key the row with the
+    """The stored rows after merging ``batch``: per key the row with the
     greatest LOAD_TS, an arriving row winning a tie with the stored one."""
     columns = batch.columns
     arriving = batch.withColumn(_ARRIVING, F.lit(1))
@@ -37,43 +42,62 @@ def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_per_key(ordered, UNIT_KEY, "__order").select(*columns)
 
 
+def unit_bucket(buckets: int) -> Column:
+    """Hash bucket of the unit key, 0 to ``buckets`` - 1."""
+    return F.pmod(F.xxhash64(*UNIT_KEY), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(batch: DataFrame, buckets: int) -> list[int]:
+    """The buckets a batch touches.  At most ``buckets`` numbers come back to
+    the driver, and filtering the stored table on them as literals lets the
+    scan skip every other bucket folder."""
+    rows = batch.select(unit_bucket(buckets).alias(BUCKET_COLUMN)).distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _committed(spark: SparkSession, store_dir: str) -> list[tuple[int, str]]:
     """(sequence number, batch name) of every applied batch, from the small
     commit log (one row per batch)."""
     path = f"{store_dir}/_commits"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    if not _exists(spark, path):
         return []
     rows = spark.read.schema("seq int, name string").json(f"{path}/*").collect()
     return sorted((r.seq, r.name) for r in rows)
 
 
-def snapshot_path(store_dir: str, seq: int) -> str:
-    return f"{store_dir}/snapshots/{seq:08d}"
-
-
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored table as of the last committed batch (empty before any)."""
     store_dir = store_dir.rstrip("/")
-    done = _committed(spark, store_dir)
-    if not done:
+    columns = struct_type("units").fieldNames()
+    if not _committed(spark, store_dir):
         return spark.createDataFrame([], struct_type("units"))
-    return spark.read.schema(struct_type("units")).parquet(snapshot_path(store_dir, done[-1][0]))
+    return spark.read.parquet(f"{store_dir}/table").select(*columns)
 
 
 def apply_batches(
-    spark: SparkSession, store_dir: str, batches: Sequence[tuple[str, DataFrame]], stop_after: int | None = None
+    spark: SparkSession,
+    store_dir: str,
+    batches: Sequence[tuple[str, DataFrame]],
+    stop_after: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge the named batches, in order, into the store at ``store_dir``,
     skipping those already applied, and return the stored table.
 
     ``stop_after`` applies at most that many new batches and then returns,
     as a scheduled run with a budget would.  The list must start with the
-    batches already applied, in the same order.
+    batches already applied, in the same order.  ``buckets`` must stay the
+    same for the life of a store.
     """
     store_dir = store_dir.rstrip("/")
+    table = f"{store_dir}/table"
+    columns = list(struct_type("units").fieldNames())
     done = _committed(spark, store_dir)
     names = [n for n, _ in batches]
     for seq, name in done:
@@ -84,9 +108,21 @@ def apply_batches(
         if stop_after is not None and applied >= stop_after:
             break
         name, batch = batches[seq]
-        stored = read_store(spark, store_dir) if seq > 0 else None
-        merged = merge_batch(stored, batch.select(*struct_type("units").fieldNames()))
-        merged.write.mode("overwrite").parquet(snapshot_path(store_dir, seq))
+        arriving = batch.select(*columns)
+        stored = None
+        if _exists(spark, table):
+            touched = touched_buckets(arriving, buckets)
+            stored = spark.read.parquet(table).where(F.col(BUCKET_COLUMN).isin(touched))
+        merged = merge_batch(stored, arriving).withColumn(BUCKET_COLUMN, unit_bucket(buckets))
+        staging = f"{store_dir}/_staging/{seq:08d}"
+        merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+        (
+            spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(table)
+        )
         marker = spark.createDataFrame([(seq, name)], "seq int, name string").coalesce(1)
         marker.write.mode("overwrite").json(f"{store_dir}/_commits/{seq:08d}")
         applied += 1
