@@ -113,7 +113,13 @@ def apply_batches(
         if _exists(spark, table):
             touched = touched_buckets(arriving, buckets)
             stored = spark.read.parquet(table).where(F.col(BUCKET_COLUMN).isin(touched))
-        merged = merge_batch(stored, arriving).withColumn(BUCKET_COLUMN, unit_bucket(buckets))
+        # One task per bucket writes it, so each bucket is one file instead of
+        # one per task; buckets hash unit keys, so they are even in size.
+        merged = (
+            merge_batch(stored, arriving)
+            .withColumn(BUCKET_COLUMN, unit_bucket(buckets))
+            .repartition(buckets, BUCKET_COLUMN)
+        )
         staging = f"{store_dir}/_staging/{seq:08d}"
         merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
         (
