@@ -131,3 +131,22 @@ def test_text_functions_match_python(spark, values):
         assert r.l == _level(r.v)
         assert r.n == _norm_text(r.v)
         assert r.nl == (None if r.v is None else r.v.strip(" \t\n\r\f\v").upper())
+
+
+@SETTINGS
+@given(data=st.lists(st.tuples(st.sampled_from(["g1", "g2", "g3"]), st.integers(0, 6).map(float)),
+                     min_size=1, max_size=40))
+def test_exact_lower_quantiles_match_brute_force(spark, data):
+    import math
+
+    from roadlens.plans.timeline import exact_lower_quantiles
+
+    df = spark.createDataFrame(data, "g string, v double")
+    got = {r.g: (r.n, r.p50, r.p90) for r in
+           exact_lower_quantiles(df, "g", "v", [0.5, 0.9], ["p50", "p90"]).collect()}
+    want = {}
+    for g in {g for g, _ in data}:
+        vals = sorted(v for gg, v in data if gg == g)
+        n = len(vals)
+        want[g] = (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.9 * n) - 1])
+    assert got == want
