@@ -1,7 +1,6 @@
 """Properties of the physical plans that matter on large inputs."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadlens import jobs
 from roadlens.plans import coded, current
@@ -79,4 +78,3 @@ def test_join_fan_out_is_pre_aggregated(spark, sf001):
     plan = _plan(coded.top_body_ethnicity_pairs(units, persons))
     join = [line for line in plan.splitlines() if "Join" in line and "LeftOuter" in line]
     assert join, plan
-    assert F is not None

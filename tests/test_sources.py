@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from roadlens import jobs, sources
@@ -153,7 +152,6 @@ def test_validate_table_types(spark):
     good, bad = validate.validate_table(validate.as_text(p), "persons")
     assert bad.count() == 0 and dict(good.dtypes)["PRSN_AGE"] == "int"
     assert good.first().PRSN_AGE == 33
-    assert F is not None
 
 
 def test_preview_shows_a_few_rows_per_table(spark, sf001):
