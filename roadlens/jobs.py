@@ -22,38 +22,58 @@ def crash_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def male_fatalities(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths summed over persons recorded as killed and male (repeats count
+    each time); one row, or none when nothing matches."""
     return coded.male_fatalities(crash_table(spark, folder, "persons"))
 
 
 def parked_motorcycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit numbers summed over parked motor-vehicle motorcycles, labelled as
+    one motorcycle group; one row, or none when nothing matches."""
     return coded.parked_motorcycles(crash_table(spark, folder, "units"))
 
 
 def top_state_female_injuries(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence state or states with the most injuries summed over female
+    persons; every tie is kept and the NULL state is left out."""
     return coded.top_state_female_injuries(crash_table(spark, folder, "persons"))
 
 
 def makes_by_casualties(spark: SparkSession, folder: str) -> DataFrame:
+    """Makes ranked by summed injuries plus deaths (a NULL in either loses the
+    unit), positions ``lo`` to ``hi``. The NULL make is a group and the text
+    ``NA`` an ordinary make."""
     return coded.makes_by_casualties(crash_table(spark, folder, "units"))
 
 
 def top_body_ethnicity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of units left-joined to persons with an ethnicity, counted per
+    (body style, ethnicity), the ``k`` largest pairs overall. Units without
+    such a person count once with a NULL ethnicity; fan-out counts."""
     return coded.top_body_ethnicity_pairs(
         crash_table(spark, folder, "units"), crash_table(spark, folder, "persons")
     )
 
 
 def alcohol_zips_by_injuries(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver ZIPs by the injuries of alcohol-related cars, the unit's injuries
+    counted once per joined person; the ``k`` largest."""
     return coded.alcohol_zips_by_injuries(
         crash_table(spark, folder, "units"), crash_table(spark, folder, "persons")
     )
 
 
 def insured_high_damage_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct crashes with a liability-insured car whose first damage scale
+    is above ``min_level`` and whose second reads ``NO DAMAGE``. A NULL
+    crash id counts as one value; always one row."""
     return coded.insured_high_damage_crashes(crash_table(spark, folder, "units"))
 
 
 def commercial_speeding_makes(spark: SparkSession, folder: str) -> DataFrame:
+    """Makes by speeding charges of commercial drivers, after keeping the
+    ``n_colours`` commonest colours of those charge rows and then the
+    ``n_states`` commonest licence states of what is left; the ``k`` top."""
     return coded.commercial_speeding_makes(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "persons"),
@@ -62,18 +82,24 @@ def commercial_speeding_makes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crashes_with_male_fatality(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct crashes in which a male person was killed."""
     return questions.crashes_with_male_fatality(crash_table(spark, folder, "persons"))
 
 
 def two_wheelers_in_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct motorcycle units (unit keys), parked or not."""
     return questions.two_wheelers_in_crashes(crash_table(spark, folder, "units"))
 
 
 def top_state_female_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence state or states with the most distinct crashes involving a
+    female person; ties kept."""
     return questions.top_state_female_crashes(crash_table(spark, folder, "persons"))
 
 
 def top_ethnicity_per_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    """For each body style, the ethnic group or groups most frequent among the
+    persons of its units (joined rows, fan-out counted); ties kept."""
     return questions.top_ethnicity_per_body_style(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "persons"),
@@ -81,6 +107,7 @@ def top_ethnicity_per_body_style(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alcohol_zips_by_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver ZIPs by distinct alcohol-related car crashes, the ``k`` top."""
     return questions.alcohol_zips_by_crashes(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "persons"),
@@ -88,6 +115,8 @@ def alcohol_zips_by_crashes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def no_property_damage_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct crashes with an insured car damaged above ``min_level`` on
+    either scale and no damaged property on record."""
     return questions.no_property_damage_crashes(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "damages"),
@@ -95,6 +124,9 @@ def no_property_damage_crashes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licensed_speeding_makes(spark: SparkSession, folder: str) -> DataFrame:
+    """Makes by distinct licensed drivers charged with speeding, among the
+    ``n_colours`` commonest vehicle colours over all units and the
+    ``n_states`` licence states with the most charges; the ``k`` top."""
     return questions.licensed_speeding_makes(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "persons"),
@@ -103,10 +135,14 @@ def licensed_speeding_makes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_units(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct unit key with its latest ``LOAD_TS``: the key and
+    ``columns`` (default: every column, in table order)."""
     return current.current_units(crash_table(spark, folder, "units"))
 
 
 def crash_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per crash of the current units: time, units, persons, deaths and
+    injuries."""
     return crashes.crash_summary(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "persons"),
@@ -114,50 +150,68 @@ def crash_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crash_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many crashes involve 1, 2, 3, ... distinct unit numbers."""
     return crashes.crash_size_distribution(crash_table(spark, folder, "units"))
 
 
 def pileup_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes with at least ``min_units`` current units, with their UTC date
+    and deaths."""
     return crashes.pileup_crashes(crash_table(spark, folder, "units"))
 
 
 def monthly_fatal_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC month of the crash: crashes, crashes with a death, deaths."""
     return crashes.monthly_fatal_crashes(crash_table(spark, folder, "units"))
 
 
 def crashes_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct crashes by UTC weekday (1 = Monday) and hour of their first
+    unit's time."""
     return crashes.crashes_by_weekday_hour(crash_table(spark, folder, "units"))
 
 
 def hit_and_run_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of current units flagged hit-and-run, by UTC hour of the crash."""
     return crashes.hit_and_run_by_hour(crash_table(spark, folder, "units"))
 
 
 def casualties_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    """Current units, injuries and deaths per body style, with deaths per
+    thousand units."""
     return crashes.casualties_by_body_style(crash_table(spark, folder, "units"))
 
 
 def fatality_rate_by_restraint(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of drivers and passengers killed, by restraint used."""
     return people.fatality_rate_by_restraint(crash_table(spark, folder, "persons"))
 
 
 def motorcyclist_helmet_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes of motorcycle drivers by helmet use."""
     return people.motorcyclist_helmet_outcomes(crash_table(spark, folder, "persons"))
 
 
 def deaths_by_age_band_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons and deaths by ten-year age band and gender."""
     return people.deaths_by_age_band_gender(crash_table(spark, folder, "persons"))
 
 
 def alcohol_positive_drivers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers, alcohol-tested drivers and positive results by licence state."""
     return people.alcohol_positive_drivers_by_state(crash_table(spark, folder, "persons"))
 
 
 def bac_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Blood-alcohol results by injury severity: count, mean and maximum."""
     return people.bac_by_severity(crash_table(spark, folder, "persons"))
 
 
 def speeding_charges_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed-related charges (exact repeats once) per make of the charged
+    person's current unit, with the number of distinct units charged.
+    Charges are counted per unit key before the join, so each unit key is
+    one row on both sides."""
     return charge_plans.speeding_charges_by_make(
         crash_table(spark, folder, "charges"),
         crash_table(spark, folder, "units"),
@@ -165,10 +219,14 @@ def speeding_charges_by_make(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def charge_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges and distinct charged persons per offence category."""
     return charge_plans.charge_categories(crash_table(spark, folder, "charges"))
 
 
 def top_charges_per_licence_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` most frequent normalised charges per driver licence state,
+    ties kept. Charges and persons are counted per person key first, so a
+    person with many charges or repeated rows never multiplies rows."""
     return charge_plans.top_charges_per_licence_state(
         crash_table(spark, folder, "charges"),
         crash_table(spark, folder, "persons"),
@@ -176,6 +234,8 @@ def top_charges_per_licence_state(spark: SparkSession, folder: str) -> DataFrame
 
 
 def commercial_driver_endorsements(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct units driven by commercial licence holders, per endorsement
+    they hold (NULL for a unit with none)."""
     return licences.commercial_driver_endorsements(
         crash_table(spark, folder, "persons"),
         crash_table(spark, folder, "endorsements"),
@@ -183,6 +243,7 @@ def commercial_driver_endorsements(spark: SparkSession, folder: str) -> DataFram
 
 
 def restrictions_by_licence_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct units per (driver licence class, restriction)."""
     return licences.restrictions_by_licence_class(
         crash_table(spark, folder, "persons"),
         crash_table(spark, folder, "restrictions"),
@@ -190,6 +251,8 @@ def restrictions_by_licence_class(spark: SparkSession, folder: str) -> DataFrame
 
 
 def plate_licence_state_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per normalised plate state, drivers of current units and how many hold a
+    licence from another state."""
     return licences.plate_licence_state_mismatch(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "persons"),
@@ -197,22 +260,32 @@ def plate_licence_state_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uninsured_units_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of current motor-vehicle units without a recorded proof of
+    financial responsibility, by plate state."""
     return licences.uninsured_units_by_state(crash_table(spark, folder, "units"))
 
 
 def vehicle_age_at_crash(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean vehicle age in the crash year, by body style, over current units
+    with a plausible model year (1900 to the crash year plus one)."""
     return licences.vehicle_age_at_crash(crash_table(spark, folder, "units"))
 
 
 def make_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` makes with the most current units per UTC crash year, ties
+    kept."""
     return licences.make_rank_by_year(crash_table(spark, folder, "units"))
 
 
 def unit_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit keys reported in two or more distinct versions, with their arrival
+    span and whether the death count changed (NULL a value of its own)."""
     return quality.unit_key_conflicts(crash_table(spark, folder, "units"))
 
 
 def orphan_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Person keys whose unit key is in no units row (a NULL key part never
+    matches), with their number of rows."""
     return quality.orphan_persons(
         crash_table(spark, folder, "persons"),
         crash_table(spark, folder, "units"),
@@ -220,6 +293,8 @@ def orphan_persons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Charged person keys that are in no persons row, with their number of
+    charges."""
     return quality.orphan_charges(
         crash_table(spark, folder, "charges"),
         crash_table(spark, folder, "persons"),
@@ -227,6 +302,7 @@ def orphan_charges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def units_without_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unit description: current unit keys and those with no persons row."""
     return quality.units_without_person(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "persons"),
@@ -234,10 +310,13 @@ def units_without_person(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zip_code_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons rows and distinct raw spellings per cleaned five-digit ZIP."""
     return quality.zip_code_cleaning(crash_table(spark, folder, "persons"))
 
 
 def label_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Make and licence-state labels spelled several ways that differ only by
+    case or surrounding spaces."""
     return quality.label_variant_report(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "persons"),
@@ -245,10 +324,13 @@ def label_variant_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def damage_level_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every damage-scale label with its numeric level and its use on each
+    scale; one scan, both scales unpivoted into one grouping."""
     return quality.damage_level_parse(crash_table(spark, folder, "units"))
 
 
 def implausible_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking each plausibility rule; always seven rows."""
     return quality.implausible_values(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "persons"),
@@ -256,6 +338,8 @@ def implausible_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unit_person_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Current units whose death count is below the deaths of their distinct
+    persons rows."""
     return quality.unit_person_count_mismatch(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "persons"),
@@ -263,22 +347,34 @@ def unit_person_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_deaths_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths of current units per UTC month, every month from the first to the
+    last, with the running total."""
     return timeline.monthly_deaths_running_total(crash_table(spark, folder, "units"))
 
 
 def rolling_28day_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes per UTC date of their first unit, every date from the first to
+    the last, with the total of the trailing ``days`` days."""
     return timeline.rolling_28day_crashes(crash_table(spark, folder, "units"))
 
 
 def report_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC crash month: unit keys and the exact lower median and 90th
+    percentile of the first-report lag in hours."""
     return timeline.report_lag_by_month(crash_table(spark, folder, "units"))
 
 
 def late_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC arrival month: rows received and rows that arrived more than
+    ``late_hours`` after their crash (all rows, repeats included)."""
     return timeline.late_arrivals_by_month(crash_table(spark, folder, "units"))
 
 
 def severity_by_body_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct persons of current units counted per body style, one column per
+    injury severity. Persons are counted per unit and severity before the
+    join, and the pivot values are fixed, so Spark plans one aggregation
+    without first scanning for them."""
     return cubes.severity_by_body_pivot(
         crash_table(spark, folder, "units"),
         crash_table(spark, folder, "persons"),
@@ -286,6 +382,8 @@ def severity_by_body_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def casualties_rollup_state_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Current units, deaths and injuries per (plate state, make), per plate
+    state and in total, told apart by ``level`` 0, 1 and 2."""
     return cubes.casualties_rollup_state_make(crash_table(spark, folder, "units"))
 
 
@@ -295,22 +393,36 @@ def crash_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def exact_repeat_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: rows, distinct rows over all columns, and repeats."""
     return quality.exact_repeat_rows(crash_tables(spark, folder))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs and exact distinct non-NULL values of every column of every
+    table."""
     return quality.column_profile(crash_tables(spark, folder))
 
 
 def approx_distinct_crashes_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct crashes per raw driver ZIP from a DataSketches HLL
+    sketch with 2^``lg_k`` buckets (relative standard error about 1.04 /
+    2^(lg_k/2), 1.6% at 12). While a group is small the sketch keeps a list
+    of hashed coupons, so small counts are exact; this is why it is
+    preferred here over ``approx_count_distinct``, whose register collisions
+    can halve a count of two."""
     return approx.approx_distinct_crashes_by_zip(crash_table(spark, folder, "persons"))
 
 
 def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC crash year: unit keys, and the median, 90th and 99th percentile
+    of the first-report lag in hours from a quantile sketch. Each returned
+    value is an actual lag whose rank is within ``n / accuracy`` of the
+    exact rank."""
     return approx.approx_report_lag_quantiles(crash_table(spark, folder, "units"))
 
 
 def approx_top_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` most frequent normalised charge texts with their counts."""
     return approx.approx_top_charges(crash_table(spark, folder, "charges"))
 
 
@@ -382,6 +494,10 @@ def partitioned_units_export(spark: SparkSession, folder: str, out_dir: str | No
 
 
 def property_damage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC month of the crash (least CRASH_TS in units): crashes with a
+    damaged-property record and distinct damaged-property records. The
+    damages rows are counted per crash before the join, so a crash with many
+    records is one row in it."""
     return crashes.property_damage_by_month(
         crash_table(spark, folder, "damages"),
         crash_table(spark, folder, "units"),
@@ -389,12 +505,24 @@ def property_damage_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contributing_factor_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contributing factor named on a current unit (any of its three factor
+    columns, counted once per unit): units, units with a death, deaths,
+    injuries and the share of units with a death. Shows which recorded
+    factors go with fatal outcomes."""
     return crashes.contributing_factor_outcomes(crash_table(spark, folder, "units"))
 
 
 def licence_type_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver licence type: distinct drivers, drivers killed, and the share
+    of their units with any death (the unit's DEATH_CNT above 0 on its
+    current version). Drivers are counted per unit and licence type before
+    the join, so a unit with many driver rows is one row in it."""
     return licences.licence_type_outcomes(crash_table(spark, folder, "units"), crash_table(spark, folder, "persons"))
 
 
 def vehicle_age_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupant outcomes by vehicle age band (crash year minus model year, in
+    bands of ``band_years``, over current units with a plausible model year
+    from 1900 to the crash year plus one): distinct persons, persons killed
+    and the kill rate. Persons are counted per unit first."""
     return licences.vehicle_age_outcomes(crash_table(spark, folder, "units"), crash_table(spark, folder, "persons"))
