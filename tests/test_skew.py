@@ -9,14 +9,35 @@ from tests.builders import T0, person, rows_df, unit
 HOT = 400
 
 
+def join_output_rows(df) -> list[int]:
+    """Rows produced by each join of an executed query, from its metrics."""
+    found = []
+
+    def walk(node):
+        if "Join" in node.nodeName() and node.metrics().contains("numOutputRows"):
+            found.append(node.metrics().apply("numOutputRows").value())
+        kids = node.children()
+        for i in range(kids.size()):
+            walk(kids.apply(i))
+        if node.nodeName().endswith("QueryStage"):
+            walk(node.plan())
+
+    plan = df._jdf.queryExecution().executedPlan()
+    walk(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+    return found
+
+
 def test_hot_unit_key_fan_out_is_counted_exactly(spark):
     # Made-up rows: one unit key repeated HOT times on both sides.
     units = rows_df(spark, "units", [unit(1, 1, VEH_BODY_STYL_ID="VAN", LOAD_TS=T0 + dt.timedelta(seconds=i))
                                      for i in range(HOT)] + [unit(2, 1, VEH_BODY_STYL_ID="CAR")])
     persons = rows_df(spark, "persons", [person(1, 1, i % 3 + 1, PRSN_ETHNICITY_ID="G") for i in range(HOT)])
-    got = {(r.VEH_BODY_STYL_ID, r.PRSN_ETHNICITY_ID): r.n_rows
-           for r in coded.top_body_ethnicity_pairs(units, persons).collect()}
+    result = coded.top_body_ethnicity_pairs(units, persons)
+    got = {(r.VEH_BODY_STYL_ID, r.PRSN_ETHNICITY_ID): r.n_rows for r in result.collect()}
     assert got == {("VAN", "G"): HOT * HOT, ("CAR", None): 1}
+    # The join sees one row per key and label, never the HOT * HOT product.
+    rows = join_output_rows(result)
+    assert rows and max(rows) <= 10
 
 
 def test_hot_person_key_charges_are_counted_exactly(spark):
@@ -24,8 +45,12 @@ def test_hot_person_key_charges_are_counted_exactly(spark):
     persons = rows_df(spark, "persons", [person(1, 1, 1, DRVR_LIC_TYPE_ID="COMMERCIAL DRIVER LIC.",
                                                 DRVR_LIC_STATE_ID="S")] * HOT)
     charges = rows_df(spark, "charges", [{"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "CHARGE": "SPEEDING"}] * HOT)
-    got = [tuple(r) for r in coded.commercial_speeding_makes(units, persons, charges).collect()]
-    assert got == [("M", 3 * HOT * HOT)]
+    result = coded.commercial_speeding_makes(units, persons, charges)
+    assert [tuple(r) for r in result.collect()] == [("M", 3 * HOT * HOT)]
+    # No join multiplies rows: the largest is a semi join filtering the HOT
+    # raw person rows, far from the 3 * HOT * HOT rows a plain join makes.
+    rows = join_output_rows(result)
+    assert rows and max(rows) <= HOT
 
 
 def test_hot_key_latest_version(spark):
