@@ -60,3 +60,17 @@ def test_hot_key_latest_version(spark):
     latest = max(i % 50 for i in range(5 * HOT))
     deaths = max(i % 7 for i in range(5 * HOT) if i % 50 == latest)
     assert by_key[(1, 1)][0] == deaths and len(by_key) == 2
+
+
+def test_hot_key_alcohol_zips_and_ethnicity_per_style(spark):
+    from roadlens.plans import questions
+
+    car = dict(VEH_BODY_STYL_ID="PASSENGER CAR", CONTRIB_FACTR_1_ID="UNDER INFLUENCE - ALCOHOL", TOT_INJRY_CNT=2)
+    units = rows_df(spark, "units", [unit(1, 1, LOAD_TS=T0 + dt.timedelta(seconds=i), **car) for i in range(HOT)])
+    persons = rows_df(spark, "persons", [person(1, 1, 1, DRVR_ZIP="01234", PRSN_ETHNICITY_ID="G")] * HOT)
+    injuries = coded.alcohol_zips_by_injuries(units, persons)
+    assert [tuple(r) for r in injuries.collect()] == [("01234", 2 * HOT * HOT)]
+    assert max(join_output_rows(injuries)) <= HOT
+    styles = questions.top_ethnicity_per_body_style(units, persons)
+    assert [tuple(r) for r in styles.collect()] == [("PASSENGER CAR", "G", HOT * HOT)]
+    assert max(join_output_rows(styles)) <= HOT
