@@ -190,7 +190,11 @@ def _unit_retractions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
 
 
 def start_daily_casualties(
-    arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: Mapping[str, object] | None = None
+    arrivals: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: Mapping[str, object] | None = None,
+    batches_per_epoch: int = 256,
 ) -> StreamingQuery:
     """Per UTC crash date: current units, deaths and injuries, revised as
     late and corrected reports arrive.
@@ -203,6 +207,12 @@ def start_daily_casualties(
     micro-batch writes its net change per day to ``<out_dir>/deltas`` and
     the revised totals of the days it changed to ``<out_dir>/revised``.
     Late rows are never dropped.
+
+    Changes are filed by epoch, ``batches_per_epoch`` micro-batches each.
+    The first batch of an epoch writes the running day totals up to the end
+    of the previous epoch to ``<out_dir>/totals``; revising a day then reads
+    that one snapshot and the current epoch's changes, so the work and the
+    folders listed per batch stay bounded however long the stream runs.
     """
     slim = arrivals.select(
         *UNIT_KEY,
@@ -220,10 +230,15 @@ def start_daily_casualties(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        net = batch.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("n_units", "deaths", "injuries")])
-        net.write.mode("overwrite").parquet(f"{base}/deltas/{BATCH_COLUMN}={batch_id}")
-        history = spark.read.parquet(f"{base}/deltas").where(F.col(BATCH_COLUMN) <= batch_id)
-        touched = spark.read.parquet(f"{base}/deltas/{BATCH_COLUMN}={batch_id}").select("day")
+        epoch = batch_id // batches_per_epoch
+        if epoch and batch_id % batches_per_epoch == 0:
+            # Replaying this batch after a failure rewrites the same snapshot.
+            _epoch_changes(spark, base, epoch - 1).write.mode("overwrite").parquet(f"{base}/totals/epoch={epoch - 1}")
+        net = batch.groupBy("day").agg(*[F.sum(c).alias(c) for c in _DELTA_COLUMNS[1:]])
+        net.write.mode("overwrite").parquet(f"{base}/deltas/epoch={epoch}/{BATCH_COLUMN}={batch_id}")
+        own = spark.read.parquet(f"{base}/deltas/epoch={epoch}").where(F.col(BATCH_COLUMN) <= batch_id)
+        history = _epoch_changes(spark, base, epoch, own)
+        touched = spark.read.parquet(f"{base}/deltas/epoch={epoch}/{BATCH_COLUMN}={batch_id}").select("day")
         revised = _day_totals(history.join(touched, "day", "left_semi"))
         revised.write.mode("overwrite").parquet(f"{base}/revised/{BATCH_COLUMN}={batch_id}")
 
@@ -236,6 +251,18 @@ def start_daily_casualties(
     )
 
 
+def _epoch_changes(spark: SparkSession, base: str, epoch: int, changes: DataFrame | None = None) -> DataFrame:
+    """Net change per day from the start of the stream to the end of
+    ``epoch``: the snapshot of the epochs before it plus its own changes
+    (all of them unless ``changes`` narrows them)."""
+    if changes is None:
+        changes = spark.read.parquet(f"{base}/deltas/epoch={epoch}")
+    parts = changes.select(*_DELTA_COLUMNS)
+    if epoch:
+        parts = parts.unionByName(spark.read.schema(_DELTA_SCHEMA).parquet(f"{base}/totals/epoch={epoch - 1}"))
+    return parts.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in _DELTA_COLUMNS[1:]])
+
+
 def _day_totals(deltas: DataFrame) -> DataFrame:
     totals = deltas.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_units", "deaths", "injuries")])
     return totals.where(F.col("n_units") > 0).select(

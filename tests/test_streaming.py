@@ -63,6 +63,23 @@ def test_daily_casualties_are_revised_by_corrections(spark, tmp_path):
     assert revised.where(F.col("crash_date") == T0.date()).count() >= 2
 
 
+def test_daily_casualties_agree_across_epoch_snapshots(spark, tmp_path):
+    def revised(out):
+        rows = spark.read.parquet(f"{out}/revised").collect()
+        return sorted((r.batch_id, r.crash_date, r.n_units, r.deaths, r.injuries) for r in rows)
+
+    one = _run_all(spark, tmp_path / "one", streaming.start_daily_casualties)
+
+    def start(arrivals, out, ck):
+        return streaming.start_daily_casualties(arrivals, out, ck, batches_per_epoch=1)
+
+    many = _run_all(spark, tmp_path / "many", start)
+    assert revised(many) == revised(one)
+    assert len({r.epoch for r in spark.read.parquet(f"{many}/totals").select("epoch").collect()}) == 2
+    got = streaming.read_daily_casualties(spark, many).collect()
+    assert sorted(got) == sorted(streaming.read_daily_casualties(spark, one).collect())
+
+
 def test_alerts_fire_once_per_fatal_unit(spark, tmp_path):
     out = _run_all(spark, tmp_path, streaming.start_fatal_unit_alerts)
     got = {(r.CRASH_ID, r.UNIT_NBR): r.alert_load_ts for r in streaming.read_alerts(spark, out).collect()}
