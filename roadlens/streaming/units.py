@@ -213,6 +213,7 @@ def start_daily_casualties(
     of the previous epoch to ``<out_dir>/totals``; revising a day then reads
     that one snapshot and the current epoch's changes, so the work and the
     folders listed per batch stay bounded however long the stream runs.
+    Keep ``batches_per_epoch`` the same for the life of a checkpoint.
     """
     slim = arrivals.select(
         *UNIT_KEY,
