@@ -3,14 +3,14 @@
 A benchmark item becomes windows of consecutive words, and a window a set of
 short word shingles.  A document can hold a window only if it holds all of its
 shingles, so looking for one of them is enough, and the rarest one gives the
-fewest candidates.  Shingles are therefore counted over all documents first;
-windows with a shingle that no document holds are out at once.  Each candidate
-must fit between the document's first and last word and then match the window
-word for word.
+fewest candidates.  One pass over the documents keeps every place that holds a
+shingle of the benchmark, with the words around it; these places tell how rare
+each shingle is, and windows with a shingle that no document holds are out at
+once.  A candidate must fit between the document's first and last word and then
+match the window word for word.
 
-Only DataFrame functions run.  The join broadcasts blocks of windows of a
-fixed size, one after another, so a larger benchmark costs more passes and not
-more memory.
+Only DataFrame functions run.  The pass broadcasts shingle hashes in blocks of
+a fixed size, so a larger benchmark costs more passes and not more memory.
 
 Defined cases: a NULL text has no words; an item shorter than a window is one
 window; an item without words never occurs; items that share an id count once,
@@ -20,19 +20,20 @@ result row.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.llm.columns import let
 from roadlens.session import run_folder
 
 #: ASCII characters other than letters and digits end a word.
 _SEPARATORS = "".join(chr(c) for c in (*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)))
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-#: Windows broadcast at a time: some 20 MB.
-BLOCK_WINDOWS = 100_000
+#: Shingle hashes broadcast at a time: some 16 MB.
+BLOCK_SHINGLES = 1_000_000
+#: Stands in place of a shingle at the end of every document.
+END = 0
 
 
 def plain_words(text: Column) -> Column:
@@ -59,56 +60,61 @@ def _shingles(words: Column, size: int) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
-def _key(doc_id: str, text: str) -> list[Column]:
-    """Columns that tell document rows apart, spread evenly even when a third
-    of all rows are copies."""
-    return [F.coalesce(F.col(doc_id).cast("long"), F.lit(0)).alias("doc"), F.xxhash64(text).alias("version")]
-
-
 def _windows(benchmark: DataFrame, item_id: str, text: str, size: int) -> DataFrame:
-    words = benchmark.select(F.col(item_id).cast("string").alias("item"), plain_words(F.col(text)).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
+    def cut(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.slice(words, i, size))
+
+    item = F.col(item_id).cast("string").alias("item")
     return (
-        words.where(F.size("words") > 0)
-        .select("item", F.explode(F.transform(starts, lambda i: F.slice("words", i, size))).alias("window"))
+        benchmark.select(item, F.explode_outer(let(plain_words(F.col(text)), cut)).alias("window"))
+        .where(F.size("window") > 0)
         .select("item", "window", F.xxhash64("window").alias("window_id"))
     )
 
 
-def _placed(docs: DataFrame, size: int) -> DataFrame:
-    return docs.withColumn("shingles", _shingles(F.col("words"), size)).select(
-        "doc", "version", "words", F.posexplode("shingles").alias("at", "shingle")
+def _postings(docs: DataFrame, wanted: DataFrame, size: int, reach: int) -> DataFrame:
+    """Where documents hold a wanted shingle, with the words up to ``reach``
+    before and after it, and for each document one row of shingle END."""
+    both = let(
+        docs["words"],
+        lambda w: F.struct(w.alias("words"), F.array_append(_shingles(w, size), F.lit(END)).alias("shingles")),
+    )
+    placed = docs.select("doc_id", "version", both.alias("both")).select(
+        "doc_id", "version", "both.words", F.posexplode_outer("both.shingles").alias("at", "shingle")
+    )
+    first = F.greatest(F.col("at") - reach, F.lit(0))
+    return placed.join(F.broadcast(wanted), "shingle").select(
+        "doc_id",
+        "version",
+        "shingle",
+        "at",
+        F.size("words").alias("n_words"),
+        first.alias("first"),
+        F.when(F.col("shingle") != END, F.slice("words", first + 1, size + 2 * reach)).alias("nearby"),
     )
 
 
-def _necessary_shingles(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
-    """The rarest shingle of every window whose shingles all occur."""
-    shingles = windows.dropDuplicates(["window_id"]).select(
-        "window_id", "window", F.posexplode(_shingles(F.col("window"), size)).alias("offset", "shingle")
-    )
-    wanted = shingles.select("shingle").distinct()
-    # A benchmark of any size is counted by the same join; Spark broadcasts it if it is small.
-    counted = _placed(docs, size).select("shingle").join(wanted, "shingle").groupBy("shingle").count()
+def _occurrences(shingles: DataFrame, postings: DataFrame) -> DataFrame:
+    """Where windows stand in documents.  Of each window only the rarest
+    shingle is looked up; position and length bound the candidates and equal
+    words confirm them."""
+    counted = postings.groupBy("shingle").count()
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "shingle"))
-    return (
+    necessary = (
         shingles.join(counted, "shingle", "left")
         .groupBy("window_id")
         .agg(F.first("window").alias("window"), rarest.alias("rarest"))
         .where("rarest.count > 0")
         .select("window_id", "window", "rarest.offset", "rarest.shingle")
     )
-
-
-def _occurrences(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
-    """Where windows stand in documents: positions and length bound the
-    candidates, and equal words confirm them."""
-    start = F.col("at") - F.col("offset")
-    length = F.size("window")
-    fits = (start >= 0) & (start + length <= F.size("words"))
-    same = F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("window")
-    placed = _placed(docs, size).withColumnRenamed("shingle", "doc_shingle")
-    return placed.join(F.broadcast(windows), (F.col("doc_shingle") == F.col("shingle")) & fits & same).select(
-        "doc", "version", start.alias("start"), (start + length).alias("end"), "window_id"
+    start, length = F.col("at") - F.col("offset"), F.size("window")
+    fits = (start >= F.col("first")) & (start + length <= F.col("n_words"))
+    same = F.slice("nearby", F.greatest(start - F.col("first"), F.lit(0)) + 1, length) == F.col("window")
+    return (
+        postings.join(necessary, "shingle")
+        .where(fits & same)
+        .select("doc_id", "version", start.alias("start"), (start + length).alias("end"), "window_id")
     )
 
 
@@ -127,38 +133,42 @@ def benchmark_hits(
     ``version`` (a hash of the text, to tell rows with one id apart)."""
     spark = docs.sparkSession
     folder = run_folder(spark, "decontaminate")
-    keyed = docs.select(*_key(doc_id, text), plain_words(F.col(text)).alias("words"))
+    keyed = docs.select(
+        F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), plain_words(F.col(text)).alias("words")
+    )
     _windows(benchmark, item_id, item_text, window_words).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
 
-    found = []
-    # Windows too short for a shingle are looked up by their single words.
-    long_enough = F.size("window") >= shingle_words
-    for size, part in ((shingle_words, windows.where(long_enough)), (1, windows.where(~long_enough))):
-        if part.isEmpty():
-            continue
-        _necessary_shingles(keyed, part, size).write.parquet(f"{folder}/necessary-{size}")
-        necessary = spark.read.parquet(f"{folder}/necessary-{size}")
-        blocks = -(-necessary.count() // BLOCK_WINDOWS)
+    def postings_of(shingles: DataFrame, size: int, others: DataFrame) -> DataFrame:
+        wanted = shingles.select("shingle").distinct()
+        blocks = wanted.count() // BLOCK_SHINGLES + 1
         for block in range(blocks):
-            inside = necessary.where(F.pmod("window_id", F.lit(blocks)) == block)
-            found.append(_occurrences(keyed, inside, size))
-
-    n_words = F.size(plain_words(F.col(text))).cast("long")
-    rows = docs.select(F.col(doc_id).alias("doc_id"), *_key(doc_id, text), n_words.alias("n_words"))
-    no_items = F.array().cast("array<string>")
-    if not found:
-        return rows.select(
-            "doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"), no_items.alias("items"), "version"
-        )
-    reduce(DataFrame.union, found).write.parquet(f"{folder}/occurrences")
-    occurrences = spark.read.parquet(f"{folder}/occurrences")
+            inside = wanted.where(F.pmod("shingle", F.lit(blocks)) == block).union(others.where(F.lit(block == 0)))
+            _postings(keyed, inside, size, window_words - size).write.parquet(f"{folder}/{size}-words/{block}")
+        return spark.read.parquet(*(f"{folder}/{size}-words/{block}" for block in range(blocks)))
+
+    def placed(part: DataFrame, size: int) -> DataFrame:
+        places = F.posexplode_outer(_shingles(F.col("window"), size)).alias("offset", "shingle")
+        return part.dropDuplicates(["window_id"]).select("window_id", "window", places)
+
+    ends = spark.range(1).select(F.lit(END).cast("long").alias("shingle"))
+    shingles = placed(windows.where(F.size("window") >= shingle_words), shingle_words)
+    postings = postings_of(shingles, shingle_words, ends)
+    found = _occurrences(shingles, postings.where(F.col("shingle") != END))
+    short = windows.where(F.size("window") < shingle_words)
+    if not short.isEmpty():  # too short for a shingle: looked up by single words
+        words = placed(short, 1)
+        found = found.union(_occurrences(words, postings_of(words, 1, ends.where("false"))))
+    found.write.parquet(f"{folder}/occurrences")
+    occurrences = spark.read.parquet(f"{folder}/occurrences").withColumn("doc", F.coalesce("doc_id", F.lit(0)))
 
     earlier = Window.partitionBy("doc", "version").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    fresh = F.greatest(
-        F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))), F.lit(0)
+    fresh = F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    hits = (
+        occurrences.withColumn("fresh", F.greatest(fresh, F.lit(0)))
+        .groupBy("doc", "version")
+        .agg(F.sum("fresh").alias("n_hit"))
     )
-    hits = occurrences.withColumn("fresh", fresh).groupBy("doc", "version").agg(F.sum("fresh").alias("n_hit"))
     items = (
         occurrences.select("doc", "version", "window_id")
         .distinct()
@@ -167,13 +177,15 @@ def benchmark_hits(
         .agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
     return (
-        rows.join(hits, ["doc", "version"], "left")
+        postings.where(F.col("shingle") == END)
+        .withColumn("doc", F.coalesce("doc_id", F.lit(0)))
+        .join(hits, ["doc", "version"], "left")
         .join(items, ["doc", "version"], "left")
         .select(
             "doc_id",
-            "n_words",
+            F.col("n_words").cast("long"),
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-            F.coalesce("items", no_items).alias("items"),
+            F.coalesce("items", F.array().cast("array<string>")).alias("items"),
             "version",
         )
     )

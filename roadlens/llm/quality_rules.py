@@ -10,12 +10,14 @@ dropped: repeated documents are measured once each.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.columns import let
+
 #: Words are split at blank, tab, line feed, vertical tab, form feed and
 #: carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -48,12 +50,6 @@ THRESHOLDS: tuple[Rule, ...] = (
 )
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once for each row, however
-    often the body names it, also inside lambda functions."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def split_words(text: Column) -> Column:
     """The words of a text between white space; none for an empty one."""
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))
