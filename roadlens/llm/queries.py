@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, decontaminate, personal_data, quality_rules
+from roadlens.llm import bpe, decontaminate, near_duplicates, personal_data, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,6 +52,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *(f"measures.{c}" for c in counts), "base_failed", "kept")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates over two-word shingles."""
+    documents = _table(spark, folder, "documents")
+    return near_duplicates.near_duplicates(documents, shingle_words=2).drop("row")
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts by kind and all spans."""
     found = personal_data.personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
