@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, decontaminate, near_duplicates, personal_data, quality_rules
+from roadlens.llm import bpe, decontaminate, near_duplicates, personal_data, quality_rules, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,17 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(personal_data.spans_text(spans, personal_data.BASE_KINDS)).alias("base_sha256"),
         personal_data.spans_text(spans).alias("spans"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in 40 shards of near-equal bytes."""
+    placed = sharding.shard(_table(spark, folder, "documents").select("doc_id", "text"), shards=40)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
