@@ -118,6 +118,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
                 repeated_words(words, n_words).cast("long").alias("n_repeat_words"),
                 ratio(chars, n_words).alias("mean_word_chars"),
                 ratio(symbols, n_words).alias("symbols_per_word"),
+                ratio(F.size(F.array_distinct(words)), n_words).alias("distinct_word_ratio"),
                 ratio(capitals, chars).alias("shouting_ratio"),
                 ratio(stops, n_words).alias("stop_word_ratio"),
                 ratio(F.size(kept) - F.size(F.array_distinct(kept)), F.size(kept)).alias("dup_line_ratio"),

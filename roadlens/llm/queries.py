@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, decontaminate, near_duplicates, personal_data, quality_rules, sharding
+from roadlens.llm import (
+    bpe,
+    decontaminate,
+    licence_scan,
+    near_duplicates,
+    personal_data,
+    quality_model,
+    quality_rules,
+    sharding,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,12 +61,29 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *(f"measures.{c}" for c in counts), "base_failed", "kept")
 
 
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in each document."""
+    found = licence_scan.licence_notices(_table(spark, folder, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates over two-word shingles."""
     documents = _table(spark, folder, "documents")
     return near_duplicates.near_duplicates(documents, shingle_words=2).drop("row")
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document.  A third of the ids, by checksum, is
+    held out: their labels are never learnt from."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return quality_model.quality_scores(documents, labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts by kind and all spans."""
     found = personal_data.personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
