@@ -14,6 +14,7 @@ from roadlens.llm import (
     decontaminate,
     licence_scan,
     near_duplicates,
+    passages,
     personal_data,
     quality_model,
     quality_rules,
@@ -73,6 +74,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(documents, shingle_words=2).drop("row")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share a passage of 50 words or more with another one."""
+    return passages.repeated_passages(_table(spark, folder, "documents")).drop("row")
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document.  A third of the ids, by checksum, is
     held out: their labels are never learnt from."""
