@@ -14,6 +14,7 @@ from roadlens.llm import (
     decontaminate,
     licence_scan,
     near_duplicates,
+    page_text,
     passages,
     personal_data,
     quality_model,
@@ -117,3 +118,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = page_text.page_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
