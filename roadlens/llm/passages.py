@@ -25,7 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.components import stars
@@ -35,6 +35,8 @@ from roadlens.session import run_folder
 #: Hash functions.  A passage of similarity 0.8 is missed by all with
 #: probability 0.2 ** 3.
 HASHES = 3
+#: How many neighbours on either side a window is compared with.
+NEAR = 2
 _PLACE = np.uint64((1 << 20) - 1)
 
 
@@ -81,7 +83,8 @@ _TYPES = (np.int64, np.int64, np.int32, np.int32, np.int32)
 
 
 def _neighbours(width: int):
-    """Pairs of successive windows with one value that overlap enough."""
+    """Pairs of close windows with one value that overlap enough: how far
+    the second text is shifted, and where they overlap in the first."""
 
     def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -89,15 +92,21 @@ def _neighbours(width: int):
             if not batch.num_rows:
                 continue
             rows = [c.to_numpy() for c in batch.columns]
+            fresh = 0
             if last:
+                fresh = len(last[0])
                 rows = [np.concatenate(x) for x in zip(last, rows, strict=True)]
-            last = [c[-1:] for c in rows]
+            last = [c[-NEAR:] for c in rows]
             value, row, at, before, after = rows
-            overlap = np.minimum(before[1:], before[:-1]) + np.minimum(after[1:], after[:-1]) + 1
-            i = np.flatnonzero((value[1:] == value[:-1]) & (row[1:] != row[:-1]) & (overlap >= width))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row[i]), pa.array(row[i + 1]), pa.array(at[i] - at[i + 1])], ["a", "b", "shift"]
-            )
+            found = []
+            for step in range(1, NEAR + 1):
+                i = np.arange(max(0, fresh - step), len(row) - step)
+                k = i + step
+                first, end = at[i] - np.minimum(before[i], before[k]), at[i] + np.minimum(after[i], after[k]) + 1
+                ok = (value[i] == value[k]) & (row[i] != row[k]) & (end - first >= width)
+                found.append([c[ok] for c in (row[i], row[k], at[i] - at[k], first, end)])
+            columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "shift", "first", "end"])
 
     return neighbours
 
@@ -137,11 +146,10 @@ def _compared(size: int, width: int, percent: int):
             out = []
             for x in batch.to_pylist():
                 left, right = np.frombuffer(x["left"], np.uint32), np.frombuffer(x["right"], np.uint32)
-                for shift in x["shifts"]:
-                    a, b = max(shift, 0), max(-shift, 0)
-                    n = min(len(left) - a, len(right) - b)
-                    for first, end in equal_stretches(left[a : a + n] == right[b : b + n], size, width, percent):
-                        out.append((x["a"], x["b"], a + first, b + first, end - first + size - 1))
+                n = min(len(left), len(right))
+                for first, end in equal_stretches(left[:n] == right[:n], size, width, percent):
+                    at = x["first"] + first
+                    out.append((x["a"], x["b"], at, at - x["shift"], end - first + size - 1))
             columns = zip(*out, strict=True) if out else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "at_a", "at_b", "n"])
 
@@ -168,8 +176,12 @@ def repeated_passages(
         _windows(shingle_words, width), "value long, row long, at int, before int, after int"
     )
     windows.repartitionByRange("value", "row").sortWithinPartitions("value", "row").mapInArrow(
-        _neighbours(width), "a long, b long, shift int"
-    ).groupBy("a", "b").agg(F.collect_set("shift").alias("shifts")).write.parquet(f"{folder}/pairs")
+        _neighbours(width), "a long, b long, shift int, first int, end int"
+    ).groupBy("a", "b", "shift").agg(
+        # A passage may reach beyond the windows by less than its width.
+        F.greatest(F.min("first") - width, F.lit(0), "shift").alias("first"),
+        (F.max("end") + width).alias("end"),
+    ).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
@@ -177,9 +189,16 @@ def repeated_passages(
         _shingled(shingle_words), "row long, doc_id long, grams binary"
     ).write.parquet(f"{folder}/texts")
     full = spark.read.parquet(f"{folder}/texts")
-    pairs.join(full.select(F.col("row").alias("a"), F.col("grams").alias("left")), "a").join(
-        full.select(F.col("row").alias("b"), F.col("grams").alias("right")), "b"
-    ).select("a", "b", "shifts", "left", "right").mapInArrow(
+
+    def part(first: Column) -> Column:
+        """Only the stretch in question travels with a pair, not the text."""
+        return F.substring("grams", 4 * first + 1, 4 * (F.col("end") - F.col("first")))
+
+    half = pairs.join(full.select(F.col("row").alias("a"), "grams"), "a")
+    half = half.select("a", "b", "shift", "first", "end", part(F.col("first")).alias("left"))
+    both = half.join(full.select(F.col("row").alias("b"), "grams"), "b")
+    right = part(F.col("first") - F.col("shift")).alias("right")
+    both.select("a", "b", "shift", "first", "left", right).mapInArrow(
         _compared(shingle_words, width, percent), "a long, b long, at_a long, at_b long, n long"
     ).distinct().write.parquet(f"{folder}/repeats")
     repeats = spark.read.parquet(f"{folder}/repeats")
