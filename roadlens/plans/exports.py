@@ -64,13 +64,14 @@ def person_crash_extract(
     table = person_crash_table(persons, units, charges)
     ranged = table.repartitionByRange("crash_year", "CRASH_ID").sortWithinPartitions("crash_year")
     ranged.write.mode("overwrite").partitionBy("crash_year").parquet(out_path)
-    return spark.read.parquet(out_path).select(*PERSON_EXTRACT_COLUMNS)
+    return spark.read.schema(table.schema).parquet(out_path).select(*PERSON_EXTRACT_COLUMNS)
 
 
 def _swap_in(spark: SparkSession, staging: str, target: str) -> str | None:
     """Move a finished ``staging`` folder to ``target``.  An earlier folder
-    at ``target`` is moved aside, not deleted, and its new path returned;
-    readers see either the whole old or the whole new export."""
+    at ``target`` is moved aside, not deleted, and its new path returned.
+    Readers see a whole export or, between the two moves, none; if the second
+    move fails the earlier folder is moved back."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     dst = jvm.org.apache.hadoop.fs.Path(target)
@@ -81,6 +82,8 @@ def _swap_in(spark: SparkSession, staging: str, target: str) -> str | None:
         if not fs.rename(dst, jvm.org.apache.hadoop.fs.Path(aside)):
             raise OSError(f"could not move {target} aside")
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), dst):
+        if aside:
+            fs.rename(jvm.org.apache.hadoop.fs.Path(aside), dst)
         raise OSError(f"could not move {staging} to {target}")
     return aside
 
@@ -101,7 +104,8 @@ def partitioned_units_export(spark: SparkSession, units: DataFrame, out_path: st
     ranged.write.mode("errorifexists").partitionBy("year", "month").parquet(staging)
     _swap_in(spark, staging, out_path)
     return (
-        spark.read.parquet(out_path)
+        spark.read.schema(table.schema)
+        .parquet(out_path)
         .groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
         .agg(F.count(F.lit(1)).alias("n_units"))
     )

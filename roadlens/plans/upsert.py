@@ -5,20 +5,21 @@ keyed by (CRASH_ID, UNIT_NBR): an unseen key is inserted, and a stored key
 is replaced by an arriving row whose LOAD_TS is later than or equal to the
 stored one; within a batch the latest row per key wins.
 
-The stored table is partitioned by a hash bucket of the unit key, and a
-merge rewrites only the buckets its batch touches: those buckets are read
-(the scan skips the other bucket folders), merged with the batch into a
-staging folder, and swapped in with a per-write dynamic partition
-overwrite.  The batch is then recorded in a commit log.  Merging is
-idempotent — merging a batch into a table that already holds it gives the
-same table — so a run stopped at any point, even between two bucket
-replacements, is repaired by applying its batch again on restart, and a
-batch already in the log is skipped: no batch is lost or applied twice.
+Rows are kept in hash buckets of the unit key.  A merge reads only the buckets
+its batch touches and writes each of them once, to a new folder of that batch.
+The batch's commit entry then names the current folder of every bucket.
+Readers follow the latest entry alone, so a folder without an entry, as a
+stopped run leaves it, is never seen, and the batch is applied again on
+restart.  Folders that no entry names any more are left to the owner's
+retention policy.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from roadlens.schema import UNIT_KEY, struct_type
 _ARRIVING = "__arriving"
 BUCKET_COLUMN = "bucket"
 DEFAULT_BUCKETS = 64
+_COMMIT = "seq int, names string, buckets int, folders array<struct<bucket:int,folder:string>>"
 
 
 def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -48,36 +50,54 @@ def unit_bucket(buckets: int) -> Column:
 
 
 def touched_buckets(batch: DataFrame, buckets: int) -> list[int]:
-    """The buckets a batch touches.  At most ``buckets`` numbers come back to
-    the driver, and filtering the stored table on them as literals lets the
-    scan skip every other bucket folder."""
+    """The buckets a batch touches: at most ``buckets`` numbers."""
     rows = batch.select(unit_bucket(buckets).alias(BUCKET_COLUMN)).distinct().collect()
     return sorted(r[0] for r in rows)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+class Commit(NamedTuple):
+    """State of a store after a batch: ``names`` is a digest of all batch
+    names so far, and ``folders`` holds the folder of each bucket."""
+
+    seq: int
+    names: str
+    buckets: int
+    folders: dict[int, str]
+
 
+def _extended(names: str, name: str) -> str:
+    return hashlib.sha256(f"{names}/{name}".encode()).hexdigest()
 
-def _committed(spark: SparkSession, store_dir: str) -> list[tuple[int, str]]:
-    """(sequence number, batch name) of every applied batch, from the small
-    commit log (one row per batch)."""
-    path = f"{store_dir}/_commits"
-    if not _exists(spark, path):
-        return []
-    rows = spark.read.schema("seq int, name string").json(f"{path}/*").collect()
-    return sorted((r.seq, r.name) for r in rows)
+
+def latest_commit(spark: SparkSession, store_dir: str) -> Commit | None:
+    """The last finished entry of the commit log; no other one is read."""
+    jvm = spark.sparkContext._jvm
+    log = jvm.org.apache.hadoop.fs.Path(f"{store_dir}/_commits")
+    fs = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(log):
+        return None
+    for path in sorted((str(x.getPath()) for x in fs.listStatus(log)), reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+            r = spark.read.schema(_COMMIT).json(path).first()
+            return Commit(r.seq, r.names, r.buckets, {f.bucket: f.folder for f in r.folders})
+    return None
+
+
+def _read_buckets(spark: SparkSession, store_dir: str, folders: dict[int, str]) -> DataFrame:
+    """Rows of these buckets, each read from its current folder."""
+    schema = struct_type("units")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    paths = [f"{store_dir}/data/{folder}/{BUCKET_COLUMN}={bucket}" for bucket, folder in sorted(folders.items())]
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored table as of the last committed batch (empty before any)."""
+    """The stored table as of the last committed batch (empty before any).
+    A batch being applied meanwhile changes nothing that this reads."""
     store_dir = store_dir.rstrip("/")
-    columns = struct_type("units").fieldNames()
-    if not _committed(spark, store_dir):
-        return spark.createDataFrame([], struct_type("units"))
-    return spark.read.parquet(f"{store_dir}/table").select(*columns)
+    commit = latest_commit(spark, store_dir)
+    return _read_buckets(spark, store_dir, commit.folders if commit else {})
 
 
 def apply_batches(
@@ -92,44 +112,35 @@ def apply_batches(
 
     ``stop_after`` applies at most that many new batches and then returns,
     as a scheduled run with a budget would.  The list must start with the
-    batches already applied, in the same order.  ``buckets`` must stay the
-    same for the life of a store.
+    batches already applied, in the same order, and ``buckets`` must be the
+    number that the store began with; anything else is refused.  One run
+    writes to a store at a time.
     """
     store_dir = store_dir.rstrip("/")
-    table = f"{store_dir}/table"
     columns = list(struct_type("units").fieldNames())
-    done = _committed(spark, store_dir)
-    names = [n for n, _ in batches]
-    for seq, name in done:
-        if seq >= len(names) or names[seq] != name:
-            raise ValueError(f"batch {seq} was applied as {name!r}, but the list has it otherwise")
-    applied = 0
-    for seq in range(len(done), len(batches)):
-        if stop_after is not None and applied >= stop_after:
-            break
+    commit = latest_commit(spark, store_dir) or Commit(-1, "", buckets, {})
+    if commit.buckets != buckets:
+        raise ValueError(f"the store has {commit.buckets} buckets, not {buckets}")
+    names = ""
+    for name, _ in batches[: commit.seq + 1]:
+        names = _extended(names, name)
+    if commit.seq >= len(batches) or names != commit.names:
+        raise ValueError(f"the list does not start with the {commit.seq + 1} batches applied so far")
+    last = len(batches) if stop_after is None else min(len(batches), commit.seq + 1 + stop_after)
+    for seq in range(commit.seq + 1, last):
         name, batch = batches[seq]
         arriving = batch.select(*columns)
-        stored = None
-        if _exists(spark, table):
-            touched = touched_buckets(arriving, buckets)
-            stored = spark.read.parquet(table).where(F.col(BUCKET_COLUMN).isin(touched))
-        # One task per bucket writes it, so each bucket is one file instead of
-        # one per task; buckets hash unit keys, so they are even in size.
-        merged = (
-            merge_batch(stored, arriving)
-            .withColumn(BUCKET_COLUMN, unit_bucket(buckets))
-            .repartition(buckets, BUCKET_COLUMN)
-        )
-        staging = f"{store_dir}/_staging/{seq:08d}"
-        merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(table)
-        )
-        marker = spark.createDataFrame([(seq, name)], "seq int, name string").coalesce(1)
-        marker.write.mode("overwrite").json(f"{store_dir}/_commits/{seq:08d}")
-        applied += 1
+        touched = touched_buckets(arriving, buckets)
+        folders = dict(commit.folders)
+        if touched:
+            stored = _read_buckets(spark, store_dir, {b: folders[b] for b in touched if b in folders})
+            folder = f"{seq:08d}-{uuid.uuid4().hex}"
+            # Rebalancing gives a large bucket several tasks and files.
+            merge_batch(stored, arriving).withColumn(BUCKET_COLUMN, unit_bucket(buckets)).hint(
+                "rebalance", BUCKET_COLUMN
+            ).write.partitionBy(BUCKET_COLUMN).parquet(f"{store_dir}/data/{folder}")
+            folders |= dict.fromkeys(touched, folder)
+        commit = Commit(seq, _extended(commit.names, name), buckets, folders)
+        entry = spark.createDataFrame([(*commit[:3], sorted(folders.items()))], _COMMIT).coalesce(1)
+        entry.write.mode("overwrite").json(f"{store_dir}/_commits/{seq:08d}")
     return read_store(spark, store_dir)

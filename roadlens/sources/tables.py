@@ -20,6 +20,11 @@ from roadlens import schema
 
 TEXT_FORMATS = {"csv", "text"}
 
+#: Quoted values may hold doubled quotes, separators and line breaks.  Line
+#: breaks keep a file in one task; pass ``multiLine="false"`` for large files
+#: without them, so that Spark can split the files.
+QUOTED_TEXT = {"escape": '"', "multiLine": "true"}
+
 
 def read_table(
     spark: SparkSession,
@@ -37,6 +42,7 @@ def read_table(
     reader = spark.read.format(format)
     if format == "csv":
         reader = reader.option("header", header).option("sep", sep).option("inferSchema", infer_schema)
+        reader = reader.options(**QUOTED_TEXT)
     return cap_rows(reader.options(**options).load(path), nrows)
 
 
@@ -82,7 +88,7 @@ def read_crash_table(
     otherwise."""
     reader = spark.read.format(format)
     if format == "csv":
-        reader = reader.option("header", True).option("inferSchema", False)
+        reader = reader.option("header", True).option("inferSchema", False).options(**QUOTED_TEXT)
     return cast_known_columns(reader.options(**options).load(path), table)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.schema import TABLES
+from roadlens.sources.reports import TIMESTAMP_FORMAT
 from roadlens.sources.tables import cast_known_columns
 
 KEY_COLUMNS = (("CRASH_ID", "bigint"), ("UNIT_NBR", "int"), ("PRSN_NBR", "int"))
@@ -25,8 +26,14 @@ _NON_NEGATIVE = r"^\s*\+?[0-9]+\s*$"
 
 
 def as_text(df: DataFrame) -> DataFrame:
-    """Every column as a string, the way a delimited file reads."""
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    """Every column as a string, the way a delimited file reads.  Timestamps
+    carry their offset, since a local time can stand for two moments."""
+
+    def text(name: str, kind: str) -> Column:
+        value = F.col(f"`{name}`")
+        return (F.date_format(value, TIMESTAMP_FORMAT) if kind == "timestamp" else value.cast("string")).alias(name)
+
+    return df.select(*[text(name, kind) for name, kind in df.dtypes])
 
 
 def _failure(df: DataFrame) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql.utils import AnalysisException
 
 from roadlens import jobs, sources
 from roadlens.plans import batch
-from roadlens.sources import validate
+from roadlens.sources import tables, validate
 from tests.builders import person, rows_df
 
 
@@ -199,3 +199,13 @@ def test_layout_naming_a_missing_column_fails_before_writing(spark, sf001, tmp_p
     with pytest.raises(ValueError):
         batch.crash_report_batch(spark, sf001, str(tmp_path / "r"), bad, format="parquet")
     assert not (tmp_path / "r").exists()
+
+
+def test_quoted_text_loads_whole(spark, tmp_path):
+    # Made-up charges with every kind of quoting that extracts use.
+    notes = ['he said ""stop"", then left', "two\nlines", "a, b"]
+    lines = [f'{i},1,1,"{note}",CT0' for i, note in enumerate(notes)]
+    path = tmp_path / "charges.csv"
+    path.write_text("CRASH_ID,UNIT_NBR,PRSN_NBR,CHARGE,CITATION_NBR\n" + "\n".join(lines) + "\n")
+    for read in (tables.read_table(spark, str(path)), tables.read_crash_table(spark, str(path), "charges")):
+        assert [r.CHARGE for r in read.orderBy("CRASH_ID").collect()] == [n.replace('""', '"') for n in notes]

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from roadlens.plans import upsert
 from tests.builders import T0, rows_df, unit
@@ -31,17 +31,29 @@ def test_merge_rules_and_restart(spark, tmp_path):
     assert _state(upsert.apply_batches(spark, store, batches, buckets=4)) == final
 
 
-def test_reapplying_a_batch_is_harmless(spark, tmp_path):
+def test_a_stop_before_the_commit_loses_nothing(spark, tmp_path):
     store = str(tmp_path / "store")
     batches = _batches(spark)
     once = _state(upsert.apply_batches(spark, str(tmp_path / "once"), batches, buckets=4))
-    upsert.apply_batches(spark, store, batches[:2], buckets=4)
-    # The third batch's rows reach the table but its commit entry does not.
-    partial = upsert.merge_batch(None, batches[2][1]).withColumn(upsert.BUCKET_COLUMN, upsert.unit_bucket(4))
-    partial.write.mode("append").partitionBy(upsert.BUCKET_COLUMN).parquet(f"{store}/table")
+    before = _state(upsert.apply_batches(spark, store, batches[:2], buckets=4))
+    # The third batch's rows are written but its commit entry is not, or only begun.
+    partial = batches[2][1].withColumn(upsert.BUCKET_COLUMN, upsert.unit_bucket(4))
+    partial.write.partitionBy(upsert.BUCKET_COLUMN).parquet(f"{store}/data/00000002-stopped")
+    (tmp_path / "store" / "_commits" / "00000002").mkdir()
+    assert _state(upsert.read_store(spark, store)) == before
     assert _state(upsert.apply_batches(spark, store, batches, buckets=4)) == once
 
 
+def test_empty_batch_and_another_bucket_count(spark, tmp_path):
+    store = str(tmp_path / "store")
+    none = ("none", rows_df(spark, "units", []))
+    batches = [none, *_batches(spark), ("none again", none[1])]
+    assert upsert.apply_batches(spark, store, batches[:1], buckets=4).count() == 0
+    assert upsert.apply_batches(spark, store, batches, buckets=4).count() == 4
+    with pytest.raises(ValueError, match="4 buckets"):
+        upsert.apply_batches(spark, store, batches, buckets=8)
+
+
 def test_changed_batch_list_is_refused(spark, tmp_path):
     store = str(tmp_path / "store")
     batches = _batches(spark)
@@ -54,13 +66,14 @@ def test_changed_batch_list_is_refused(spark, tmp_path):
         raise AssertionError("a changed batch list was accepted")
 
 
-def test_only_touched_buckets_are_read(spark, tmp_path):
+def test_only_touched_buckets_are_written(spark, tmp_path):
     store = str(tmp_path / "store")
     rows = [unit(c, 1, LOAD_TS=T0) for c in range(1, 200)]
     upsert.apply_batches(spark, store, [("all", rows_df(spark, "units", rows))], buckets=16)
     one = rows_df(spark, "units", [unit(7, 1, LOAD_TS=T0 + DAY)])
     touched = upsert.touched_buckets(one, 16)
     assert len(touched) == 1
-    read = spark.read.parquet(f"{store}/table").where(F.col("bucket").isin(touched))
-    scan = [line for line in read._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
-    assert scan and "PartitionFilters: [isnotnull(bucket" in scan[0] and f"= {touched[0]})" in scan[0], scan
+    old = upsert.latest_commit(spark, store).folders
+    upsert.apply_batches(spark, store, [("all", rows_df(spark, "units", rows)), ("one", one)], buckets=16)
+    new = upsert.latest_commit(spark, store).folders
+    assert [b for b in new if new[b] != old[b]] == touched
