@@ -25,7 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.components import stars
@@ -41,6 +41,8 @@ DEPTH = 12
 AGREEING = 9
 #: Regions of more documents are split by a deeper prefix.
 REGION = 16
+#: Pairs of each document that are compared first.
+STRONGEST = 3
 
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 63, (2, ORDERS * MIN_DEPTH), dtype=np.uint64)
 _SEEDS[0] |= np.uint64(1)
@@ -193,18 +195,36 @@ def near_duplicates(
     orders = orders.select(prefix.alias("prefix"), F.hash("vertex", "k").alias("tie"), "vertex", "n_shingles")
     orders.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key).mapInArrow(
         _candidates, "a long, b long"
-    ).distinct().write.parquet(f"{folder}/candidates")
+    ).groupBy("a", "b").agg(F.count("*").alias("met")).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
     involved = candidates.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     full = texts.select("row", "text").join(involved, "row", "left_semi").mapInArrow(_full_sets(shingle_words), "row long, shingles binary")
     full.write.parquet(f"{folder}/full")
     full = spark.read.parquet(f"{folder}/full")
-    candidates.join(full.select(F.col("row").alias("a"), F.col("shingles").alias("left")), "a").join(
-        full.select(F.col("row").alias("b"), F.col("shingles").alias("right")), "b"
-    ).select("a", "b", "left", "right").mapInArrow(_confirmed(percent), "a long, b long").write.parquet(f"{folder}/links")
 
-    linked = stars(spark.read.parquet(f"{folder}/links"), f"{folder}/components")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        left = full.select(F.col("row").alias("a"), F.col("shingles").alias("left"))
+        right = full.select(F.col("row").alias("b"), F.col("shingles").alias("right"))
+        both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+        return both.mapInArrow(_confirmed(percent), "a long, b long")
+
+    # The pairs that met most often join most of a dense group.  Of the others,
+    # only those that could still join two components need comparing.
+    ends = candidates.select("a", "b", "met", F.explode(F.array("a", "b")).alias("end"))
+    by_end = Window.partitionBy("end").orderBy(F.desc("met"), F.xxhash64("a", "b"))
+    strongest = ends.withColumn("place", F.row_number().over(by_end)).where(F.col("place") <= STRONGEST)
+    strongest.select("a", "b").distinct().write.parquet(f"{folder}/strongest")
+    confirmed(spark.read.parquet(f"{folder}/strongest")).write.parquet(f"{folder}/links/first")
+    joined = stars(spark.read.parquet(f"{folder}/links/first"), f"{folder}/joined")
+    apart = candidates.select("a", "b").join(spark.read.parquet(f"{folder}/strongest"), ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        roots = joined.select(F.col("vertex").alias(end), F.col("root").alias(f"{end}_root"))
+        apart = apart.join(roots, end, "left").withColumn(f"{end}_root", F.coalesce(f"{end}_root", end))
+    confirmed(apart.where("a_root != b_root").select("a", "b")).write.parquet(f"{folder}/links/others")
+
+    links = spark.read.parquet(f"{folder}/links/first", f"{folder}/links/others")
+    linked = stars(links, f"{folder}/components")
     named = vertices.join(linked, "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
     component = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
     of_set = named.select("set_key", "root").join(component, "root").select("set_key", "component_id")
