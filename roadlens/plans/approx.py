@@ -1,7 +1,9 @@
 """Approximate answers with stated error bounds, for very large tables.
 
-Each keeps a fixed-size sketch per group that Spark merges map-side, so a
-group that holds a large share of all rows costs no more than any other.
+Distinct counts and quantiles keep a fixed-size sketch per group that Spark
+merges map-side, so a group that holds a large share of all rows costs no more
+than any other.  The top charges are counted exactly, with partial counts
+before the shuffle.
 """
 
 from __future__ import annotations

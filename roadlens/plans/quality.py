@@ -7,7 +7,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import clean_zip, damage_level, normal_label, utc_year
@@ -167,18 +167,25 @@ LABEL_VARIANT_REPORT_SQL = " UNION ALL ".join(
 
 def damage_level_parse(units: DataFrame) -> DataFrame:
     """Every damage-scale label with its numeric level and its use on each
-    scale; one scan, both scales unpivoted into one grouping."""
-    both = units.select(
+    scale.  Units are counted by both scales first, so only the few pairs of
+    labels are unpivoted."""
+    pairs = units.groupBy("VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID").count()
+    both = pairs.select(
+        "count",
         F.explode(
             F.array(
                 F.struct(F.lit(1).alias("scale"), F.col("VEH_DMAG_SCL_1_ID").alias("label")),
                 F.struct(F.lit(2).alias("scale"), F.col("VEH_DMAG_SCL_2_ID").alias("label")),
             )
         ).alias("x")
-    ).select("x.scale", "x.label")
+    ).select("count", "x.scale", "x.label")
+
+    def uses(scale: int) -> Column:
+        return F.sum(F.when(F.col("scale") == scale, F.col("count")).otherwise(0))
+
     return both.groupBy("label", damage_level("label").alias("level")).agg(
-        F.count_if(F.col("scale") == 1).alias("n_scale_1"),
-        F.count_if(F.col("scale") == 2).alias("n_scale_2"),
+        uses(1).alias("n_scale_1"),
+        uses(2).alias("n_scale_2"),
     )
 
 

@@ -106,7 +106,8 @@ def exact_lower_quantiles(
     """Exact lower quantiles per group: for fraction q, the smallest value
     v of the group with at least q of its values at most v.
 
-    No group is ever sorted whole.  A first pass finds, per group, an
+    A group is sorted only where its values lie close to a quantile; many
+    equal values there are sorted together.  A first pass finds, per group, an
     approximate bracket around each quantile with ``percentile_approx``
     (rank error at most 1/``accuracy``, widened tenfold) together with the
     group size.  A second pass counts the values below each bracket and
