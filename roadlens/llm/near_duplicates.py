@@ -25,6 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +43,9 @@ AGREEING = 9
 #: Regions of more documents are split by a deeper prefix.
 REGION = 16
 #: Pairs of each document that are compared first.
-STRONGEST = 3
+STRONGEST = 2
+#: Pairs whose texts are unpacked together.
+COMPARED = 64
 
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 63, (2, ORDERS * MIN_DEPTH), dtype=np.uint64)
 _SEEDS[0] |= np.uint64(1)
@@ -135,26 +138,33 @@ def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield emit(kept)
 
 
-def _full_sets(size: int):
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = (x.as_py() for x in batch.column("text"))
-            values = [np.unique(shingles(w, size)).tobytes() for w in hashed_texts(texts, WHITE_SPACE)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(values, pa.binary())], ["row", "shingles"])
-
-    return sets
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one: a third of the size of their shingle sets."""
+    compressor = zstandard.ZstdCompressor()
+    for batch in batches:
+        packed = [compressor.compress((x.as_py() or "").encode("utf-8", "surrogatepass")) for x in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(packed, pa.binary())], ["row", "packed"])
 
 
-def _confirmed(percent: int):
+def _confirmed(size: int, percent: int):
     """Pairs whose full sets are similar enough."""
 
+    def alike(pairs: list[tuple[bytes, bytes]]) -> Iterator[bool]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        packed = list({text for pair in pairs for text in pair})
+        texts = (unpack(x).decode("utf-8", "surrogatepass") for x in packed)
+        sets = {x: np.unique(shingles(w, size)) for x, w in zip(packed, hashed_texts(texts, WHITE_SPACE), strict=True)}
+        for left, right in pairs:
+            x, y = sets[left], sets[right]
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            yield 100 * both >= percent * (len(x) + len(y) - both)
+
     def confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ok = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                x, y = np.frombuffer(left.as_py(), np.uint64), np.frombuffer(right.as_py(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                ok.append(100 * both >= percent * (len(x) + len(y) - both))
+            ok: list[bool] = []
+            for at in range(0, batch.num_rows, COMPARED):
+                part = batch.slice(at, COMPARED)
+                ok += alike(list(zip(part.column("left").to_pylist(), part.column("right").to_pylist(), strict=True)))
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
     return confirmed
@@ -191,23 +201,23 @@ def near_duplicates(
     number = F.unhex(F.lpad(F.hex("k"), 4, "0"))
     prefix = F.concat(number, F.substring("turned", F.col("k") * 2 * MIN_DEPTH + 1, F.lit(2 * DEPTH)))
     # Rows with equal prefixes are told apart by a hash that differs by order.
-    sort_key = [F.col("prefix"), F.col("tie")]
-    orders = orders.select(prefix.alias("prefix"), F.hash("vertex", "k").alias("tie"), "vertex", "n_shingles")
+    sort_key = [F.col("prefix"), F.hash("vertex", "prefix")]
+    orders = orders.select(prefix.alias("prefix"), "vertex", "n_shingles")
     orders.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key).mapInArrow(
         _candidates, "a long, b long"
     ).groupBy("a", "b").agg(F.count("*").alias("met")).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
     involved = candidates.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    full = texts.select("row", "text").join(involved, "row", "left_semi").mapInArrow(_full_sets(shingle_words), "row long, shingles binary")
-    full.write.parquet(f"{folder}/full")
+    full = texts.select("row", "text").mapInArrow(_packed, "row long, packed binary").join(involved, "row", "left_semi")
+    full.dropDuplicates(["row"]).write.parquet(f"{folder}/full")
     full = spark.read.parquet(f"{folder}/full")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        left = full.select(F.col("row").alias("a"), F.col("shingles").alias("left"))
-        right = full.select(F.col("row").alias("b"), F.col("shingles").alias("right"))
+        left = full.select(F.col("row").alias("a"), F.col("packed").alias("left"))
+        right = full.select(F.col("row").alias("b"), F.col("packed").alias("right"))
         both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-        return both.mapInArrow(_confirmed(percent), "a long, b long")
+        return both.mapInArrow(_confirmed(shingle_words, percent), "a long, b long")
 
     # The pairs that met most often join most of a dense group.  Of the others,
     # only those that could still join two components need comparing.
