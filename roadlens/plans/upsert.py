@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadlens.operators import latest_per_key
 from roadlens.schema import UNIT_KEY, struct_type
@@ -69,23 +70,33 @@ def _extended(names: str, name: str) -> str:
     return hashlib.sha256(f"{names}/{name}".encode()).hexdigest()
 
 
-def latest_commit(spark: SparkSession, store_dir: str) -> Commit | None:
-    """The last finished entry of the commit log; no other one is read."""
+def latest_finished(spark: SparkSession, folder: str, last: int | None = None) -> str | None:
+    """Of the numbered folders in ``folder``, the highest one that was written
+    to the end; with ``last``, of those up to that number."""
     jvm = spark.sparkContext._jvm
-    log = jvm.org.apache.hadoop.fs.Path(f"{store_dir}/_commits")
-    fs = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(log):
+    parent = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(parent):
         return None
-    for path in sorted((str(x.getPath()) for x in fs.listStatus(log)), reverse=True):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
-            r = spark.read.schema(_COMMIT).json(path).first()
-            return Commit(r.seq, r.names, r.buckets, {f.bucket: f.folder for f in r.folders})
+    found = {int(x.getPath().getName()): str(x.getPath()) for x in fs.listStatus(parent)}
+    for number in sorted(found, reverse=True):
+        if (last is None or number <= last) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{found[number]}/_SUCCESS")):
+            return found[number]
     return None
 
 
-def _read_buckets(spark: SparkSession, store_dir: str, folders: dict[int, str]) -> DataFrame:
-    """Rows of these buckets, each read from its current folder."""
-    schema = struct_type("units")
+def latest_commit(spark: SparkSession, store_dir: str, last: int | None = None) -> Commit | None:
+    """The last finished entry of the commit log, or the last one up to batch
+    number ``last``; no other one is read."""
+    path = latest_finished(spark, f"{store_dir}/_commits", last)
+    if path is None:
+        return None
+    r = spark.read.schema(_COMMIT).json(path).first()
+    return Commit(r.seq, r.names, r.buckets, {f.bucket: f.folder for f in r.folders})
+
+
+def read_buckets(spark: SparkSession, store_dir: str, folders: dict[int, str], schema: StructType) -> DataFrame:
+    """Rows of these buckets, each read from the folder given for it."""
     if not folders:
         return spark.createDataFrame([], schema)
     paths = [f"{store_dir}/data/{folder}/{BUCKET_COLUMN}={bucket}" for bucket, folder in sorted(folders.items())]
@@ -97,7 +108,42 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     A batch being applied meanwhile changes nothing that this reads."""
     store_dir = store_dir.rstrip("/")
     commit = latest_commit(spark, store_dir)
-    return _read_buckets(spark, store_dir, commit.folders if commit else {})
+    return read_buckets(spark, store_dir, commit.folders if commit else {}, struct_type("units"))
+
+
+def _apply(
+    store_dir: str, commit: Commit, seq: int, name: str, batch: DataFrame, merge: Callable[..., DataFrame]
+) -> Commit:
+    """Merge one batch into the state that ``commit`` describes."""
+    spark = batch.sparkSession
+    touched = touched_buckets(batch, commit.buckets)
+    folders = dict(commit.folders)
+    if touched:
+        stored = read_buckets(spark, store_dir, {b: folders[b] for b in touched if b in folders}, batch.schema)
+        folder = f"{seq:08d}-{uuid.uuid4().hex}"
+        # Rebalancing gives a large bucket several tasks and files.
+        merge(stored, batch).withColumn(BUCKET_COLUMN, unit_bucket(commit.buckets)).hint(
+            "rebalance", BUCKET_COLUMN
+        ).write.partitionBy(BUCKET_COLUMN).parquet(f"{store_dir}/data/{folder}")
+        folders |= dict.fromkeys(touched, folder)
+    commit = Commit(seq, _extended(commit.names, name), commit.buckets, folders)
+    entry = spark.createDataFrame([(*commit[:3], sorted(folders.items()))], _COMMIT).coalesce(1)
+    entry.write.mode("overwrite").json(f"{store_dir}/_commits/{seq:08d}")
+    return commit
+
+
+def apply_numbered(
+    store_dir: str, number: int, batch: DataFrame, merge: Callable[..., DataFrame] = merge_batch
+) -> None:
+    """Merge the batch of this number, as a stream counts them, into the
+    store.  A batch that comes again changes nothing.
+
+    ``merge`` takes the stored rows of the touched buckets and the batch, and
+    returns the rows to keep, in the columns of the batch."""
+    store_dir = store_dir.rstrip("/")
+    commit = latest_commit(batch.sparkSession, store_dir) or Commit(-1, "", DEFAULT_BUCKETS, {})
+    if number > commit.seq:
+        _apply(store_dir, commit, number, str(number), batch, merge)
 
 
 def apply_batches(
@@ -129,18 +175,5 @@ def apply_batches(
     last = len(batches) if stop_after is None else min(len(batches), commit.seq + 1 + stop_after)
     for seq in range(commit.seq + 1, last):
         name, batch = batches[seq]
-        arriving = batch.select(*columns)
-        touched = touched_buckets(arriving, buckets)
-        folders = dict(commit.folders)
-        if touched:
-            stored = _read_buckets(spark, store_dir, {b: folders[b] for b in touched if b in folders})
-            folder = f"{seq:08d}-{uuid.uuid4().hex}"
-            # Rebalancing gives a large bucket several tasks and files.
-            merge_batch(stored, arriving).withColumn(BUCKET_COLUMN, unit_bucket(buckets)).hint(
-                "rebalance", BUCKET_COLUMN
-            ).write.partitionBy(BUCKET_COLUMN).parquet(f"{store_dir}/data/{folder}")
-            folders |= dict.fromkeys(touched, folder)
-        commit = Commit(seq, _extended(commit.names, name), buckets, folders)
-        entry = spark.createDataFrame([(*commit[:3], sorted(folders.items()))], _COMMIT).coalesce(1)
-        entry.write.mode("overwrite").json(f"{store_dir}/_commits/{seq:08d}")
+        commit = _apply(store_dir, commit, seq, name, batch.select(*columns), merge_batch)
     return read_store(spark, store_dir)

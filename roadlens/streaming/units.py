@@ -10,8 +10,9 @@ after a micro-batch, and restarted with no row lost or counted twice:
 * keyed results are written by ``foreachBatch`` into a folder named after
   the micro-batch id, replaced as a whole when a batch is replayed after a
   failure, so a replay overwrites its own output instead of adding to it;
-* per-key state (the current version of each unit, the units already
-  alerted) lives in Spark's state store inside the checkpoint.
+* current versions of units are merged into a keyed table whose commit log
+  names every micro-batch merged so far;
+* the units already alerted live in Spark's state store inside the checkpoint.
 
 Every ``start_*`` function returns the running ``StreamingQuery``; the
 matching ``read_*`` function returns the job's result table as a batch
@@ -25,15 +26,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadlens.functions import utc_date
 from roadlens.operators import latest_per_key
+from roadlens.plans import upsert
 from roadlens.schema import UNIT_KEY, struct_type
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -97,17 +98,19 @@ def start_upsert(
 ) -> StreamingQuery:
     """Keep the current units table up to date from the stream.
 
-    A streaming aggregation keeps, in the state store, the latest version
-    of every unit key (greatest ``LOAD_TS``; ties resolve as in
-    :func:`roadlens.plans.current.current_units`).  Each micro-batch
-    writes the new current rows of the keys it touched; the store folder
-    is therefore a change log, and :func:`read_upserted` resolves it to
-    one row per key.
+    Each micro-batch is merged into a stored table keyed by unit (see
+    :mod:`roadlens.plans.upsert`): a unit not seen before is inserted, and a
+    stored one is replaced by an arriving row whose ``LOAD_TS`` is later or
+    equal.  The stream itself keeps no rows, and a micro-batch that is
+    replayed after a failure changes nothing.
     """
-    latest = latest_per_key(arrivals, UNIT_KEY, "LOAD_TS")
+    columns = struct_type("units").fieldNames()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert.apply_numbered(store_dir, batch_id, batch.select(*columns))
+
     return (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(store_dir))
+        arrivals.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**_trigger(trigger))
         .start()
@@ -115,165 +118,94 @@ def start_upsert(
 
 
 def read_upserted(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current units table: per unit key, the row written by the
-    latest micro-batch that touched it."""
-    log = spark.read.parquet(store_dir)
-    columns = list(struct_type("units").fieldNames())
-    return latest_per_key(log, UNIT_KEY, BATCH_COLUMN).select(*columns)
+    """The current units table: one row per unit key, as of the last
+    micro-batch that was merged to the end."""
+    return upsert.read_store(spark, store_dir)
 
 
 # Daily casualties over current units, revised by corrections.
 
-_UNIT_STATE = "load_us long, day int, deaths long, injuries long"
-_DELTA_SCHEMA = "day int, n_units long, deaths long, injuries long"
-_DELTA_COLUMNS = ["day", "n_units", "deaths", "injuries"]
-
+_DAY_COUNTS = ("n_units", "deaths", "injuries")
+_DAY_TOTALS = "day int, n_units long, deaths long, injuries long, changed boolean"
 
-def _unit_retractions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one unit key, the day totals to take back so that, of all its
-    rows so far, only its best version stays counted.
 
-    Every arriving row is added to its day by the stateless branch of the
-    stream; this step sees the key's arriving rows and the version counted
-    so far (kept in the state store), keeps the best of them — versions
-    compare by LOAD_TS, then deaths, injuries and day, so the choice does
-    not depend on batch boundaries — and retracts all the others.  A key
-    seen once with one row retracts nothing and emits no row, which is the
-    common case.  Rows arrive in chunks and are summed per day as they
-    come, so a key with very many rows needs memory per day, not per row.
-    """
-    best = None
-    totals: dict[int, list[int]] = {}
-    for pdf in batches:
-        cols = (pdf["load_us"].to_numpy(), pdf["deaths"].to_numpy(), pdf["injuries"].to_numpy(),
-                pdf["day"].to_numpy())
-        if len(cols[0]) == 1:
-            candidate = tuple(int(c[0]) for c in cols)
-            t = totals.setdefault(candidate[3], [0, 0, 0])
-            t[0] += 1
-            t[1] += candidate[1]
-            t[2] += candidate[2]
-            if best is None or candidate > best:
-                best = candidate
-            continue
-        i = np.lexsort(cols[::-1])[-1]
-        candidate = tuple(int(c[i]) for c in cols)
-        if best is None or candidate > best:
-            best = candidate
-        days, inverse = np.unique(cols[3], return_inverse=True)
-        n = np.bincount(inverse)
-        d = np.bincount(inverse, weights=cols[1])
-        j = np.bincount(inverse, weights=cols[2])
-        for k, day in enumerate(days.tolist()):
-            t = totals.setdefault(day, [0, 0, 0])
-            t[0] += int(n[k])
-            t[1] += int(d[k])
-            t[2] += int(j[k])
-    if state.exists:
-        old_load, old_day, old_deaths, old_injuries = state.get
-        old = (old_load, old_deaths, old_injuries, old_day)
-        t = totals.setdefault(old_day, [0, 0, 0])
-        t[0] += 1
-        t[1] += old_deaths
-        t[2] += old_injuries
-        if old > best:
-            best = old
-    load, deaths, injuries, day = best
-    keep = totals[day]
-    keep[0] -= 1
-    keep[1] -= deaths
-    keep[2] -= injuries
-    state.update((load, day, deaths, injuries))
-    rows = [[d, -t[0], -t[1], -t[2]] for d, t in totals.items() if t[0] or t[1] or t[2]]
-    if rows:
-        yield pd.DataFrame(np.array(rows, dtype=np.int64), columns=_DELTA_COLUMNS)
+def _latest_version(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Per unit the greatest version by load time, then deaths, injuries and
+    day, so that the choice does not depend on where batches begin."""
+    return latest_per_key(stored.unionByName(arriving), UNIT_KEY, "load_us").select(*arriving.columns)
 
 
 def start_daily_casualties(
-    arrivals: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    trigger: Mapping[str, object] | None = None,
-    batches_per_epoch: int = 256,
+    arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: Mapping[str, object] | None = None
 ) -> StreamingQuery:
     """Per UTC crash date: current units, deaths and injuries, revised as
     late and corrected reports arrive.
 
-    Two branches of one stream feed the day totals: every arriving row adds
-    its unit to its day (stateless, in the JVM), and a stateful step per
-    unit key (``applyInPandasWithState``) retracts every row that is not
-    the key's best version, remembering the counted version in the state
-    store.  Only keys with more than one row produce retractions.  Each
-    micro-batch writes its net change per day to ``<out_dir>/deltas`` and
-    the revised totals of the days it changed to ``<out_dir>/revised``.
+    A stored table in ``<out_dir>/versions`` holds the counted version of each
+    unit: its day, deaths and injuries.  A micro-batch is merged into it, and
+    the touched buckets before and after the merge tell how much each day
+    changed.  The batch then writes the totals of all days to
+    ``<out_dir>/totals`` and those of changed days to ``<out_dir>/revised``.
     Late rows are never dropped.
 
-    Changes are filed by epoch, ``batches_per_epoch`` micro-batches each.
-    The first batch of an epoch writes the running day totals up to the end
-    of the previous epoch to ``<out_dir>/totals``; revising a day then reads
-    that one snapshot and the current epoch's changes, so the work and the
-    folders listed per batch stay bounded however long the stream runs.
-    Keep ``batches_per_epoch`` the same for the life of a checkpoint.
+    The store keeps both states of a merge, so a micro-batch that is replayed
+    after a stop at any point finds the same changes again.
     """
-    slim = arrivals.select(
+    versions = arrivals.select(
         *UNIT_KEY,
         F.unix_micros("LOAD_TS").alias("load_us"),
-        F.floor(F.unix_micros("CRASH_TS") / F.lit(_MICROS_PER_DAY)).cast("int").alias("day"),
         F.coalesce(F.col("DEATH_CNT").cast("long"), F.lit(0)).alias("deaths"),
         F.coalesce(F.col("TOT_INJRY_CNT").cast("long"), F.lit(0)).alias("injuries"),
+        F.floor(F.unix_micros("CRASH_TS") / F.lit(_MICROS_PER_DAY)).cast("int").alias("day"),
     )
-    additions = slim.select("day", F.lit(1).cast("long").alias("n_units"), "deaths", "injuries")
-    retractions = slim.groupBy(*UNIT_KEY).applyInPandasWithState(
-        _unit_retractions, _DELTA_SCHEMA, _UNIT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    deltas = additions.unionByName(retractions)
     base = out_dir.rstrip("/")
+    store = f"{base}/versions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        epoch = batch_id // batches_per_epoch
-        if epoch and batch_id % batches_per_epoch == 0:
-            # Replaying this batch after a failure rewrites the same snapshot.
-            _epoch_changes(spark, base, epoch - 1).write.mode("overwrite").parquet(f"{base}/totals/epoch={epoch - 1}")
-        net = batch.groupBy("day").agg(*[F.sum(c).alias(c) for c in _DELTA_COLUMNS[1:]])
-        net.write.mode("overwrite").parquet(f"{base}/deltas/epoch={epoch}/{BATCH_COLUMN}={batch_id}")
-        own = spark.read.parquet(f"{base}/deltas/epoch={epoch}").where(F.col(BATCH_COLUMN) <= batch_id)
-        history = _epoch_changes(spark, base, epoch, own)
-        touched = spark.read.parquet(f"{base}/deltas/epoch={epoch}/{BATCH_COLUMN}={batch_id}").select("day")
-        revised = _day_totals(history.join(touched, "day", "left_semi"))
+        upsert.apply_numbered(store, batch_id, batch, _latest_version)
+        after = upsert.latest_commit(spark, store, batch_id).folders
+        earlier = upsert.latest_commit(spark, store, batch_id - 1)
+        before = earlier.folders if earlier else {}
+        touched = {bucket: folder for bucket, folder in after.items() if folder != before.get(bucket)}
+        replaced = {bucket: before[bucket] for bucket in touched if bucket in before}
+
+        def counted(folders: dict[int, str], sign: int) -> DataFrame:
+            rows = upsert.read_buckets(spark, store, folders, batch.schema).withColumn("n_units", F.lit(1))
+            return rows.select("day", *((F.col(c) * sign).cast("long").alias(c) for c in _DAY_COUNTS))
+
+        net = _summed(counted(touched, 1).unionByName(counted(replaced, -1)))
+        changes = net.withColumn("changed", F.greatest(*(F.abs(c) for c in _DAY_COUNTS)) > 0)
+        previous = upsert.latest_finished(spark, f"{base}/totals", batch_id - 1)
+        if previous:
+            totals = spark.read.schema(_DAY_TOTALS).parquet(previous).withColumn("changed", F.lit(False))
+            changes = _summed(totals.unionByName(changes), F.bool_or("changed").alias("changed"))
+        path = f"{base}/totals/{batch_id:08d}"
+        changes.write.mode("overwrite").parquet(path)
+        revised = _day_totals(spark.read.schema(_DAY_TOTALS).parquet(path).where("changed"))
         revised.write.mode("overwrite").parquet(f"{base}/revised/{BATCH_COLUMN}={batch_id}")
 
     return (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(write)
+        versions.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**_trigger(trigger))
         .start()
     )
 
 
-def _epoch_changes(spark: SparkSession, base: str, epoch: int, changes: DataFrame | None = None) -> DataFrame:
-    """Net change per day from the start of the stream to the end of
-    ``epoch``: the snapshot of the epochs before it plus its own changes
-    (all of them unless ``changes`` narrows them)."""
-    if changes is None:
-        changes = spark.read.parquet(f"{base}/deltas/epoch={epoch}")
-    parts = changes.select(*_DELTA_COLUMNS)
-    if epoch:
-        parts = parts.unionByName(spark.read.schema(_DELTA_SCHEMA).parquet(f"{base}/totals/epoch={epoch - 1}"))
-    return parts.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in _DELTA_COLUMNS[1:]])
+def _summed(days: DataFrame, *more: Column) -> DataFrame:
+    return days.groupBy("day").agg(*(F.sum(c).alias(c) for c in _DAY_COUNTS), *more)
 
 
-def _day_totals(deltas: DataFrame) -> DataFrame:
-    totals = deltas.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_units", "deaths", "injuries")])
-    return totals.where(F.col("n_units") > 0).select(
-        F.date_from_unix_date("day").alias("crash_date"), "n_units", "deaths", "injuries"
-    )
+def _day_totals(totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("n_units") > 0).select(F.date_from_unix_date("day").alias("crash_date"), *_DAY_COUNTS)
 
 
 def read_daily_casualties(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current day totals: the sum of every committed day change."""
-    return _day_totals(spark.read.parquet(f"{out_dir.rstrip('/')}/deltas"))
+    """Day totals as of the last micro-batch that was counted to the end."""
+    path = upsert.latest_finished(spark, f"{out_dir.rstrip('/')}/totals")
+    rows = spark.read.schema(_DAY_TOTALS).parquet(path) if path else spark.createDataFrame([], _DAY_TOTALS)
+    return _day_totals(rows)
 
 
 # Daily casualties with a lateness allowance.

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadlens import streaming
@@ -63,21 +64,37 @@ def test_daily_casualties_are_revised_by_corrections(spark, tmp_path):
     assert revised.where(F.col("crash_date") == T0.date()).count() >= 2
 
 
-def test_daily_casualties_agree_across_epoch_snapshots(spark, tmp_path):
-    def revised(out):
-        rows = spark.read.parquet(f"{out}/revised").collect()
-        return sorted((r.batch_id, r.crash_date, r.n_units, r.deaths, r.injuries) for r in rows)
+def _stopped(spark, tmp_path, start, read, lost):
+    """The result before a stop, and after a restart that replays the last
+    micro-batch; of its output, the folders ``lost`` were not written yet."""
+    out = _run_all(spark, tmp_path, start)
+    before = sorted(map(str, read(spark, out).collect()))
+    (tmp_path / "ck" / "commits" / "2").unlink()
+    (tmp_path / "ck" / "commits" / ".2.crc").unlink(missing_ok=True)
+    for folder in lost:
+        (tmp_path / "out" / folder / "_SUCCESS").unlink()
+    start(streaming.unit_arrivals(spark, f"{tmp_path}/landing/*", 1), out, str(tmp_path / "ck")).awaitTermination()
+    return before, sorted(map(str, read(spark, out).collect()))
 
-    one = _run_all(spark, tmp_path / "one", streaming.start_daily_casualties)
 
-    def start(arrivals, out, ck):
-        return streaming.start_daily_casualties(arrivals, out, ck, batches_per_epoch=1)
+@pytest.mark.parametrize("lost", [[], ["totals/00000002"], ["totals/00000002", "versions/_commits/00000002"]])
+def test_daily_casualties_count_a_replayed_batch_once(spark, tmp_path, lost):
+    before, after = _stopped(spark, tmp_path, streaming.start_daily_casualties, streaming.read_daily_casualties, lost)
+    assert after == before and len(after) == 3
 
-    many = _run_all(spark, tmp_path / "many", start)
-    assert revised(many) == revised(one)
-    assert len({r.epoch for r in spark.read.parquet(f"{many}/totals").select("epoch").collect()}) == 2
-    got = streaming.read_daily_casualties(spark, many).collect()
-    assert sorted(got) == sorted(streaming.read_daily_casualties(spark, one).collect())
+
+@pytest.mark.parametrize("lost", [[], ["_commits/00000002"]])
+def test_upsert_merges_a_replayed_batch_once(spark, tmp_path, lost):
+    before, after = _stopped(spark, tmp_path, streaming.start_upsert, streaming.read_upserted, lost)
+    assert after == before and len(after) == 4
+
+
+def test_upsert_takes_a_later_arrival_with_an_equal_load_time(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i, deaths in enumerate([5, 1]):
+        _land(spark, landing, i, [unit(1, 1, DEATH_CNT=deaths, LOAD_TS=T0)])
+        streaming.start_upsert(streaming.unit_arrivals(spark, f"{landing}/*", 1), out, ck).awaitTermination()
+    assert [r.DEATH_CNT for r in streaming.read_upserted(spark, out).collect()] == [1]
 
 
 def test_alerts_fire_once_per_fatal_unit(spark, tmp_path):
