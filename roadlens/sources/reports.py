@@ -5,13 +5,15 @@ names the columns.  NULL is written as ``\\N`` so that a row holding only
 NULL is still a non-empty line (an empty line would be skipped on reading),
 and reads back as NULL; an empty string is written as ``""`` and reads back
 as an empty string.  Surrounding spaces are kept.  A text value that is
-literally ``\\N`` reads back as NULL; pass another ``null_value`` where
-such text can occur.
+literally ``\\N`` is written with one more backslash, which reading takes away.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 NULL_TOKEN = "\\N"
@@ -30,6 +32,24 @@ def _text_options(sep: str, null_value: str) -> dict[str, str]:
     }
 
 
+def _map_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    columns = ((F.col(f"`{name}`"), name, kind) for name, kind in df.dtypes)
+    return df.select(*(change(c).alias(name) if kind == "string" else c for c, name, kind in columns))
+
+
+def escape_null_token(df: DataFrame, null_value: str = NULL_TOKEN) -> DataFrame:
+    """Put a backslash before each text that is the NULL token, or the token
+    after backslashes, so that no text looks like NULL in a delimited file."""
+    pattern = rf"\A\\*\Q{null_value}\E\z"
+    return _map_texts(df, lambda c: F.when(c.rlike(pattern), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unescape_null_token(df: DataFrame, null_value: str = NULL_TOKEN) -> DataFrame:
+    """Undo :func:`escape_null_token`."""
+    pattern = rf"\A\\+\Q{null_value}\E\z"
+    return _map_texts(df, lambda c: F.when(c.rlike(pattern), F.substring(c, 2, F.length(c))).otherwise(c))
+
+
 def write_report(df: DataFrame, path: str, sep: str = "\t", null_value: str = NULL_TOKEN) -> None:
     """Replace the folder ``path`` with one delimited file of ``df``.
 
@@ -37,7 +57,7 @@ def write_report(df: DataFrame, path: str, sep: str = "\t", null_value: str = NU
     that compute them keep their parallelism; only the final write is one
     task.  Meant for report-sized results.
     """
-    df.repartition(1).write.mode("overwrite").options(**_text_options(sep, null_value)).csv(path)
+    escape_null_token(df, null_value).repartition(1).write.mode("overwrite").options(**_text_options(sep, null_value)).csv(path)
 
 
 def read_report(
@@ -52,7 +72,7 @@ def read_report(
     reader = spark.read.options(**_text_options(sep, null_value)).option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return unescape_null_token(reader.csv(path), null_value)
 
 
 def report_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,15 +82,11 @@ def typed_load(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: st
     out_dir = out_dir.rstrip("/")
     parts = []
     for name, df in tables.items():
-        # Both outputs come from one pass over the source: the checked rows
-        # are kept (spilling to disk if need be) until both are written.
-        checked = _checked(df).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good, bad = _split(checked, name)
-            good.write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
-            bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
-        finally:
-            checked.unpersist()
+        # Each output reads the source again, which costs less than keeping
+        # every row as text until both are written.
+        good, bad = validate_table(df, name)
+        good.write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
+        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
         stored = spark.read.parquet(f"{out_dir}/clean/{name}").select(F.lit(True).alias("good")).unionByName(
             spark.read.parquet(f"{out_dir}/quarantine/{name}").select(F.lit(False).alias("good"))
         )

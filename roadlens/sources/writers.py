@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadlens.sources.reports import NULL_TOKEN, TIMESTAMP_FORMAT
+from roadlens.sources.reports import NULL_TOKEN, TIMESTAMP_FORMAT, escape_null_token, unescape_null_token
 
 # Options that make delimited text keep every value exactly: NULL is written
 # as the token \N (Spark reads an empty field as NULL whether quoted or not,
 # so the token is what keeps NULL apart from the empty string; text that is
-# literally \N reads back as NULL), spaces and line breaks survive, and
+# literally \N gets one more backslash), spaces and line breaks survive, and
 # timestamps keep their microseconds.
 LOSSLESS_CSV = {
     "header": "true",
@@ -38,7 +38,10 @@ def write_table(
     """Write ``df`` in parallel with the given format, save mode, partition
     columns and options.  Text formats default to lossless options."""
     defaults = {"csv": LOSSLESS_CSV, "json": LOSSLESS_JSON}.get(format, {})
-    writer = df.write.format(format).mode(mode).options(**{**defaults, **options})
+    options = {**defaults, **options}
+    if format == "csv":
+        df = escape_null_token(df, options["nullValue"])
+    writer = df.write.format(format).mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -54,10 +57,12 @@ def read_table_back(
     """Read a folder written by :func:`write_table`, text formats with the
     given schema and the matching lossless options."""
     defaults = {"csv": LOSSLESS_CSV_READ, "json": LOSSLESS_JSON}.get(format, {})
-    reader = spark.read.format(format).options(**{**defaults, **options})
+    options = {**defaults, **options}
+    reader = spark.read.format(format).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    table = reader.load(path)
+    return unescape_null_token(table, options["nullValue"]) if format == "csv" else table
 
 
 def format_roundtrip(spark: SparkSession, df: DataFrame, path: str, format: str = "parquet", mode: str = "overwrite",

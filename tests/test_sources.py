@@ -57,13 +57,12 @@ def test_capped_read_keeps_a_sub_multiset(spark, sf001):
 
 ODD_TEXT = [
     # Made-up text that stresses delimited formats.
-    None, "", " padded ", "tab\there", "line\nbreak", 'quote "x"', "Ünïcode – ✓", "\\N", "a,b",
+    None, "", " padded ", "tab\there", "line\nbreak", 'quote "x"', "Ünïcode – ✓", "\\N", "\\\\N", "\\N\n", "a,b",
 ]
 
 
 def test_report_roundtrip_keeps_null_row_and_text(spark, tmp_path):
-    # The report's NULL token itself is the one text that cannot round-trip.
-    df = spark.createDataFrame([(t,) for t in ODD_TEXT if t != "\\N"], "PRSN_ETHNICITY_ID string")
+    df = spark.createDataFrame([(t,) for t in ODD_TEXT], "PRSN_ETHNICITY_ID string")
     path = str(tmp_path / "report")
     os.makedirs(path)
     _write_text(path + "/stale.csv", "old\n")
@@ -77,10 +76,8 @@ def test_report_roundtrip_keeps_null_row_and_text(spark, tmp_path):
 
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
 def test_format_roundtrip_is_exact(spark, tmp_path, fmt):
-    # The NULL token of delimited text is the one value that cannot round-trip there.
-    texts = [t for t in ODD_TEXT if fmt != "csv" or t != "\\N"]
     rows = [{"CRASH_ID": i, "UNIT_NBR": 1, "PRSN_NBR": None if i == 3 else 2, "CHARGE": t,
-             "CITATION_NBR": "CT00000000001"} for i, t in enumerate(texts)]
+             "CITATION_NBR": "CT00000000001"} for i, t in enumerate(ODD_TEXT)]
     rows += [rows[1], rows[2]]
     df = rows_df(spark, "charges", rows)
     back = sources.format_roundtrip(spark, df, str(tmp_path / fmt), fmt)
