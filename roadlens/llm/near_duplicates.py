@@ -8,6 +8,11 @@ many equal prefixes are split by deeper ones until they are small, so a dense
 region costs its size and not the square of it.  Candidates are confirmed on the
 full shingle sets, and confirmed links join into components.
 
+Many copies may each resemble one original but not each other, and then few of
+them stand next to it.  So documents of a crowded region are also compared with
+its *hubs*, the documents with most links that belong to other components, and
+again with the next hubs until no link is added.
+
 Documents with equal sets are one vertex from the start: thousands of copies
 cost one signature.  A range sort deals out the orders, so a dense region also
 spreads over tasks.
@@ -21,7 +26,8 @@ group has an id.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.components import stars
-from roadlens.llm.words import WHITE_SPACE, hashed_texts, shingles
+from roadlens.llm.words import WHITE_SPACE, hashed_texts, mixed, shingles
 from roadlens.session import run_folder
 
 #: With these, a pair of similarity 0.8 meets in some order with probability
@@ -42,6 +48,8 @@ DEPTH = 12
 AGREEING = 9
 #: Regions of more documents are split by a deeper prefix.
 REGION = 16
+#: Documents of a crowded region that the others are compared with in a round.
+HUBS = 8
 #: Pairs of each document that are compared first.
 STRONGEST = 2
 #: Pairs whose texts are unpacked together.
@@ -109,16 +117,35 @@ def _neighbours(rows: dict[str, np.ndarray]) -> np.ndarray:
     return np.concatenate(found) if found else np.empty((0, 2), np.int64)
 
 
+def _members(rows: dict[str, np.ndarray], first: bool, last: bool) -> np.ndarray:
+    """Region and vertex of the rows in crowded regions.  The ``first`` or
+    ``last`` region counts as crowded if more of its rows may be elsewhere."""
+    start = rows["prefix"][:, : MIN_DEPTH + 1].astype(np.uint64)
+    region = np.cumsum(np.r_[True, (start[1:] != start[:-1]).any(1)]) - 1
+    crowded = np.bincount(region) > REGION
+    crowded[0] |= first
+    crowded[-1] |= last
+    name = mixed(start[:, 0] + np.uint64(1))
+    for column in start.T[1:]:
+        name = mixed(name + column)
+    inside = crowded[region]
+    return np.stack([name.view(np.int64)[inside], rows["vertex"][inside]], 1)
+
+
 def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbours within each task's stretch of the sorted orders.  A region
-    cut by a batch is carried over whole; one cut between tasks is met again
-    in the other orders."""
+    """Neighbours within each task's stretch of the sorted orders, and the
+    members of crowded regions.  A region cut by a batch is carried over whole;
+    one cut between tasks is met again in the other orders."""
     width = 2 * (DEPTH + 1)
     kept: dict[str, np.ndarray] | None = None
+    opened = True  # whether rows before these may belong to the first region
 
-    def emit(rows):
+    def emit(rows, last):
         pairs = np.unique(np.sort(_neighbours(rows), axis=1), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        members = _members(rows, opened, last)
+        both = np.concatenate([pairs, members])
+        crowded = np.arange(len(both)) >= len(pairs)
+        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(crowded)], ["a", "b", "crowded"])
 
     for batch in batches:
         if not batch.num_rows:
@@ -129,13 +156,15 @@ def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = {k: np.concatenate([kept[k], v]) for k, v in rows.items()}
         same = (rows["prefix"][:, : MIN_DEPTH + 1] == rows["prefix"][-1, : MIN_DEPTH + 1]).all(1)
         cut = int(np.flatnonzero(same)[0])
-        if cut == 0 and len(same) > 200_000:
+        dense = cut == 0 and len(same) > 200_000
+        if dense:
             cut = len(same) - REGION  # a region wider than this is dense throughout
         if cut:
-            yield emit({k: v[:cut] for k, v in rows.items()})
+            yield emit({k: v[:cut] for k, v in rows.items()}, dense)
+            opened = dense
         kept = {k: v[cut:] for k, v in rows.items()}
     if kept:
-        yield emit(kept)
+        yield emit(kept, True)
 
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,6 +199,41 @@ def _confirmed(size: int, percent: int):
     return confirmed
 
 
+def _linked_to_hubs(
+    members: DataFrame, vertices: DataFrame, links: DataFrame, confirmed: Callable[[DataFrame], DataFrame], folder: str
+) -> DataFrame:
+    """Components (``vertex`` and ``root``) of ``links`` and of those that the
+    hubs of crowded regions add."""
+    spark = members.sparkSession
+    linked = stars(links, f"{folder}/components")
+    sized = members.join(vertices.select("vertex", "n_shingles"), "vertex")
+    tried: list[str] = []
+    for number in itertools.count():
+        degrees = links.select(F.explode(F.array("a", "b")).alias("vertex")).groupBy("vertex").agg(F.count("*").alias("degree"))
+        placed = sized.join(linked, "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
+        able = placed.join(degrees, "vertex")
+        if tried:
+            able = able.join(spark.read.parquet(*tried).select("region", F.col("hub.vertex").alias("vertex")), ["region", "vertex"], "left_anti")
+        # The best of each lot: partial maxima, so that no region is sorted.
+        lot = F.pmod(F.xxhash64("vertex", F.lit(number)), F.lit(HUBS))
+        best = F.max(F.struct("degree", "vertex", "n_shingles", "root")).alias("hub")
+        tried.append(f"{folder}/hubs/{number}")
+        able.groupBy("region", lot.alias("lot")).agg(best).write.parquet(tried[-1])
+        size, other = F.col("n_shingles"), F.col("hub.n_shingles")
+        pairs = placed.join(spark.read.parquet(tried[-1]), "region").where(
+            (F.col("root") != F.col("hub.root")) & (F.least(size, other) * 100 >= F.greatest(size, other) * 80)
+        )
+        pairs = pairs.select(F.least("vertex", "hub.vertex").alias("a"), F.greatest("vertex", "hub.vertex").alias("b"))
+        path = f"{folder}/links/hubs-{number}"
+        confirmed(pairs.distinct()).write.parquet(path)
+        added = spark.read.parquet(path)
+        if added.isEmpty():
+            return linked
+        links = links.union(added)
+        edges = linked.select(F.col("vertex").alias("a"), F.col("root").alias("b")).union(added)
+        linked = stars(edges, f"{folder}/components-{number}")
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -204,11 +268,14 @@ def near_duplicates(
     sort_key = [F.col("prefix"), F.hash("vertex", "prefix")]
     orders = orders.select(prefix.alias("prefix"), "vertex", "n_shingles")
     orders.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key).mapInArrow(
-        _candidates, "a long, b long"
-    ).groupBy("a", "b").agg(F.count("*").alias("met")).write.parquet(f"{folder}/candidates")
-    candidates = spark.read.parquet(f"{folder}/candidates")
-
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+        _candidates, "a long, b long, crowded boolean"
+    ).groupBy("a", "b", "crowded").agg(F.count("*").alias("met")).write.parquet(f"{folder}/candidates")
+    found = spark.read.parquet(f"{folder}/candidates")
+    candidates = found.where("not crowded").drop("crowded")
+    members = found.where("crowded").select(F.col("a").alias("region"), F.col("b").alias("vertex"))
+
+    compared = F.when(F.col("crowded"), F.array("b")).otherwise(F.array("a", "b"))
+    involved = found.select(F.explode(compared).alias("row")).distinct()
     full = texts.select("row", "text").mapInArrow(_packed, "row long, packed binary").join(involved, "row", "left_semi")
     full.dropDuplicates(["row"]).write.parquet(f"{folder}/full")
     full = spark.read.parquet(f"{folder}/full")
@@ -234,7 +301,7 @@ def near_duplicates(
     confirmed(apart.where("a_root != b_root").select("a", "b")).write.parquet(f"{folder}/links/others")
 
     links = spark.read.parquet(f"{folder}/links/first", f"{folder}/links/others")
-    linked = stars(links, f"{folder}/components")
+    linked = _linked_to_hubs(members, vertices, links, confirmed, folder)
     named = vertices.join(linked, "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
     component = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
     of_set = named.select("set_key", "root").join(component, "root").select("set_key", "component_id")

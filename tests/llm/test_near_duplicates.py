@@ -55,6 +55,19 @@ def test_one_large_group(documents):
     assert [r.component_id for r in got] == [10]
 
 
+def test_copies_that_resemble_only_the_original(documents):
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(200)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 1001):  # 0.85 like the original, 0.73 like each other
+        words = list(original)
+        for at in rng.sample(range(200), 8):
+            words[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates(documents(rows), shingle_words=2)
+    assert got.where("component_id = 0").count() == len(rows)
+
+
 def test_one_document_stays(documents):
     words = " ".join(f"w{i}" for i in range(30))
     docs = documents([(3, words), (2, words.upper()), (2, words.upper()), (5, "other"), (None, None), (None, words)])
