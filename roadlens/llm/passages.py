@@ -7,7 +7,9 @@ as a passage matter, about two for each passage length of text.  They are the
 runs of equal values in the sliding minimum, which finds them without building
 the narrow ones.
 
-Windows are sorted by hash over all tasks.  Neighbours with one hash whose
+Windows are sorted by hash over all tasks, and those with one hash by the text
+that follows or precedes it.  So equal passages stand side by side even where
+thousands of other texts share a frequent line of them.  Neighbours with one hash whose
 intervals overlap by a passage, aligned where the hash stands, are candidates.
 Several hash functions make it unlikely that an edit hides a passage.
 Candidates are then compared shingle by shingle.  A passage in a third of all
@@ -38,6 +40,8 @@ HASHES = 3
 #: How many neighbours on either side a window is compared with.
 NEAR = 2
 _PLACE = np.uint64((1 << 20) - 1)
+#: Every which shingle beside the least one is part of the sort key.
+STRIDE = 2
 
 
 def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,10 +63,23 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return starts, centres, ends
 
 
+def _beside(grams: np.ndarray, at: np.ndarray, width: int, step: int) -> np.ndarray:
+    """A byte of every ``step``-th shingle from each place on, as far as a
+    passage reaches; a negative step goes backwards."""
+    places = at[:, None] + np.arange(1, (width - 1) // abs(step) + 1) * step
+    inside = (places >= 0) & (places < len(grams))
+    return np.where(inside, grams[np.where(inside, places, 0)] >> np.uint64(56), 0).astype(np.uint8)
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
+
+
 def _windows(size: int, width: int):
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, beside = [], []
             texts = (x.as_py() for x in batch.column("text"))
             for row, words in zip(batch.column("row").to_numpy(), hashed_texts(texts, WHITE_SPACE), strict=True):
                 if len(words) < width + size - 1:
@@ -72,9 +89,11 @@ def _windows(size: int, width: int):
                     values = mixed(grams + np.uint64(k + 1))
                     first, at, last = compact_windows(values, width)
                     found.append((values[at].view(np.int64), np.full(len(at), row), at, at - first, last - at))
+                    beside.append(_beside(grams, at, width, -STRIDE if k % 2 else STRIDE))
             if found:
                 columns = [pa.array(np.concatenate(c).astype(t)) for c, t in zip(zip(*found, strict=True), _TYPES, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["value", "row", "at", "before", "after"])
+                columns.append(_binary(np.concatenate(beside)))
+                yield pa.RecordBatch.from_arrays(columns, ["value", "row", "at", "before", "after", "beside"])
 
     return windows
 
@@ -173,9 +192,10 @@ def repeated_passages(
     width = min_words - shingle_words + 1
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(doc_id, text).alias("row"), F.col(text).alias("text"))
     windows = texts.select("row", "text").mapInArrow(
-        _windows(shingle_words, width), "value long, row long, at int, before int, after int"
+        _windows(shingle_words, width), "value long, row long, at int, before int, after int, beside binary"
     )
-    windows.repartitionByRange("value", "row").sortWithinPartitions("value", "row").mapInArrow(
+    sort_key = ["value", "beside", "row"]
+    windows.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key).drop("beside").mapInArrow(
         _neighbours(width), "a long, b long, shift int, first int, end int"
     ).groupBy("a", "b", "shift").agg(
         # A passage may reach beyond the windows by less than its width.

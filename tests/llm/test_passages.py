@@ -52,3 +52,18 @@ def test_finds_planted_passages_only(documents):
     assert all(got[i].class_id == i % 30 for i in range(60))
     assert got[501].class_id == 500 and [tuple(p) for p in got[501].passages] == [(0, 60)]
     assert repeated_passages(documents([])).count() == 0
+
+
+def test_passages_made_of_frequent_lines(documents):
+    rng = random.Random(2)
+
+    def words(n):
+        return [f"w{rng.randrange(100_000)}" for _ in range(n)]
+
+    lines = [words(30) for _ in range(2)]
+    rows = [(i, " ".join([*words(40), *lines[i % 2], *words(40)])) for i in range(2000)]
+    rows += [(5000 + i, " ".join([*words(40), *lines[0], *lines[1], *words(40)])) for i in range(6)]
+    framed = [*words(15), *lines[0], *words(15)]
+    rows += [(6000 + i, " ".join([*words(40), *framed, *words(40)])) for i in range(2)]
+    got = {r.doc_id: r.class_id for r in repeated_passages(documents(rows)).collect()}
+    assert got == {5000 + i: 5000 for i in range(6)} | {6000: 6000, 6001: 6000}
