@@ -7,9 +7,8 @@ fits the given number of bins is searched.
 
 Only *parcels* are packed on the driver, and their number has a fixed bound.  A
 group above a small share of a shard is a parcel of its own, and the rest is
-dealt into a fixed number of parcels by a hash of the text.  A group larger than
-a parcel may be is split over several, else a third of all rows could sit in
-one shard.
+dealt into a fixed number of parcels by a hash of the text.  Only a group larger
+than a whole shard is split over several, since no shard could hold it.
 
 Defined cases: a NULL text is empty; every row has a base size, so empty texts
 are spread too; repeated rows are counted one by one; an empty table gives an
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roadlens.session import run_folder
 
-#: Parcels of small groups, and the largest parcel, per shard.
+#: Parcels of small groups per shard.
 PARCELS_PER_SHARD = 200
 
 
@@ -120,13 +119,13 @@ def shard(docs: DataFrame, shards: int, text: str = "text", base_bytes: int = 16
 
     total = rows.agg(F.sum("size")).first()[0] or 0
     most = max(1, total // (shards * PARCELS_PER_SHARD))
-    # Groups above a parcel: fewer than shards * PARCELS_PER_SHARD by their size.
+    # Groups above such a parcel: fewer than shards * PARCELS_PER_SHARD by their size.
     large = rows.groupBy("__group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > most)
-    large = large.select("__group", F.ceil(F.col("bytes") / most).cast("int").alias("parts"))
+    # One larger than a shard is split into tenths of a shard; its rows are dealt by their ids.
+    tenths = F.ceil(F.col("bytes") * 10 * shards / max(1, total)).cast("int")
+    large = large.select("__group", F.when(F.col("bytes") * shards > total, tenths).otherwise(1).alias("parts"))
     spread = F.pmod(F.xxhash64("__group", F.lit(1)), F.lit(shards * PARCELS_PER_SHARD))
-    # Parts of a group split only beyond a tenth of a shard; its rows are dealt by their ids.
-    parts = F.greatest(F.floor(F.col("parts") / (PARCELS_PER_SHARD // 10)), F.lit(1))
-    part = F.pmod(F.xxhash64(order, "__group"), parts)
+    part = F.pmod(F.xxhash64(order, "__group"), F.col("parts"))
     parcel = F.when(F.col("parts").isNull(), F.struct(F.lit(0).cast("long").alias("group"), spread.alias("part")))
     parcel = parcel.otherwise(F.struct(F.col("__group").alias("group"), part.alias("part")))
     dealt = rows.join(F.broadcast(large), "__group", "left").withColumn("__parcel", parcel).drop("parts", "__group")

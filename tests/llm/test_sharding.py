@@ -47,3 +47,12 @@ def test_rows_fill_shards(documents):
     assert max(size.values()) < 1.03 * min(size.values())
     assert sum(len(s) > 1 for s in shards.values()) <= 1
     assert shard(documents([]), 4).count() == 0
+
+
+def test_groups_that_fit_a_shard_stay_whole(documents):
+    rows = [(f"group {g}").ljust(84) for g, n in enumerate((900, 700, 500)) for _ in range(n)]
+    rows += [f"single {i}".ljust(84) for i in range(1900)]  # four shards of 1000 rows
+    shards = defaultdict(set)
+    for r in shard(documents(rows), 4).collect():
+        shards[r.text_crc32].add(r.shard)
+    assert max(map(len, shards.values())) == 1
