@@ -49,7 +49,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _SECRET = re.compile(
-    r"(?<![A-Za-z0-9])(?:(?P<known>AKIA[A-Z0-9]{16})|[A-Za-z0-9_+/-]{16,512}+)(?![A-Za-z0-9])"
+    r"(?<![A-Za-z0-9])(?:(?P<known>AKIA[A-Z0-9]{16})|[A-Za-z0-9_+/-]{16,}+)(?![A-Za-z0-9])"
 )
 _DIGITS = str.maketrans("", "", " -().+")
 

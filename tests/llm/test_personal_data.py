@@ -52,6 +52,11 @@ def test_context_decides_on_secrets():
     assert find_spans(f"commit {value}") == []
 
 
+def test_long_secrets_are_found_whole():
+    for value in ("0a1b2c3d" * 65, "Ab0/" * 400):  # made up
+        assert [(s["start"], s["end"]) for s in find_spans(f"secret key = {value}.")] == [(13, 13 + len(value))]
+
+
 def test_masking(documents):
     rows = [*TEXT_ROWS, (9, "to x@y.org and GB82 WEST 1234 5698 7654 32 OK")]
     out = {r.doc_id: r.text for r in mask_personal_data(documents(rows)).collect()}
