@@ -33,19 +33,22 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure passes between ``least`` and ``most``, both included."""
+    """A measure passes between ``least`` and ``most``, both included; texts of
+    fewer than ``from_words`` words pass anyway."""
 
     measure: str
     least: float | None = None
     most: float | None = None
+    from_words: int = 0
 
 
-#: Ratios are per word, but for the line ratio (per line with a word).
+#: Ratios are per word, but for the line ratio (per line with a word).  Short
+#: texts, such as headlines, may well have no stop word.
 THRESHOLDS: tuple[Rule, ...] = (
     Rule("mean_word_chars", least=2, most=15),
     Rule("symbols_per_word", most=0.25),
     Rule("shouting_ratio", most=0.5),
-    Rule("stop_word_ratio", least=0.02),
+    Rule("stop_word_ratio", least=0.02, from_words=50),
     Rule("dup_line_ratio", most=0.4),
 )
 
@@ -133,10 +136,11 @@ def passes(measures: Column, rules: Sequence[Rule]) -> Column:
     verdict = F.lit(True)
     for rule in rules:
         value = measures[rule.measure]
+        short = measures["n_words"] < rule.from_words if rule.from_words else F.lit(False)
         if rule.least is not None:
-            verdict = verdict & (value >= rule.least)
+            verdict = verdict & (short | (value >= rule.least))
         if rule.most is not None:
-            verdict = verdict & (value <= rule.most)
+            verdict = verdict & (short | (value <= rule.most))
     return verdict
 
 

@@ -42,3 +42,9 @@ def test_rejects_junk_and_keeps_prose(documents):
     junk = ["FREE MONEY!! CLICK HERE NOW!! BUY ONE AND GET TWO FOR THE PRICE!!", "x$$$ y%%% z### " * 5, "ab | cd | ef | " * 5]
     kept = [r.kept for r in quality_rules(documents([prose, *junk])).orderBy("doc_id").collect()]
     assert kept == [True, False, False, False]
+
+
+def test_short_texts_need_no_stop_word(documents):
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(50)]
+    rows = [" ".join(words[:10]), " ".join(words[:49]), " ".join(words)]
+    assert [r.kept for r in quality_rules(documents(rows)).orderBy("doc_id").collect()] == [True, True, False]
