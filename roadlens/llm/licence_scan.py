@@ -5,7 +5,9 @@ vote for a *diagonal*: the word at which the template would have to start.  A
 notice copied whole puts all its votes on one diagonal; each inserted or missing
 word moves the rest to the next one, so neighbouring diagonals are merged.  A
 span counts once enough of the template's grams are found on it, and all of them
-for short phrases, which are then word for word the same.
+for short phrases, which are then word for word the same.  One changed word breaks
+most grams of a short notice, so these have shorter grams and a lower share, but
+must hold their distinctive words.
 
 Tasks keep only grams that some template has; the join to template positions,
 the votes and the merging run in Spark.  Templates are a small fixed table.
@@ -30,11 +32,12 @@ from roadlens.session import run_folder
 @dataclass(frozen=True)
 class Template:
     """``exact`` phrases must match whole; other texts may differ by some
-    words."""
+    words, but not in the ``distinctive`` pairs of words of a short notice."""
 
     label: str
     text: str
     exact: bool = False
+    distinctive: tuple[str, ...] = ()
 
 
 PHRASES = (
@@ -42,15 +45,18 @@ PHRASES = (
     Template("gpl", "general public license", exact=True),
     Template("reserved", "all rights reserved", exact=True),
 )
+_MIT, _APACHE = ("mit license",), ("apache license", "2 0")
 NOTICES = (
-    Template("mit", "released under the MIT License"),
-    Template("mit", "licensed under the MIT License"),
+    Template("mit", "released under the MIT License", distinctive=_MIT),
+    Template("mit", "licensed under the MIT License", distinctive=_MIT),
+    Template("mit", "released under the terms of the MIT License", distinctive=_MIT),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files, to deal in the Software without restriction",
     ),
-    Template("apache-2.0", "licensed under the Apache License, Version 2.0"),
+    Template("apache-2.0", "licensed under the Apache License, Version 2.0", distinctive=_APACHE),
+    Template("apache-2.0", "licensed under the Apache License 2.0", distinctive=_APACHE),
     Template("cc-by-nc", "licensed under CC BY-NC 4.0"),
     Template("cc-by-sa", "licensed under CC BY-SA 4.0"),
     Template(
@@ -59,16 +65,25 @@ NOTICES = (
         "provided that the following conditions are met",
     ),
 )
-#: Words to a gram: phrases can be as short as two.
+#: Words to a gram: phrases can be as short as two, and short notices have the
+#: grams of phrases.
 PHRASE_GRAM, NOTICE_GRAM = 2, 3
 #: Share of a notice's grams that must be found, and how many words may be
 #: missing or added in one place.
 MIN_COVER, SLACK = 0.7, 3
+#: The same share for short notices.
+SHORT_COVER = 0.6
 
 
 def _grams(template: Template) -> np.ndarray:
     words = next(hashed_texts([template.text], PUNCTUATION))
-    return shingles(words, PHRASE_GRAM if template.exact else NOTICE_GRAM).view(np.int64)
+    return shingles(words, PHRASE_GRAM if template.exact or template.distinctive else NOTICE_GRAM).view(np.int64)
+
+
+def _required(template: Template) -> int:
+    """A bit for the place of each distinctive pair of words."""
+    wanted = [shingles(w, PHRASE_GRAM).view(np.int64)[0] for w in hashed_texts(template.distinctive, PUNCTUATION)]
+    return sum(1 << _grams(template).tolist().index(gram) for gram in wanted)
 
 
 def _found(known: np.ndarray):
@@ -100,32 +115,37 @@ def licence_spans(rows: DataFrame, templates: tuple[Template, ...]) -> DataFrame
     ``cover`` for the ``doc`` and ``version`` of ``rows``."""
     spark = rows.sparkSession
     places = [
-        (t, x.label, x.exact, len(grams), at, int(gram))
+        (t, x.label, x.exact, _required(x), len(grams), at, int(gram))
         for t, x in enumerate(templates)
         for grams in [_grams(x)]
         for at, gram in enumerate(grams)
     ]
-    table = spark.createDataFrame(places, "template int, label string, exact boolean, n int, position int, gram long")
+    table = spark.createDataFrame(places, "template int, label string, exact boolean, required long, n int, position int, gram long")
     votes = (
         rows.select("doc", "version", F.inline("hits"))
         .join(F.broadcast(table), "gram")
-        .select("doc", "version", "template", "label", "exact", "n", "at", "position")
+        .select("doc", "version", "template", "label", "exact", "required", "n", "at", "position")
         .distinct()
         .withColumn("diagonal", F.col("at") - F.col("position"))
     )
     of_text = ["doc", "version", "template"]
-    diagonals = votes.groupBy(*of_text, "label", "exact", "n", "diagonal").agg(F.count("*").alias("votes"))
+    bit = F.expr("shiftleft(1L, position)")
+    diagonals = votes.groupBy(*of_text, "label", "exact", "required", "n", "diagonal").agg(
+        F.count("*").alias("votes"), F.bit_or(bit).alias("places")
+    )
     in_order = Window.partitionBy(*of_text).orderBy("diagonal")
     slack = F.when(F.col("exact"), 0).otherwise(SLACK)
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > slack, F.lit(True))
     spans = (
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(in_order))
-        .groupBy(*of_text, "label", "exact", "n", "span")
-        .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"))
+        .groupBy(*of_text, "label", "exact", "required", "n", "span")
+        .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.bit_or("places").alias("places"))
+        .withColumn("votes", F.when(F.col("required") > 0, F.bit_count("places")).otherwise(F.col("votes")))
         .withColumn("cover", F.least(F.col("votes") / F.col("n"), F.lit(1.0)))
     )
-    return spans.where(F.col("cover") >= F.when(F.col("exact"), 1.0).otherwise(MIN_COVER))
+    least = F.when(F.col("exact"), 1.0).when(F.col("required") > 0, SHORT_COVER).otherwise(MIN_COVER)
+    return spans.where((F.col("cover") >= least) & (F.col("places").bitwiseAND(F.col("required")) == F.col("required")))
 
 
 def licence_notices(

@@ -36,3 +36,17 @@ def test_notices_with_small_changes(documents):
     got = {r.doc_id: (r.labels, r.score) for r in licence_notices(documents(rows)).collect()}
     assert got[1][0] == ["mit"] and 0.7 <= got[1][1] < 1
     assert got[2] == (["mit"], 1.0) and got[3] == ([], 0.0)
+
+
+def test_short_notices_in_other_words(documents):
+    wordings = {
+        "licensed under the Apache License 2.0": ["apache-2.0"],
+        "Licensed under Apache License, Version 2.0": ["apache-2.0"],
+        "licensed under the Apache License 1.1": [],
+        "released under the terms of the MIT License": ["mit"],
+        "distributed under the MIT License": ["mit"],
+        "released under the terms of the lease": [],
+        "released under the new license": [],
+    }
+    got = licence_notices(documents([f"This work is {x}, see below." for x in wordings])).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(wordings.values())
