@@ -12,7 +12,8 @@ that follows or precedes it.  So equal passages stand side by side even where
 thousands of other texts share a frequent line of them.  Neighbours with one hash whose
 intervals overlap by a passage, aligned where the hash stands, are candidates.
 Several hash functions make it unlikely that an edit hides a passage.
-Candidates are then compared shingle by shingle.  A passage in a third of all
+Candidates are then compared by the shingles around, at this shift and
+neighbouring ones.  A passage in a third of all
 documents links each of them to the next, not to every other one, and the sort
 spreads it over tasks.
 
@@ -35,8 +36,8 @@ from roadlens.llm.words import WHITE_SPACE, hashed_texts, mixed, shingles
 from roadlens.session import run_folder
 
 #: Hash functions.  A passage of similarity 0.8 is missed by all with
-#: probability 0.2 ** 3.
-HASHES = 3
+#: probability 0.2 ** 4.
+HASHES = 4
 #: How many neighbours on either side a window is compared with.
 NEAR = 2
 _PLACE = np.uint64((1 << 20) - 1)
@@ -142,20 +143,61 @@ def _shingled(size: int):
     return shingled
 
 
-def equal_stretches(same: np.ndarray, size: int, width: int, percent: int) -> list[tuple[int, int]]:
-    """Stretches of at least ``width`` places, first and end, in which enough
-    shingles agree.  One changed word breaks ``size`` of them in a row."""
-    places = np.flatnonzero(same)
-    out = []
-    for run in np.split(places, np.flatnonzero(np.diff(places) > size + 1) + 1):
-        if len(run) and run[-1] - run[0] + 1 >= width:
-            length = int(run[-1] - run[0]) + 1
-            if 100 * len(run) >= percent * (2 * length - len(run)):
-                out.append((int(run[0]), int(run[-1]) + 1))
-            else:  # too many changes in all: the unbroken parts may do
-                for part in np.split(run, np.flatnonzero(np.diff(run) > 1) + 1):
-                    if len(part) >= width:
-                        out.append((int(part[0]), int(part[-1]) + 1))
+def _matched(left: np.ndarray, right: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal shingles, each with the one nearest to ``shift`` places
+    on.  A match that no neighbour shares the shift of is chance."""
+    low = np.uint64(0xFFFFFFFF)
+    order = np.sort((right.astype(np.uint64) << np.uint64(32)) | np.arange(len(right), dtype=np.uint64))
+    expected = np.clip(np.arange(len(left)) + shift, 0, None)
+    at = np.searchsorted(order, (left.astype(np.uint64) << np.uint64(32)) | expected.astype(np.uint64))
+    place, distance = np.zeros(len(left), np.int64), np.full(len(left), len(left) + len(right) + abs(shift))
+    for near in (np.maximum(at - 1, 0), np.minimum(at, len(order) - 1)):
+        there = (order[near] & low).astype(np.int64)
+        closer = (order[near] >> np.uint64(32) == left) & (abs(there - expected) < distance)
+        place[closer], distance[closer] = there[closer], abs(there - expected)[closer]
+    x = np.flatnonzero(distance < len(left) + len(right) + abs(shift))
+    moved = place[x] - x
+    same = np.r_[False, moved[1:] == moved[:-1], False]
+    kept = same[1:] | same[:-1]
+    return x[kept], place[x][kept]
+
+
+def similar_stretches(
+    left: np.ndarray, right: np.ndarray, shift: int, width: int, percent: int
+) -> list[tuple[int, int, int, int]]:
+    """The longest stretches of at least ``width`` shingles in both texts whose
+    sets have ``percent`` percent of their union in common: first place and end
+    in the left text, then in the right one.  Words may be changed, inserted or
+    missing."""
+    if min(len(left), len(right)) < width:
+        return []
+    x, y = _matched(left, right, shift)
+    # From match s to match e, enough agree if gain[e] >= gain[s] - spare.
+    gain, spare = (100 + percent) * np.arange(len(x)) - percent * (x + y), 100 - percent
+    # Text that the left one repeats leads back in the right one.
+    turns = np.flatnonzero(np.diff(y) <= 0) + 1
+    out, parts = [], list(zip([0, *turns], [*turns, len(x)], strict=True))
+    while parts:
+        lo, hi = parts.pop()
+        if hi - lo < width * percent // 100:
+            continue
+        best = np.maximum.accumulate(gain[lo:hi][::-1])[::-1]
+        last = lo + np.searchsorted(-best, spare - gain[lo:hi], side="right") - 1
+        lengths = np.minimum(x[last] - x[lo:hi], y[last] - y[lo:hi]) + 1
+        s = int(lengths.argmax())
+        if lengths[s] < width:
+            continue
+        s, e = lo + s, int(last[s])
+        a, b = np.unique(left[x[s] : x[e] + 1]), np.unique(right[y[s] : y[e] + 1])
+        both = len(np.intersect1d(a, b, assume_unique=True))
+        if 100 * both >= percent * (len(a) + len(b) - both):
+            out.append((int(x[s]), int(x[e]) + 1, int(y[s]), int(y[e]) + 1))
+        else:  # shingles that repeat were counted more than once: the unbroken parts may do
+            breaks = np.flatnonzero((np.diff(x[s : e + 1]) != 1) | (np.diff(y[s : e + 1]) != 1)) + s + 1
+            for f, g in zip([s, *breaks], [*breaks, e + 1], strict=True):
+                if g - f >= width:
+                    out.append((int(x[f]), int(x[g - 1]) + 1, int(y[f]), int(y[g - 1]) + 1))
+        parts += [(lo, s), (e + 1, hi)]
     return out
 
 
@@ -165,12 +207,12 @@ def _compared(size: int, width: int, percent: int):
             out = []
             for x in batch.to_pylist():
                 left, right = np.frombuffer(x["left"], np.uint32), np.frombuffer(x["right"], np.uint32)
-                n = min(len(left), len(right))
-                for first, end in equal_stretches(left[:n] == right[:n], size, width, percent):
-                    at = x["first"] + first
-                    out.append((x["a"], x["b"], at, at - x["shift"], end - first + size - 1))
-            columns = zip(*out, strict=True) if out else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "at_a", "at_b", "n"])
+                shift = x["first"] - x["shift"] - x["start"]
+                for a, a_end, b, b_end in similar_stretches(left, right, shift, width, percent):
+                    out.append((x["a"], x["b"], x["first"] + a, x["start"] + b, a_end - a + size - 1, b_end - b + size - 1))
+            columns = zip(*out, strict=True) if out else [[]] * 6
+            names = ["a", "b", "at_a", "at_b", "n_a", "n_b"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     return compared
 
@@ -199,7 +241,7 @@ def repeated_passages(
         _neighbours(width), "a long, b long, shift int, first int, end int"
     ).groupBy("a", "b", "shift").agg(
         # A passage may reach beyond the windows by less than its width.
-        F.greatest(F.min("first") - width, F.lit(0), "shift").alias("first"),
+        F.greatest(F.min("first") - width, F.lit(0)).alias("first"),
         (F.max("end") + width).alias("end"),
     ).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
@@ -210,16 +252,18 @@ def repeated_passages(
     ).write.parquet(f"{folder}/texts")
     full = spark.read.parquet(f"{folder}/texts")
 
-    def part(first: Column) -> Column:
+    def part(first: Column, end: Column) -> Column:
         """Only the stretch in question travels with a pair, not the text."""
-        return F.substring("grams", 4 * first + 1, 4 * (F.col("end") - F.col("first")))
+        return F.substring("grams", 4 * first + 1, 4 * (end - first))
 
     half = pairs.join(full.select(F.col("row").alias("a"), "grams"), "a")
-    half = half.select("a", "b", "shift", "first", "end", part(F.col("first")).alias("left"))
+    half = half.select("a", "b", "shift", "first", "end", part(F.col("first"), F.col("end")).alias("left"))
     both = half.join(full.select(F.col("row").alias("b"), "grams"), "b")
-    right = part(F.col("first") - F.col("shift")).alias("right")
-    both.select("a", "b", "shift", "first", "left", right).mapInArrow(
-        _compared(shingle_words, width, percent), "a long, b long, at_a long, at_b long, n long"
+    # Inserted and missing words move the rest to neighbouring shifts.
+    start = F.greatest(F.col("first") - F.col("shift") - width // 2, F.lit(0))
+    right = part(start, F.col("end") - F.col("shift") + width // 2).alias("right")
+    both.select("a", "b", "shift", "first", start.alias("start"), "left", right).mapInArrow(
+        _compared(shingle_words, width, percent), "a long, b long, at_a long, at_b long, n_a long, n_b long"
     ).distinct().write.parquet(f"{folder}/repeats")
     repeats = spark.read.parquet(f"{folder}/repeats")
 
@@ -227,7 +271,9 @@ def repeated_passages(
     roots = stars(repeats.select("a", "b"), f"{folder}/classes")
     rows = ids.join(roots, ids["row"] == roots["vertex"], "left").select("row", "doc_id", F.coalesce("root", "row").alias("root"))
     classes = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    sides = repeats.select("a", "b", F.col("at_a").alias("at"), "n").union(repeats.select("b", "a", "at_b", "n"))
+    sides = repeats.select("a", "b", F.col("at_a").alias("at"), F.col("n_a").alias("n")).union(
+        repeats.select("b", "a", "at_b", "n_b")
+    )
     other = ids.select(F.col("row").alias("b"), F.col("doc_id").alias("other_id"))
     found = (
         sides.join(other, "b")

@@ -46,8 +46,7 @@ def test_finds_planted_passages_only(documents):
     copy = " ".join(words(60))
     rows += [(500, copy), (501, copy), (501, copy), (None, copy), *TEXT_ROWS[:3]]
     got = {r.doc_id: r for r in repeated_passages(documents(rows)).collect()}
-    exact = {i for i, p in planted.items() if i < 60 or p == "hot"}
-    assert exact | {500, 501, None} <= set(got) <= set(planted) | {500, 501, None}
+    assert set(got) == set(planted) | {500, 501, None}
     assert len({got[i].class_id for i in planted if planted[i] == "hot"}) == 1
     assert all(got[i].class_id == i % 30 for i in range(60))
     assert got[501].class_id == 500 and [tuple(p) for p in got[501].passages] == [(0, 60)]
@@ -67,3 +66,18 @@ def test_passages_made_of_frequent_lines(documents):
     rows += [(6000 + i, " ".join([*words(40), *framed, *words(40)])) for i in range(2)]
     got = {r.doc_id: r.class_id for r in repeated_passages(documents(rows)).collect()}
     assert got == {5000 + i: 5000 for i in range(6)} | {6000: 6000, 6001: 6000}
+
+
+def test_changed_passages(documents):
+    rng = random.Random(3)
+
+    def words(n):
+        return [f"w{rng.randrange(100_000)}" for _ in range(n)]
+
+    rows = []
+    for i in range(0, 120, 4):
+        long, short = words(80), words(60)
+        pairs = (long, [*long[:39], "two", "changed", *long[41:]]), (short, [*short[:30], "inserted", *short[30:]])
+        rows += [(i + k, " ".join([*words(30), *part, *words(30)])) for k, part in enumerate(pairs[0] + pairs[1])]
+    got = {r.doc_id: r.class_id for r in repeated_passages(documents(rows)).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
