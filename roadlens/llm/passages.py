@@ -143,19 +143,19 @@ def _shingled(size: int):
     return shingled
 
 
-def _matched(left: np.ndarray, right: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
+def _matched(left: np.ndarray, right: np.ndarray, shift: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of equal shingles, each with the one nearest to ``shift`` places
-    on.  A match that no neighbour shares the shift of is chance."""
+    on, at most ``reach`` from there.  A match that no neighbour shares the shift of is chance."""
     low = np.uint64(0xFFFFFFFF)
     order = np.sort((right.astype(np.uint64) << np.uint64(32)) | np.arange(len(right), dtype=np.uint64))
     expected = np.clip(np.arange(len(left)) + shift, 0, None)
     at = np.searchsorted(order, (left.astype(np.uint64) << np.uint64(32)) | expected.astype(np.uint64))
-    place, distance = np.zeros(len(left), np.int64), np.full(len(left), len(left) + len(right) + abs(shift))
+    place, distance = np.zeros(len(left), np.int64), np.full(len(left), reach + 1)
     for near in (np.maximum(at - 1, 0), np.minimum(at, len(order) - 1)):
         there = (order[near] & low).astype(np.int64)
         closer = (order[near] >> np.uint64(32) == left) & (abs(there - expected) < distance)
         place[closer], distance[closer] = there[closer], abs(there - expected)[closer]
-    x = np.flatnonzero(distance < len(left) + len(right) + abs(shift))
+    x = np.flatnonzero(distance <= reach)
     moved = place[x] - x
     same = np.r_[False, moved[1:] == moved[:-1], False]
     kept = same[1:] | same[:-1]
@@ -171,7 +171,18 @@ def similar_stretches(
     missing."""
     if min(len(left), len(right)) < width:
         return []
-    x, y = _matched(left, right, shift)
+    x, y = _matched(left, right, shift, len(left) + len(right) + abs(shift))
+    # Where text repeats, the nearest match may be in another copy of it.
+    turns = np.flatnonzero(np.diff(y) <= 0)
+    shifts = {shift, *(y - x)[turns].tolist(), *(y - x)[turns + 1].tolist()}
+    matches = (_matched(left, right, s, width // 2) for s in shifts)
+    return sorted({found for x, y in matches for found in _stretches(left, right, x, y, width, percent)})
+
+
+def _stretches(
+    left: np.ndarray, right: np.ndarray, x: np.ndarray, y: np.ndarray, width: int, percent: int
+) -> list[tuple[int, int, int, int]]:
+    """The longest similar stretches among matches of ``x`` with ``y``."""
     # From match s to match e, enough agree if gain[e] >= gain[s] - spare.
     gain, spare = (100 + percent) * np.arange(len(x)) - percent * (x + y), 100 - percent
     # Text that the left one repeats leads back in the right one.
