@@ -95,12 +95,13 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts by kind and all spans."""
     found = personal_data.personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
     spans = F.col("spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *(
-            F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-            for kind in personal_data.BASE_KINDS
-        ),
+        *map(count, personal_data.BASE_KINDS),
         _sha256(personal_data.spans_text(spans, personal_data.BASE_KINDS)).alias("base_sha256"),
         personal_data.spans_text(spans).alias("spans"),
     )
