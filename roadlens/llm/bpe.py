@@ -154,3 +154,18 @@ def decode(docs: DataFrame, definition: str, tokens: str = "tokens") -> DataFram
         return packed.map(_vocabulary(shared.value).decode)
 
     return docs.withColumn("decoded", decoded(F.col(tokens)))
+
+
+def encode_and_decode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
+    """``docs`` with the packed ``tokens`` of each whole text and what they
+    are ``decoded`` to; each text is encoded once for both."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    @F.pandas_udf("tokens binary, decoded string")
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        vocabulary = _vocabulary(shared.value)
+        tokens = texts.map(vocabulary.encode)
+        return pd.DataFrame({"tokens": tokens, "decoded": tokens.map(vocabulary.decode)})
+
+    both = docs.withColumn("__coded", coded(F.col(text)))
+    return both.withColumns({"tokens": F.col("__coded.tokens"), "decoded": F.col("__coded.decoded")}).drop("__coded")

@@ -46,9 +46,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document and what they decode to."""
-    definition = bpe.read_vocabulary()
-    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), definition)
-    return bpe.decode(encoded, definition).select(
+    coded = bpe.encode_and_decode(_table(spark, folder, "documents").select("doc_id", "text"), bpe.read_vocabulary())
+    return coded.select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         _sha256(F.col("tokens")).alias("ids_sha256"),
