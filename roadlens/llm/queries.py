@@ -20,8 +20,12 @@ from roadlens.llm import (
     quality_model,
     quality_rules,
     sharding,
+    token_counts,
 )
 
+#: Documents of more tokens don't fit into one training sequence.
+TOKEN_LIMIT = 2048
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -124,3 +128,10 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     extracted = page_text.page_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for one
+    training sequence."""
+    counted = token_counts.token_counts(_table(spark, folder, "documents").select("doc_id", "text"), bpe.read_vocabulary())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
