@@ -11,7 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens import sources
 from roadlens.plans import approx, batch, exports, model
 from roadlens.plans import charges as charge_plans
-from roadlens.plans import coded, crashes, cubes, current, licences, people, quality, questions, timeline
+from roadlens.plans import (
+    coded,
+    crashes,
+    cubes,
+    current,
+    factors,
+    fair,
+    history,
+    licences,
+    people,
+    quality,
+    questions,
+    release,
+    timeline,
+)
 from roadlens.schema import CRASH_TABLES
 from roadlens.session import run_folder
 
@@ -526,3 +540,46 @@ def vehicle_age_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     from 1900 to the crash year plus one): distinct persons, persons killed
     and the kill rate. Persons are counted per unit first."""
     return licences.vehicle_age_outcomes(crash_table(spark, folder, "units"), crash_table(spark, folder, "persons"))
+
+
+def current_units_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest row of each unit, whole, with one rule for ties."""
+    return history.current_units_ties(crash_table(spark, folder, "units"))
+
+
+def unit_version_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every unit with the time it was valid, stored as a table
+    from which :func:`roadlens.plans.history.units_known_at` reads any state."""
+    out = out_dir or run_folder(spark, "unit_version_history")
+    history.store_history(crash_table(spark, folder, "units"), out)
+    return history.read_history(spark, out)
+
+
+def units_changed_between(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows to remove from and add to the current units of 1 December 2023 to
+    have those of 1 January 2024."""
+    return history.units_changed_between(crash_table(spark, folder, "units"))
+
+
+def casualties_known_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Casualties of each crash month as known at the end of each later month."""
+    return history.casualties_known_by_month(crash_table(spark, folder, "units"))
+
+
+def factor_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of contributing factors that at least one crash in 200 has,
+    and how often those crashes are fatal."""
+    return factors.factor_combinations(crash_table(spark, folder, "units"))
+
+
+def make_deaths_vs_expected(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths per make beside those expected for the same vehicles and persons."""
+    return fair.make_deaths_vs_expected(crash_table(spark, folder, "persons"), crash_table(spark, folder, "units"))
+
+
+def public_person_release(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Person outcomes without anyone who stands out, stored for publication."""
+    out = out_dir or run_folder(spark, "public_person_release")
+    table = release.public_person_release(crash_table(spark, folder, "persons"), crash_table(spark, folder, "units"))
+    table.write.parquet(out)
+    return spark.read.parquet(out)

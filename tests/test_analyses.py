@@ -1,7 +1,21 @@
 import pytest
 
 from roadlens import jobs
-from roadlens.plans import charges, crashes, cubes, current, licences, people, quality, questions, timeline
+from roadlens.plans import (
+    charges,
+    crashes,
+    cubes,
+    current,
+    factors,
+    fair,
+    history,
+    licences,
+    people,
+    quality,
+    questions,
+    release,
+    timeline,
+)
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -55,6 +69,13 @@ CASES = [
     (jobs.casualties_rollup_state_make, cubes.CASUALTIES_ROLLUP_STATE_MAKE_SQL),
     (jobs.exact_repeat_rows, quality.EXACT_REPEAT_ROWS_SQL),
     (jobs.column_profile, quality.COLUMN_PROFILE_SQL),
+    (jobs.current_units_ties, history.CURRENT_UNITS_TIES_SQL),
+    (jobs.unit_version_history, history.UNIT_VERSION_HISTORY_SQL),
+    (jobs.units_changed_between, history.UNITS_CHANGED_BETWEEN_SQL),
+    (jobs.casualties_known_by_month, history.CASUALTIES_KNOWN_BY_MONTH_SQL),
+    (jobs.factor_combinations, factors.FACTOR_COMBINATIONS_SQL),
+    (jobs.make_deaths_vs_expected, fair.MAKE_DEATHS_VS_EXPECTED_SQL),
+    (jobs.public_person_release, release.PUBLIC_PERSON_RELEASE_SQL),
 ]
 
 
