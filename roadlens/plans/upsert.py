@@ -31,7 +31,7 @@ from roadlens.schema import UNIT_KEY, struct_type
 _ARRIVING = "__arriving"
 BUCKET_COLUMN = "bucket"
 DEFAULT_BUCKETS = 64
-_COMMIT = "seq int, names string, buckets int, folders array<struct<bucket:int,folder:string>>"
+_COMMIT = "seq int, names string, buckets int, folders array<struct<bucket:int,folder:string>>, stream string"
 
 
 def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -58,12 +58,14 @@ def touched_buckets(batch: DataFrame, buckets: int) -> list[int]:
 
 class Commit(NamedTuple):
     """State of a store after a batch: ``names`` is a digest of all batch
-    names so far, and ``folders`` holds the folder of each bucket."""
+    names so far, ``folders`` holds the folder of each bucket, and ``stream``
+    the id of the stream that the batches come from, if any."""
 
     seq: int
     names: str
     buckets: int
     folders: dict[int, str]
+    stream: str | None = None
 
 
 def _extended(names: str, name: str) -> str:
@@ -92,7 +94,7 @@ def latest_commit(spark: SparkSession, store_dir: str, last: int | None = None)
     if path is None:
         return None
     r = spark.read.schema(_COMMIT).json(path).first()
-    return Commit(r.seq, r.names, r.buckets, {f.bucket: f.folder for f in r.folders})
+    return Commit(r.seq, r.names, r.buckets, {f.bucket: f.folder for f in r.folders}, r.stream)
 
 
 def read_buckets(spark: SparkSession, store_dir: str, folders: dict[int, str], schema: StructType) -> DataFrame:
@@ -126,8 +128,8 @@ def _apply(
             "rebalance", BUCKET_COLUMN
         ).write.partitionBy(BUCKET_COLUMN).parquet(f"{store_dir}/data/{folder}")
         folders |= dict.fromkeys(touched, folder)
-    commit = Commit(seq, _extended(commit.names, name), commit.buckets, folders)
-    entry = spark.createDataFrame([(*commit[:3], sorted(folders.items()))], _COMMIT).coalesce(1)
+    commit = Commit(seq, _extended(commit.names, name), commit.buckets, folders, commit.stream)
+    entry = spark.createDataFrame([(*commit[:3], sorted(folders.items()), commit.stream)], _COMMIT).coalesce(1)
     entry.write.mode("overwrite").json(f"{store_dir}/_commits/{seq:08d}")
     return commit
 
@@ -136,12 +138,18 @@ def apply_numbered(
     store_dir: str, number: int, batch: DataFrame, merge: Callable[..., DataFrame] = merge_batch
 ) -> None:
     """Merge the batch of this number, as a stream counts them, into the
-    store.  A batch that comes again changes nothing.
+    store.  A batch that comes again changes nothing.  A stream that starts with
+    a new checkpoint counts from 0 again, so that its rows would pass for batches
+    already merged; it is refused, and needs the old checkpoint or a new store.
 
     ``merge`` takes the stored rows of the touched buckets and the batch, and
     returns the rows to keep, in the columns of the batch."""
     store_dir = store_dir.rstrip("/")
     commit = latest_commit(batch.sparkSession, store_dir) or Commit(-1, "", DEFAULT_BUCKETS, {})
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if stream and commit.stream and stream != commit.stream:
+        raise ValueError(f"{store_dir} belongs to a stream with another checkpoint")
+    commit = commit._replace(stream=stream or commit.stream)
     if number > commit.seq:
         _apply(store_dir, commit, number, str(number), batch, merge)
 
