@@ -18,6 +18,7 @@ from roadlens.plans import (
     current,
     factors,
     fair,
+    followups,
     history,
     licences,
     people,
@@ -583,3 +584,16 @@ def public_person_release(spark: SparkSession, folder: str, out_dir: str | None
     table = release.public_person_release(crash_table(spark, folder, "persons"), crash_table(spark, folder, "units"))
     table.write.parquet(out)
     return spark.read.parquet(out)
+
+
+def crashes_soon_after_another(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes within two hours after another one with the same driver ZIP code,
+    as candidates for follow-on crashes."""
+    return followups.crashes_soon_after_another(crash_table(spark, folder, "units"), crash_table(spark, folder, "persons"))
+
+
+def crash_report_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The eight classic reports under the headers that their readers know, as
+    the files hold them: one row per field."""
+    out = out_dir or run_folder(spark, "crash_report_lines")
+    return batch.crash_report_lines(spark, folder, out, format="parquet")

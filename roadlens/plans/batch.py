@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from roadlens.operators.ranking import ranked_order
 from roadlens.plans import coded
-from roadlens.sources import load_crash_tables, read_report, write_report
+from roadlens.sources import load_crash_tables, read_report, report_fields, write_report
 
 # Analyses a report batch can run, by name.
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
@@ -38,28 +39,43 @@ class Report:
     """One report of a batch: the analysis to run, which loaded table plays
     each of its DataFrame arguments, the name of the report folder, extra
     keyword arguments, and optionally the report's columns as pairs of
-    (analysis column, header) to narrow and rename the result."""
+    (analysis column, header) to narrow and rename the result.  ``ranking``
+    names the measure and then the keys that order the lines."""
 
     analysis: str
     bindings: Mapping[str, str]
     name: str
     kwargs: Mapping[str, object] = field(default_factory=dict)
     columns: Sequence[tuple[str, str]] | None = None
+    ranking: Sequence[str] = ()
 
 
 # The classic eight reports, in their usual order.
 DEFAULT_REPORTS = (
     Report("male_fatalities", {"persons": "persons"}, "analytics_1"),
     Report("parked_motorcycles", {"units": "units"}, "analytics_2"),
-    Report("top_state_female_injuries", {"persons": "persons"}, "analytics_3"),
-    Report("makes_by_casualties", {"units": "units"}, "analytics_4"),
-    Report("top_body_ethnicity_pairs", {"units": "units", "persons": "persons"}, "analytics_5"),
-    Report("alcohol_zips_by_injuries", {"units": "units", "persons": "persons"}, "analytics_6"),
+    Report(
+        "top_state_female_injuries", {"persons": "persons"}, "analytics_3", ranking=("injuries", "DRVR_LIC_STATE_ID")
+    ),
+    Report("makes_by_casualties", {"units": "units"}, "analytics_4", ranking=("casualties", "VEH_MAKE_ID")),
+    Report(
+        "top_body_ethnicity_pairs",
+        {"units": "units", "persons": "persons"},
+        "analytics_5",
+        ranking=("n_rows", "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"),
+    ),
+    Report(
+        "alcohol_zips_by_injuries",
+        {"units": "units", "persons": "persons"},
+        "analytics_6",
+        ranking=("injuries", "DRVR_ZIP"),
+    ),
     Report("insured_high_damage_crashes", {"units": "units"}, "analytics_7"),
     Report(
         "commercial_speeding_makes",
         {"units": "units", "persons": "persons", "charges": "charges"},
         "analytics_8",
+        ranking=("n_charges", "VEH_MAKE_ID"),
     ),
 )
 
@@ -135,17 +151,17 @@ def run_reports(
     for r in reports:
         args = {role: tables[t] for role, t in r.bindings.items()}
         result = analyses[r.analysis](**args, **r.kwargs)
-        if r.columns is not None:
-            unknown = [c for c, _ in r.columns if c not in result.columns]
-            if unknown:
-                raise ValueError(f"{r.name}: {r.analysis} has no columns {unknown}")
-            result = result.select(*[F.col(c).alias(h) for c, h in r.columns])
-        results.append((r.name, result))
+        columns = [(c, c) for c in result.columns] if r.columns is None else r.columns
+        unknown = {*(c for c, _ in columns), *r.ranking} - set(result.columns)
+        if unknown:
+            raise ValueError(f"{r.name}: {r.analysis} has no columns {sorted(unknown)}")
+        results.append((r.name, result, columns, r.ranking))
     counts = []
-    for name, result in results:
+    for name, result, columns, ranking in results:
         path = f"{out_dir}/{name}"
-        write_report(result, path)
-        as_text = StructType([StructField(c, StringType()) for c in result.columns])
+        order = ranked_order(ranking[0], ranking[1:]) if ranking else ()
+        write_report(result, path, order=order, columns=[F.col(c).alias(h) for c, h in columns])
+        as_text = StructType([StructField(h, StringType()) for _, h in columns])
         counts.append(
             read_report(spark, path, as_text).agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("n_rows"))
         )
@@ -172,6 +188,16 @@ def crash_report_batch(
     return run_reports(spark, tables, reports, out_dir)
 
 
+def crash_report_lines(
+    spark: SparkSession, in_dir: str, out_dir: str, reports: Sequence[Report] | None = None, **options
+) -> DataFrame:
+    """Run the batch in its long-standing layout (or with these ``reports``) and
+    return every field of the files it wrote, by line and column."""
+    reports = classic_layout() if reports is None else reports
+    crash_report_batch(spark, in_dir, out_dir, reports, **options)
+    return reduce(DataFrame.unionByName, (report_fields(spark, f"{out_dir.rstrip('/')}/{r.name}", r.name) for r in reports))
+
+
 def _count_of(sql: str) -> str:
     return f"(SELECT count(*) FROM ({sql.strip()}))"
 
@@ -181,3 +207,20 @@ CRASH_REPORT_BATCH_SQL = " UNION ALL ".join(
     f"SELECT '{r.name}' AS report, {_count_of(getattr(coded, r.analysis.upper() + '_SQL'))} AS n_rows"
     for r in DEFAULT_REPORTS
 )
+
+
+def _fields_sql(report: Report) -> str:
+    """The header and the ranked lines of one report, field by field."""
+    sql = getattr(coded, report.analysis.upper() + "_SQL").strip()
+    order = ", ".join(
+        f'{c} {"ASC" if i else "DESC"} NULLS LAST' for i, c in enumerate(report.ranking)
+    )
+    line = f"CAST(row_number() OVER ({'ORDER BY ' + order if order else ''}) AS INTEGER)"
+    return " UNION ALL ".join(
+        f"SELECT '{report.name}' AS report, 0 AS line_nbr, {i} AS column_nbr, '{header}' AS value "
+        f"UNION ALL SELECT '{report.name}', {line}, {i}, CAST({column} AS VARCHAR) FROM ({sql})"
+        for i, (column, header) in enumerate(report.columns, 1)
+    )
+
+
+CRASH_REPORT_LINES_SQL = " UNION ALL ".join(_fields_sql(r) for r in classic_layout())

@@ -1,6 +1,6 @@
 """Readers and writers for crash tables and reports."""
 
-from roadlens.sources.reports import read_report, report_roundtrip, write_report
+from roadlens.sources.reports import read_report, report_fields, report_roundtrip, write_report
 from roadlens.sources.tables import (
     cap_rows,
     cast_known_columns,
@@ -15,6 +15,7 @@ from roadlens.sources.writers import format_roundtrip, read_table_back, write_ta
 
 __all__ = [
     "format_roundtrip",
+    "report_fields",
     "report_roundtrip",
     "table_load_report",
     "typed_load",

@@ -10,9 +10,9 @@ literally ``\\N`` is written with one more backslash, which reading takes away.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,14 +50,27 @@ def unescape_null_token(df: DataFrame, null_value: str = NULL_TOKEN) -> DataFram
     return _map_texts(df, lambda c: F.when(c.rlike(pattern), F.substring(c, 2, F.length(c))).otherwise(c))
 
 
-def write_report(df: DataFrame, path: str, sep: str = "\t", null_value: str = NULL_TOKEN) -> None:
-    """Replace the folder ``path`` with one delimited file of ``df``.
+def write_report(
+    df: DataFrame,
+    path: str,
+    sep: str = "\t",
+    null_value: str = NULL_TOKEN,
+    order: Sequence[Column] = (),
+    columns: Sequence[Column] | None = None,
+) -> None:
+    """Replace the folder ``path`` with one delimited file of ``df``, its lines in
+    the given ``order``, with these ``columns`` (default: all).
 
     The rows are gathered into one partition by a shuffle, so the stages
     that compute them keep their parallelism; only the final write is one
     task.  Meant for report-sized results.
     """
-    escape_null_token(df, null_value).repartition(1).write.mode("overwrite").options(**_text_options(sep, null_value)).csv(path)
+    lines = df.repartition(1)
+    if order:
+        lines = lines.sortWithinPartitions(*order)
+    if columns is not None:
+        lines = lines.select(*columns)
+    escape_null_token(lines, null_value).write.mode("overwrite").options(**_text_options(sep, null_value)).csv(path)
 
 
 def read_report(
@@ -75,6 +88,19 @@ def read_report(
     return unescape_null_token(reader.csv(path), null_value)
 
 
+def report_fields(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Every field of a report's file as it stands there: ``report`` (``name``),
+    ``line_nbr`` (0 is the header), ``column_nbr`` from 1 and ``value``."""
+    options = _text_options("\t", NULL_TOKEN) | {"header": "false", "multiLine": "true"}
+    lines = unescape_null_token(spark.read.options(**options).csv(path))
+    fields = lines.select(F.array(*lines.columns).alias("fields"), F.monotonically_increasing_id().alias("place"))
+    # A report is small, and its numbering needs the order of its lines.
+    numbered = fields.withColumn("line_nbr", F.row_number().over(Window.orderBy("place")) - 1)
+    return numbered.select("line_nbr", F.posexplode("fields").alias("at", "value")).select(
+        F.lit(name).alias("report"), "line_nbr", (F.col("at") + 1).alias("column_nbr"), "value"
+    )
+
+
 def report_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a report into ``path`` (replacing it) and read it back
     with the same options and schema."""

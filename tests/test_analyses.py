@@ -2,12 +2,14 @@ import pytest
 
 from roadlens import jobs
 from roadlens.plans import (
+    batch,
     charges,
     crashes,
     cubes,
     current,
     factors,
     fair,
+    followups,
     history,
     licences,
     people,
@@ -76,6 +78,8 @@ CASES = [
     (jobs.factor_combinations, factors.FACTOR_COMBINATIONS_SQL),
     (jobs.make_deaths_vs_expected, fair.MAKE_DEATHS_VS_EXPECTED_SQL),
     (jobs.public_person_release, release.PUBLIC_PERSON_RELEASE_SQL),
+    (jobs.crashes_soon_after_another, followups.CRASHES_SOON_AFTER_ANOTHER_SQL),
+    (jobs.crash_report_lines, batch.CRASH_REPORT_LINES_SQL),
 ]
 
 
