@@ -4,15 +4,17 @@ Every few consecutive words (a gram) of a text that also stand in a template
 vote for a *diagonal*: the word at which the template would have to start.  A
 notice copied whole puts all its votes on one diagonal; each inserted or missing
 word moves the rest to the next one, so neighbouring diagonals are merged.  A
-span counts once enough of the template's grams are found on it, and all of them
-for short phrases, which are then word for word the same.  One changed word breaks
+span counts once enough different grams of the template are found on it, and all
+of them for short phrases, which are then word for word the same; a gram that the
+text repeats counts once.  One changed word breaks
 most grams of a short notice, so these have shorter grams and a lower share, but
 must hold their distinctive words.
 
 Tasks keep only grams that some template has; the join to template positions,
 the votes and the merging run in Spark.  Templates are a small fixed table.
 
-Defined cases: a NULL text has no words; repeated rows each get their result.
+Defined cases: a NULL text has no words; repeated rows each get their result; an
+empty table gives an empty result; further columns play no part.
 """
 
 from __future__ import annotations
@@ -129,20 +131,16 @@ def licence_spans(rows: DataFrame, templates: tuple[Template, ...]) -> DataFrame
         .withColumn("diagonal", F.col("at") - F.col("position"))
     )
     of_text = ["doc", "version", "template"]
-    bit = F.expr("shiftleft(1L, position)")
-    diagonals = votes.groupBy(*of_text, "label", "exact", "required", "n", "diagonal").agg(
-        F.count("*").alias("votes"), F.bit_or(bit).alias("places")
-    )
+    bit = F.expr("shiftleft(1L, position)")  # only read for short notices
     in_order = Window.partitionBy(*of_text).orderBy("diagonal")
     slack = F.when(F.col("exact"), 0).otherwise(SLACK)
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > slack, F.lit(True))
     spans = (
-        diagonals.withColumn("apart", apart.cast("int"))
+        votes.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(in_order))
         .groupBy(*of_text, "label", "exact", "required", "n", "span")
-        .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.bit_or("places").alias("places"))
-        .withColumn("votes", F.when(F.col("required") > 0, F.bit_count("places")).otherwise(F.col("votes")))
-        .withColumn("cover", F.least(F.col("votes") / F.col("n"), F.lit(1.0)))
+        .agg(F.min("diagonal").alias("start"), F.count_distinct("position").alias("votes"), F.bit_or(bit).alias("places"))
+        .withColumn("cover", F.col("votes") / F.col("n"))
     )
     least = F.when(F.col("exact"), 1.0).when(F.col("required") > 0, SHORT_COVER).otherwise(MIN_COVER)
     return spans.where((F.col("cover") >= least) & (F.col("places").bitwiseAND(F.col("required")) == F.col("required")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -25,12 +26,14 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Open elements that the start of a like one closes.
 _CLOSES = {x: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}) for x in group}
-_DEEPEST = 64
+#: Longest path that a block carries as it is.
+_DEEP = 64
 
 
 class Block(NamedTuple):
-    """``path`` has a tuple for each open element: its tag, then the words of
-    its class, id and role.  ``linked`` counts characters inside links."""
+    """``path`` has a tuple for each open element: its tag, then the first dozen
+    words of its class, id and role.  On a very deep path like elements stand
+    once, so that it stays short.  ``linked`` counts characters inside links."""
 
     path: tuple[tuple[str, ...], ...]
     text: str
@@ -47,6 +50,8 @@ def blocks(html: str | None) -> list[Block]:
     blank, and character references are decoded."""
     out: list[Block] = []
     path: list[tuple[str, ...]] = []
+    unlike: list[tuple[tuple[str, ...], ...]] = []  # for each of them, the different ones down to it
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     linked, in_link, done = 0, False, 0
     html = html or ""
@@ -55,10 +60,16 @@ def blocks(html: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split()) if pieces else ""
         if text:
-            out.append(Block(tuple(path), text, linked))
+            out.append(Block(tuple(path) if len(path) <= _DEEP else (*unlike[-1], path[-1]), text, linked))
         pieces.clear()
         linked = 0
 
+    def close_element() -> str:
+        tag = path.pop()[0]
+        unlike.pop()
+        opened[tag] -= 1
+        return tag
+
     for token in _TOKEN.finditer(html):
         if token.start() > done:
             pieces.append(html[done : token.start()])
@@ -76,15 +87,16 @@ def blocks(html: str | None) -> list[Block]:
         close_block()
         in_link = False
         if token["end"]:
-            for i in range(len(path) - 1, -1, -1):
-                if path[i][0] == tag:
-                    del path[i:]
-                    break
+            if opened[tag]:
+                while close_element() != tag:
+                    pass
         elif tag not in VOID:
             if path and path[-1][0] in _CLOSES.get(tag, ()) or path and path[-1][0] == "p":
-                path.pop()
-            if len(path) < _DEEPEST:
-                path.append(_element(tag, token["attributes"]))
+                close_element()
+            element, above = _element(tag, token["attributes"]), unlike[-1] if unlike else ()
+            unlike.append(above if element in above or len(above) == _DEEP else (*above, element))
+            path.append(element)
+            opened[tag] += 1
     if done < len(html):
         pieces.append(html[done:])
     close_block()

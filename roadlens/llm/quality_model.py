@@ -5,9 +5,10 @@ histograms of each statistic, over all labelled documents up to a bound.  The
 trees are then flattened into a few arrays, and whole batches of documents walk
 down all trees at once in numpy.
 
-Defined cases: a NULL text has the statistics of an empty one; without labels
-of both classes every document gets the share of label 1, or 0.5 without any;
-a label counts for every row with its id; rows without an id only get scores.
+Defined cases: a NULL text has the statistics of an empty one; without labelled
+documents of both classes every document gets the share of label 1, or 0.5
+without any label; a label counts for every row with its id; rows without an id
+only get scores; an empty table gives an empty result; further columns play no part.
 """
 
 from __future__ import annotations
@@ -91,7 +92,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, text: str = "text", max_e
     sampled = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     examples = rows.join(sampled, "doc_id").select("features", "label")
     examples.write.parquet(f"{path}-examples")
-    model = spark.sparkContext.broadcast(train(spark.read.parquet(f"{path}-examples")))
+    examples = spark.read.parquet(f"{path}-examples")
+    found = [r.label for r in examples.select("label").distinct().collect()]
+    if len(found) < 2:
+        return rows.select("doc_id", F.lit(float(found[0]) if found else ones / count).alias("score"))
+    model = spark.sparkContext.broadcast(train(examples))
 
     @F.pandas_udf(DoubleType())
     def score(features: pd.Series) -> pd.Series:

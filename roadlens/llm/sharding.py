@@ -12,7 +12,8 @@ than a whole shard is split over several, since no shard could hold it.
 
 Defined cases: a NULL text is empty; every row has a base size, so empty texts
 are spread too; repeated rows are counted one by one; an empty table gives an
-empty result.
+empty result; further columns stay, but those named like a column of the result
+are replaced.
 """
 
 from __future__ import annotations
@@ -123,23 +124,22 @@ def shard(docs: DataFrame, shards: int, text: str = "text", base_bytes: int = 16
     large = rows.groupBy("__group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > most)
     # One larger than a shard is split into tenths of a shard; its rows are dealt by their ids.
     tenths = F.ceil(F.col("bytes") * 10 * shards / max(1, total)).cast("int")
-    large = large.select("__group", F.when(F.col("bytes") * shards > total, tenths).otherwise(1).alias("parts"))
+    large = large.select("__group", F.when(F.col("bytes") * shards > total, tenths).otherwise(1).alias("__parts"))
     spread = F.pmod(F.xxhash64("__group", F.lit(1)), F.lit(shards * PARCELS_PER_SHARD))
-    part = F.pmod(F.xxhash64(order, "__group"), F.col("parts"))
-    parcel = F.when(F.col("parts").isNull(), F.struct(F.lit(0).cast("long").alias("group"), spread.alias("part")))
+    part = F.pmod(F.xxhash64(order, "__group"), F.col("__parts"))
+    parcel = F.when(F.col("__parts").isNull(), F.struct(F.lit(0).cast("long").alias("group"), spread.alias("part")))
     parcel = parcel.otherwise(F.struct(F.col("__group").alias("group"), part.alias("part")))
-    dealt = rows.join(F.broadcast(large), "__group", "left").withColumn("__parcel", parcel).drop("parts", "__group")
+    dealt = rows.join(F.broadcast(large), "__group", "left").withColumn("__parcel", parcel).drop("__parts", "__group")
 
     sizes = dealt.groupBy("__parcel").agg(F.sum("size").alias("bytes")).collect()
     sizes.sort(key=lambda r: (-r.bytes, r["__parcel"]))
     bins = packed([r.bytes for r in sizes], shards)
     plan = spark.createDataFrame(
-        [(*r["__parcel"], b) for r, b in zip(sizes, bins or [], strict=True)], "group long, part long, shard int"
+        [(*r["__parcel"], b) for r, b in zip(sizes, bins or [], strict=True)], "__of_group long, __of_part long, shard int"
     )
-    placed = dealt.join(
-        F.broadcast(plan), (F.col("__parcel.group") == plan["group"]) & (F.col("__parcel.part") == plan["part"])
-    )
-    return _numbered(placed.drop("__parcel", "group", "part"), order)
+    same = (F.col("__parcel.group") == F.col("__of_group")) & (F.col("__parcel.part") == F.col("__of_part"))
+    placed = dealt.join(F.broadcast(plan), same)
+    return _numbered(placed.drop("__parcel", "__of_group", "__of_part"), order)
 
 
 def _numbered(placed: DataFrame, order: str) -> DataFrame:

@@ -38,6 +38,12 @@ def test_notices_with_small_changes(documents):
     assert got[2] == (["mit"], 1.0) and got[3] == ([], 0.0)
 
 
+def test_repeated_words_are_no_notice(documents):
+    rows = ["NC 4.0 " * 6, "of this software " * 40, "of this software " * 40 + "licensed under CC BY-NC 4.0"]
+    got = licence_notices(documents(rows)).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == [[], [], ["cc-by", "cc-by-nc"]]
+
+
 def test_short_notices_in_other_words(documents):
     wordings = {
         "licensed under the Apache License 2.0": ["apache-2.0"],

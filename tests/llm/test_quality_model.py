@@ -34,3 +34,6 @@ def test_odd_tables(spark, documents):
     one = spark.createDataFrame([(4, 1), (None, 0), (5, None)], "doc_id long, label int")
     assert {r.score for r in quality_scores(documents(TEXT_ROWS), one).collect()} == {1.0}
     assert quality_scores(documents([]), none).count() == 0
+    both = spark.createDataFrame([(1, 0), (-7, 1)], "doc_id long, label int")
+    assert quality_scores(documents([]), both).count() == 0
+    assert {r.score for r in quality_scores(documents([(1, "a text")]), both).collect()} == {0.0}

@@ -49,6 +49,15 @@ def test_rows_fill_shards(documents):
     assert shard(documents([]), 4).count() == 0
 
 
+def test_columns_of_any_name_stay(documents):
+    docs = documents([(i, f"text {i}") for i in range(20)])
+    for name in ("group", "part", "parts", "bytes", "count"):
+        docs = docs.withColumn(name, docs.doc_id + 1)
+    out = shard(docs, 3).collect()
+    assert len(out) == 20
+    assert all(r[name] == r.doc_id + 1 for r in out for name in ("group", "part", "parts", "bytes", "count"))
+
+
 def test_groups_that_fit_a_shard_stay_whole(documents):
     rows = [(f"group {g}").ljust(84) for g, n in enumerate((900, 700, 500)) for _ in range(n)]
     rows += [f"single {i}".ljust(84) for i in range(1900)]  # four shards of 1000 rows
