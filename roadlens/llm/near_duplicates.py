@@ -206,21 +206,26 @@ def _linked_to_hubs(
     hubs of crowded regions add."""
     spark = members.sparkSession
     linked = stars(links, f"{folder}/components")
-    sized = members.join(vertices.select("vertex", "n_shingles"), "vertex")
+    # One row for each document with its regions, at most one in each order.
+    regions = members.groupBy("vertex").agg(F.collect_set("region").alias("regions"))
+    regions.join(vertices.select("vertex", "n_shingles"), "vertex").write.parquet(f"{folder}/members")
+    sized = spark.read.parquet(f"{folder}/members")
     tried: list[str] = []
     for number in itertools.count():
         degrees = links.select(F.explode(F.array("a", "b")).alias("vertex")).groupBy("vertex").agg(F.count("*").alias("degree"))
         placed = sized.join(linked, "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
         able = placed.join(degrees, "vertex")
         if tried:
-            able = able.join(spark.read.parquet(*tried).select("region", F.col("hub.vertex").alias("vertex")), ["region", "vertex"], "left_anti")
+            before = spark.read.parquet(*tried).groupBy(F.col("hub.vertex").alias("vertex")).agg(F.collect_set("region").alias("done"))
+            left = F.when(F.col("done").isNull(), F.col("regions")).otherwise(F.array_except("regions", "done"))
+            able = able.join(before, "vertex", "left").withColumn("regions", left)
         # The best of each lot: partial maxima, so that no region is sorted.
         lot = F.pmod(F.xxhash64("vertex", F.lit(number)), F.lit(HUBS))
         best = F.max(F.struct("degree", "vertex", "n_shingles", "root")).alias("hub")
         tried.append(f"{folder}/hubs/{number}")
-        able.groupBy("region", lot.alias("lot")).agg(best).write.parquet(tried[-1])
+        able.withColumn("region", F.explode("regions")).groupBy("region", lot.alias("lot")).agg(best).write.parquet(tried[-1])
         size, other = F.col("n_shingles"), F.col("hub.n_shingles")
-        pairs = placed.join(spark.read.parquet(tried[-1]), "region").where(
+        pairs = placed.withColumn("region", F.explode("regions")).join(spark.read.parquet(tried[-1]), "region").where(
             (F.col("root") != F.col("hub.root")) & (F.least(size, other) * 100 >= F.greatest(size, other) * 80)
         )
         pairs = pairs.select(F.least("vertex", "hub.vertex").alias("a"), F.greatest("vertex", "hub.vertex").alias("b"))
@@ -230,8 +235,35 @@ def _linked_to_hubs(
         if added.isEmpty():
             return linked
         links = links.union(added)
-        edges = linked.select(F.col("vertex").alias("a"), F.col("root").alias("b")).union(added)
-        linked = stars(edges, f"{folder}/components-{number}")
+        linked = _joined(linked, added, f"{folder}/components-{number}")
+
+
+def _joined(linked: DataFrame, added: DataFrame, folder: str) -> DataFrame:
+    """Components after more links: only the roots that these touch are joined."""
+    edges = added
+    for end in ("a", "b"):
+        roots = linked.select(F.col("vertex").alias(end), "root")
+        edges = edges.join(roots, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    merged = stars(edges, f"{folder}/roots")
+    moved = linked.join(merged.select(F.col("vertex").alias("root"), F.col("root").alias("least")), "root", "left")
+    moved = moved.select("vertex", F.coalesce("least", "root").alias("root"))
+    moved.union(merged).write.parquet(f"{folder}/all")
+    return linked.sparkSession.read.parquet(f"{folder}/all")
+
+
+def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends are in different components.  Each document
+    gathers its few partners, so the joins make one row for a document and not
+    one for a pair."""
+    own = F.coalesce("root", "vertex").alias("root")
+    firsts = pairs.groupBy(F.col("a").alias("vertex")).agg(F.collect_list("b").alias("partners"))
+    told = firsts.join(joined, "vertex", "left").select(
+        F.struct(F.col("vertex").alias("a"), own).alias("partner"), F.explode("partners").alias("vertex")
+    )
+    seconds = told.groupBy("vertex").agg(F.collect_list("partner").alias("partners"))
+    named = seconds.join(joined, "vertex", "left").select("vertex", own, "partners")
+    others = named.select(F.col("vertex").alias("b"), F.expr("filter(partners, p -> p.root != root)").alias("partners"))
+    return others.select(F.explode("partners.a").alias("a"), "b")
 
 
 def near_duplicates(
@@ -290,15 +322,12 @@ def near_duplicates(
     # only those that could still join two components need comparing.
     ends = candidates.select("a", "b", "met", F.explode(F.array("a", "b")).alias("end"))
     by_end = Window.partitionBy("end").orderBy(F.desc("met"), F.xxhash64("a", "b"))
-    strongest = ends.withColumn("place", F.row_number().over(by_end)).where(F.col("place") <= STRONGEST)
-    strongest.select("a", "b").distinct().write.parquet(f"{folder}/strongest")
-    confirmed(spark.read.parquet(f"{folder}/strongest")).write.parquet(f"{folder}/links/first")
+    ranked = ends.withColumn("place", F.row_number().over(by_end)).groupBy("a", "b").agg(F.min("place").alias("place"))
+    ranked.write.parquet(f"{folder}/ranked")
+    ranked = spark.read.parquet(f"{folder}/ranked")
+    confirmed(ranked.where(F.col("place") <= STRONGEST)).write.parquet(f"{folder}/links/first")
     joined = stars(spark.read.parquet(f"{folder}/links/first"), f"{folder}/joined")
-    apart = candidates.select("a", "b").join(spark.read.parquet(f"{folder}/strongest"), ["a", "b"], "left_anti")
-    for end in ("a", "b"):
-        roots = joined.select(F.col("vertex").alias(end), F.col("root").alias(f"{end}_root"))
-        apart = apart.join(roots, end, "left").withColumn(f"{end}_root", F.coalesce(f"{end}_root", end))
-    confirmed(apart.where("a_root != b_root").select("a", "b")).write.parquet(f"{folder}/links/others")
+    confirmed(_apart(ranked.where(F.col("place") > STRONGEST), joined)).write.parquet(f"{folder}/links/others")
 
     links = spark.read.parquet(f"{folder}/links/first", f"{folder}/links/others")
     linked = _linked_to_hubs(members, vertices, links, confirmed, folder)
