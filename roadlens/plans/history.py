@@ -36,29 +36,29 @@ def unit_versions(units: DataFrame) -> DataFrame:
 
     The next arrival is looked up within the day, and for a day's last version
     among the first arrivals of days.  So a unit that is re-sent without end is
-    spread over many tasks by its days."""
+    spread over many tasks by its days.  Whole rows are dealt out once, by day and
+    unit; the next day's arrival joins them as a row without a load time."""
     day = utc_date("LOAD_TS")
-    row = whole_row(units)
-    versions = units.groupBy(*UNIT_KEY, "LOAD_TS").agg(F.max(row).alias("row")).withColumn("day", day)
-    days = units.groupBy(*UNIT_KEY, day.alias("day")).agg(F.min("LOAD_TS").alias("first"))
     by_day = Window.partitionBy(*UNIT_KEY).orderBy("day")
-    following = days.select(*UNIT_KEY, "day", F.lead("first").over(by_day).alias("next_day"))
-    within = Window.partitionBy(*UNIT_KEY, "day").orderBy("LOAD_TS")
-    same_day = F.lead("LOAD_TS").over(within)
-    named = [c if c in UNIT_KEY else F.col(f"row.{c}").alias(c) for c in units.columns]
-    return (
-        versions.withColumn("same_day", same_day)
-        .join(following, [*UNIT_KEY, "day"], "left")
-        .select(*named, F.coalesce("same_day", "next_day").alias("valid_to"))
+    days = units.groupBy(*UNIT_KEY, day.alias("day")).agg(F.min("LOAD_TS").alias("first"))
+    following = days.select(*UNIT_KEY, "day", F.lead("first").over(by_day).alias("next_day")).dropna()
+    rows = units.withColumn("day", day).unionByName(following, allowMissingColumns=True)
+    versions = (
+        rows.repartitionByRange("day", *UNIT_KEY)
+        .groupBy("day", *UNIT_KEY, "LOAD_TS")
+        .agg(F.max(whole_row(units)).alias("row"), F.max("next_day").alias("next_day"))
     )
+    within = Window.partitionBy("day", *UNIT_KEY).orderBy("LOAD_TS")
+    valid_to = F.coalesce(F.lead("LOAD_TS").over(within), F.max("next_day").over(within))
+    named = [c if c in UNIT_KEY else F.col(f"row.{c}").alias(c) for c in units.columns]
+    return versions.withColumn("valid_to", valid_to).where("next_day IS NULL").select(*named, "valid_to")
 
 
 def store_history(units: DataFrame, path: str) -> None:
     """Write all versions to a new table at ``path``, in folders by month of
     arrival, so that reading an early state skips what arrived later."""
     versions = unit_versions(units).withColumn("arrived", month_start(utc_date("LOAD_TS")))
-    ranged = versions.repartitionByRange("arrived", *UNIT_KEY).sortWithinPartitions("arrived")
-    ranged.write.partitionBy("arrived").parquet(path)
+    versions.write.partitionBy("arrived").parquet(path)  # a task holds few days, so few months
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

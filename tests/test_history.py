@@ -2,6 +2,7 @@
 All rows are made up for the tests."""
 
 import datetime as dt
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -47,6 +48,14 @@ def test_open_versions_are_the_current_units(spark, units, stored):
     assert latest.where("CRASH_ID = 2 AND UNIT_NBR = 1").first().DEATH_CNT == 9
 
 
+def test_whole_versions_are_shuffled_once(spark):
+    plan = history.unit_versions(rows_df(spark, "units", [unit(1, 1)]))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    inputs = re.findall(r"^\(\d+\) Exchange\s*\nInput \[\d+\]: (.*)$", plan, re.M)
+    assert sum("VEH_MAKE_ID#" in x for x in inputs) == 1 and not any("row#" in x for x in inputs)
+
+
 def test_changes_bring_an_earlier_state_up_to_date(spark, units, stored):
     since, until = later(15), later(45)
     before, after = (history.units_known_at(spark, stored, at) for at in (since, until))
