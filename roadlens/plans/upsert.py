@@ -5,9 +5,11 @@ keyed by (CRASH_ID, UNIT_NBR): an unseen key is inserted, and a stored key
 is replaced by an arriving row whose LOAD_TS is later than or equal to the
 stored one; within a batch the latest row per key wins.
 
-Rows are kept in hash buckets of the unit key.  A merge reads only the buckets
-its batch touches and writes each of them once, to a new folder of that batch.
-The batch's commit entry then names the current folder of every bucket.
+Rows are kept in hash buckets of the unit key.  A batch writes its latest rows to
+a new folder, beside the earlier folders of the buckets it touches.  A bucket that
+has several folders already is merged with the batch into the new one.  So a
+stored row is not written again for each batch, and readers have few folders of a
+bucket to merge.  The batch's commit entry names the folders of every bucket.
 Readers follow the latest entry alone, so a folder without an entry, as a
 stopped run leaves it, is never seen, and the batch is applied again on
 restart.  Folders that no entry names any more are left to the owner's
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,21 +30,26 @@ from pyspark.sql.types import StructType
 from roadlens.operators import latest_per_key
 from roadlens.schema import UNIT_KEY, struct_type
 
-_ARRIVING = "__arriving"
+ARRIVED = "__arrived"
 BUCKET_COLUMN = "bucket"
+_PART = "__part"
 DEFAULT_BUCKETS = 64
+#: Tasks that may share the rows of one bucket.
+_PARTS = 8
+#: Folders that a bucket has before they are merged.
+MOST_FOLDERS = 4
+#: A row counts by its load time, and of those loaded at the same time the one
+#: of the last batch does.
+LATEST = ("LOAD_TS", ARRIVED)
 _COMMIT = "seq int, names string, buckets int, folders array<struct<bucket:int,folder:string>>, stream string"
 
 
-def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The stored rows after merging ``batch``: per key the row with the
-    greatest LOAD_TS, an arriving row winning a tie with the stored one."""
-    columns = batch.columns
-    arriving = batch.withColumn(_ARRIVING, F.lit(1))
-    both = arriving if stored is None else stored.select(*columns).withColumn(_ARRIVING, F.lit(0)).unionByName(arriving)
-    ordered = both.select(*UNIT_KEY, F.struct("LOAD_TS", _ARRIVING).alias("__order"),
-                          *[c for c in columns if c not in UNIT_KEY])
-    return latest_per_key(ordered, UNIT_KEY, "__order").select(*columns)
+def merged(rows: DataFrame, order: Sequence[str] = LATEST, key: Sequence[str] = UNIT_KEY) -> DataFrame:
+    """Per key the row that is greatest by ``order``, then by its other columns.
+    The number of its batch, in ``ARRIVED``, is left out."""
+    columns = [c for c in rows.columns if c != ARRIVED]
+    ordered = rows.select(*key, F.struct(*order).alias("__order"), *[c for c in columns if c not in key])
+    return latest_per_key(ordered, key, "__order").select(*columns)
 
 
 def unit_bucket(buckets: int) -> Column:
@@ -58,13 +65,13 @@ def touched_buckets(batch: DataFrame, buckets: int) -> list[int]:
 
 class Commit(NamedTuple):
     """State of a store after a batch: ``names`` is a digest of all batch
-    names so far, ``folders`` holds the folder of each bucket, and ``stream``
-    the id of the stream that the batches come from, if any."""
+    names so far, ``folders`` holds the folders of each bucket, oldest first, and
+    ``stream`` the id of the stream that the batches come from, if any."""
 
     seq: int
     names: str
     buckets: int
-    folders: dict[int, str]
+    folders: dict[int, tuple[str, ...]]
     stream: str | None = None
 
 
@@ -94,15 +101,22 @@ def latest_commit(spark: SparkSession, store_dir: str, last: int | None = None)
     if path is None:
         return None
     r = spark.read.schema(_COMMIT).json(path).first()
-    return Commit(r.seq, r.names, r.buckets, {f.bucket: f.folder for f in r.folders}, r.stream)
+    folders: dict[int, tuple[str, ...]] = {}
+    for f in r.folders:
+        folders[f.bucket] = (*folders.get(f.bucket, ()), f.folder)
+    return Commit(r.seq, r.names, r.buckets, folders, r.stream)
 
 
-def read_buckets(spark: SparkSession, store_dir: str, folders: dict[int, str], schema: StructType) -> DataFrame:
-    """Rows of these buckets, each read from the folder given for it."""
+def read_buckets(
+    spark: SparkSession, store_dir: str, folders: dict[int, tuple[str, ...]], schema: StructType
+) -> DataFrame:
+    """All rows in the given folders of these buckets, with the number of the
+    batch that wrote them."""
     if not folders:
-        return spark.createDataFrame([], schema)
-    paths = [f"{store_dir}/data/{folder}/{BUCKET_COLUMN}={bucket}" for bucket, folder in sorted(folders.items())]
-    return spark.read.schema(schema).parquet(*paths)
+        return spark.createDataFrame([], schema).withColumn(ARRIVED, F.lit(0))
+    paths = [f"{store_dir}/data/{folder}/{BUCKET_COLUMN}={b}" for b, named in sorted(folders.items()) for folder in named]
+    number = F.regexp_extract("_metadata.file_path", rf"/data/(\d+)-[^/]*/{BUCKET_COLUMN}=\d+/[^/]*$", 1)
+    return spark.read.schema(schema).parquet(*paths).withColumn(ARRIVED, number.cast("int"))
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -110,40 +124,53 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     A batch being applied meanwhile changes nothing that this reads."""
     store_dir = store_dir.rstrip("/")
     commit = latest_commit(spark, store_dir)
-    return read_buckets(spark, store_dir, commit.folders if commit else {}, struct_type("units"))
+    folders = commit.folders if commit else {}
+    several = {b: named for b, named in folders.items() if len(named) > 1}
+    single = {b: named for b, named in folders.items() if len(named) == 1}
+    rows = read_buckets(spark, store_dir, single, struct_type("units")).drop(ARRIVED)
+    return rows.unionByName(merged(read_buckets(spark, store_dir, several, rows.schema))) if several else rows
 
 
 def _apply(
-    store_dir: str, commit: Commit, seq: int, name: str, batch: DataFrame, merge: Callable[..., DataFrame]
+    store_dir: str, commit: Commit, seq: int, name: str, batch: DataFrame, order: Sequence[str], most_folders: int
 ) -> Commit:
     """Merge one batch into the state that ``commit`` describes."""
     spark = batch.sparkSession
     touched = touched_buckets(batch, commit.buckets)
     folders = dict(commit.folders)
     if touched:
-        stored = read_buckets(spark, store_dir, {b: folders[b] for b in touched if b in folders}, batch.schema)
+        full = {b: folders[b] for b in touched if len(folders.get(b, ())) >= most_folders}
         folder = f"{seq:08d}-{uuid.uuid4().hex}"
-        # Rebalancing gives a large bucket several tasks and files.
-        merge(stored, batch).withColumn(BUCKET_COLUMN, unit_bucket(commit.buckets)).hint(
-            "rebalance", BUCKET_COLUMN
-        ).write.partitionBy(BUCKET_COLUMN).parquet(f"{store_dir}/data/{folder}")
-        folders |= dict.fromkeys(touched, folder)
+        rows = batch.withColumn(ARRIVED, F.lit(seq))
+        if full:
+            rows = read_buckets(spark, store_dir, full, batch.schema).unionByName(rows)
+        # Rows travel once, dealt out so that a key is in one task and a bucket in few.
+        part = F.pmod(F.hash(*UNIT_KEY), F.lit(_PARTS))
+        dealt = rows.withColumns({BUCKET_COLUMN: unit_bucket(commit.buckets), _PART: part}).repartition(BUCKET_COLUMN, _PART)
+        latest = merged(dealt, order, [BUCKET_COLUMN, _PART, *UNIT_KEY]).drop(_PART)
+        latest.write.partitionBy(BUCKET_COLUMN).parquet(f"{store_dir}/data/{folder}")
+        folders |= {b: (folder,) if b in full else (*folders.get(b, ()), folder) for b in touched}
     commit = Commit(seq, _extended(commit.names, name), commit.buckets, folders, commit.stream)
-    entry = spark.createDataFrame([(*commit[:3], sorted(folders.items()), commit.stream)], _COMMIT).coalesce(1)
+    listed = [(b, folder) for b, named in sorted(folders.items()) for folder in named]
+    entry = spark.createDataFrame([(*commit[:3], listed, commit.stream)], _COMMIT).coalesce(1)
     entry.write.mode("overwrite").json(f"{store_dir}/_commits/{seq:08d}")
     return commit
 
 
 def apply_numbered(
-    store_dir: str, number: int, batch: DataFrame, merge: Callable[..., DataFrame] = merge_batch
+    store_dir: str,
+    number: int,
+    batch: DataFrame,
+    order: Sequence[str] = LATEST,
+    most_folders: int = MOST_FOLDERS,
 ) -> None:
     """Merge the batch of this number, as a stream counts them, into the
     store.  A batch that comes again changes nothing.  A stream that starts with
     a new checkpoint counts from 0 again, so that its rows would pass for batches
     already merged; it is refused, and needs the old checkpoint or a new store.
 
-    ``merge`` takes the stored rows of the touched buckets and the batch, and
-    returns the rows to keep, in the columns of the batch."""
+    ``order`` names the columns by which the greatest row of a unit is kept.  With
+    ``most_folders`` 1, each bucket is merged at once and has one row per unit."""
     store_dir = store_dir.rstrip("/")
     commit = latest_commit(batch.sparkSession, store_dir) or Commit(-1, "", DEFAULT_BUCKETS, {})
     stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -151,7 +178,7 @@ def apply_numbered(
         raise ValueError(f"{store_dir} belongs to a stream with another checkpoint")
     commit = commit._replace(stream=stream or commit.stream)
     if number > commit.seq:
-        _apply(store_dir, commit, number, str(number), batch, merge)
+        _apply(store_dir, commit, number, str(number), batch, order, most_folders)
 
 
 def apply_batches(
@@ -183,5 +210,5 @@ def apply_batches(
     last = len(batches) if stop_after is None else min(len(batches), commit.seq + 1 + stop_after)
     for seq in range(commit.seq + 1, last):
         name, batch = batches[seq]
-        commit = _apply(store_dir, commit, seq, name, batch.select(*columns), merge_batch)
+        commit = _apply(store_dir, commit, seq, name, batch.select(*columns), LATEST, MOST_FOLDERS)
     return read_store(spark, store_dir)

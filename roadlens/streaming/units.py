@@ -129,12 +129,6 @@ _DAY_COUNTS = ("n_units", "deaths", "injuries")
 _DAY_TOTALS = "day int, n_units long, deaths long, injuries long, changed boolean"
 
 
-def _latest_version(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Per unit the greatest version by load time, then deaths, injuries and
-    day, so that the choice does not depend on where batches begin."""
-    return latest_per_key(stored.unionByName(arriving), UNIT_KEY, "load_us").select(*arriving.columns)
-
-
 def start_daily_casualties(
     arrivals: DataFrame, out_dir: str, checkpoint_dir: str, trigger: Mapping[str, object] | None = None
 ) -> StreamingQuery:
@@ -163,14 +157,16 @@ def start_daily_casualties(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        upsert.apply_numbered(store, batch_id, batch, _latest_version)
+        # Versions loaded at the same time count by deaths, injuries and day, so
+        # that the choice does not depend on where batches begin.
+        upsert.apply_numbered(store, batch_id, batch, ["load_us"], most_folders=1)
         after = upsert.latest_commit(spark, store, batch_id).folders
         earlier = upsert.latest_commit(spark, store, batch_id - 1)
         before = earlier.folders if earlier else {}
         touched = {bucket: folder for bucket, folder in after.items() if folder != before.get(bucket)}
         replaced = {bucket: before[bucket] for bucket in touched if bucket in before}
 
-        def counted(folders: dict[int, str], sign: int) -> DataFrame:
+        def counted(folders: dict[int, tuple[str, ...]], sign: int) -> DataFrame:
             rows = upsert.read_buckets(spark, store, folders, batch.schema).withColumn("n_units", F.lit(1))
             return rows.select("day", *((F.col(c) * sign).cast("long").alias(c) for c in _DAY_COUNTS))
 

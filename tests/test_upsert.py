@@ -77,3 +77,17 @@ def test_only_touched_buckets_are_written(spark, tmp_path):
     upsert.apply_batches(spark, store, [("all", rows_df(spark, "units", rows)), ("one", one)], buckets=16)
     new = upsert.latest_commit(spark, store).folders
     assert [b for b in new if new[b] != old[b]] == touched
+
+
+def test_stored_rows_are_written_again_only_when_a_bucket_has_many_folders(spark, tmp_path):
+    store = str(tmp_path / "store")
+    # Made-up batches that all load at one time: of equal times the last batch counts.
+    batches = [(f"b{n}", rows_df(spark, "units", [unit(1, 1, LOAD_TS=T0, DEATH_CNT=9 - n), unit(2, n, LOAD_TS=T0)]))
+               for n in range(upsert.MOST_FOLDERS + 1)]
+    folders = []
+    for n in range(1, len(batches) + 1):
+        state = _state(upsert.apply_batches(spark, store, batches[:n], buckets=1))
+        assert state[1, 1][0] == 10 - n and len(state) == n + 1
+        folders.append(upsert.latest_commit(spark, store).folders[0])
+    assert all(after[:-1] == before for before, after in zip(folders[:-2], folders[1:-1]))
+    assert len(folders[-2]) == upsert.MOST_FOLDERS and len(folders[-1]) == 1
