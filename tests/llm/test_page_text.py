@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from roadlens.llm.page_blocks import blocks
+from roadlens.llm.page_blocks import Block, blocks
 from roadlens.llm.page_text import BlockLabeller, _padded, composed_page, described, page_texts, train
 
 # Words and pages in this file are made up.
@@ -33,6 +33,12 @@ def test_long_odd_pages_take_linear_time():
         assert len(blocks(html)) <= 50_000
 
 
+def test_all_words_of_a_block_describe_it():
+    start = "mill " * 60
+    early, late = (described([Block((("p",),), start + end, 0)]) for end in ("river.", "wheel."))
+    assert (early != late).any()
+
+
 def test_gradients_equal_differences():
     rng, model = random.Random(1), BlockLabeller()
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
