@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from roadlens.llm.passages import compact_windows, repeated_passages
+from roadlens.llm.passages import compact_windows, repeated_passages, similar_stretches
 from tests.llm.conftest import TEXT_ROWS
 
 
@@ -81,3 +81,24 @@ def test_changed_passages(documents):
         rows += [(i + k, " ".join([*words(30), *part, *words(30)])) for k, part in enumerate(pairs[0] + pairs[1])]
     got = {r.doc_id: r.class_id for r in repeated_passages(documents(rows)).collect()}
     assert got == {i: i - i % 2 for i, _ in rows}
+
+
+def test_changed_passages_made_of_frequent_lines(documents):
+    rng = random.Random(4)
+
+    def words(n):
+        return [f"w{rng.randrange(100_000)}" for _ in range(n)]
+
+    first, second = words(26), words(26)
+    rows = [(i, " ".join([*words(40), *(first if i % 2 else second), *words(40)])) for i in range(600)]
+    rows += [(1000 + i, " ".join([*words(40), *first, f"changed{i}", *second, *words(40)])) for i in range(5)]
+    got = {r.doc_id: r for r in repeated_passages(documents(rows)).collect()}
+    assert {i: r.class_id for i, r in got.items()} == {1000 + i: 1000 for i in range(5)}
+    assert all(len(r.other_ids) == 4 for r in got.values())
+
+
+def test_similar_stretches_in_either_order():
+    start, end = np.arange(12, dtype=np.uint32), np.arange(100, 116, dtype=np.uint32)
+    fewer, more = (np.concatenate([start, np.full(n, 50, np.uint32), end]) for n in (20, 24))
+    assert similar_stretches(fewer, more, 0, 46, 80) == [(0, 48, 0, 52)]
+    assert similar_stretches(more, fewer, 0, 46, 80) == [(0, 52, 0, 48)]
