@@ -1,6 +1,7 @@
 import random
 import re
 
+from roadlens.llm import near_duplicates as module
 from roadlens.llm.components import stars
 from roadlens.llm.near_duplicates import near_duplicates, without_near_duplicates
 from tests.llm.conftest import TEXT_ROWS
@@ -55,6 +56,19 @@ def test_one_large_group(documents):
     assert [r.component_id for r in got] == [10]
 
 
+def test_a_dense_group_costs_few_pairs(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "run_folder", lambda *_: str(tmp_path))
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(600):
+        at = rng.randrange(200)
+        rows.append((i, " ".join([*words[:at], f"x{i}", *words[at + 1 :]])))
+    assert near_duplicates(documents(rows)).where("component_id = 0").count() == len(rows)
+    pairs = spark.read.parquet(str(tmp_path / "candidates")).where("a != b")
+    assert pairs.select("a", "b").distinct().count() < 8 * len(rows)
+
+
 def test_copies_that_resemble_only_the_original(documents):
     rng = random.Random(5)
     original = [f"w{i}" for i in range(200)]
