@@ -128,7 +128,10 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     several = {b: named for b, named in folders.items() if len(named) > 1}
     single = {b: named for b, named in folders.items() if len(named) == 1}
     rows = read_buckets(spark, store_dir, single, struct_type("units")).drop(ARRIVED)
-    return rows.unionByName(merged(read_buckets(spark, store_dir, several, rows.schema))) if several else rows
+    if not several:
+        return rows
+    # A folder has each unit once, so nothing is gained by sorting rows before they travel.
+    return rows.unionByName(merged(read_buckets(spark, store_dir, several, rows.schema).repartition(*UNIT_KEY)))
 
 
 def _apply(

@@ -91,3 +91,9 @@ def test_stored_rows_are_written_again_only_when_a_bucket_has_many_folders(spark
         folders.append(upsert.latest_commit(spark, store).folders[0])
     assert all(after[:-1] == before for before, after in zip(folders[:-2], folders[1:-1]))
     assert len(folders[-2]) == upsert.MOST_FOLDERS and len(folders[-1]) == 1
+
+
+def test_readers_sort_stored_rows_once(spark, tmp_path):
+    store = str(tmp_path / "store")
+    stored = upsert.apply_batches(spark, store, _batches(spark), buckets=1)
+    assert stored._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
