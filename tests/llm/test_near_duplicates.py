@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from roadlens.llm import near_duplicates as module
 from roadlens.llm.components import stars
 from roadlens.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -69,6 +71,21 @@ def test_a_dense_group_costs_few_pairs(spark, documents, tmp_path, monkeypatch):
     assert pairs.select("a", "b").distinct().count() < 8 * len(rows)
 
 
+def test_copies_that_are_not_close_enough_are_not_paired(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "run_folder", lambda *_: str(tmp_path))
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):  # 0.67 like each other
+        words = [f"w{i}" for i in range(200)]
+        for at in rng.sample(range(200), 10):
+            words[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(words)))
+    assert near_duplicates(documents(rows), shingle_words=2).where("kept").count() == len(rows)
+    members = spark.read.parquet(str(tmp_path / "members")).withColumn("root", F.col("vertex"))
+    assert members.count() > 500
+    assert module._met(members, 1).count() + module._met(members, 2).count() < len(rows)
+
+
 def test_copies_that_resemble_only_the_original(documents):
     rng = random.Random(5)
     original = [f"w{i}" for i in range(200)]
