@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from roadlens.llm.passages import compact_windows, repeated_passages, similar_stretches
+from roadlens.llm.passages import _all_pairs, compact_windows, repeated_passages, similar_stretches
 from tests.llm.conftest import TEXT_ROWS
 
 
@@ -102,3 +102,17 @@ def test_similar_stretches_in_either_order():
     fewer, more = (np.concatenate([start, np.full(n, 50, np.uint32), end]) for n in (20, 24))
     assert similar_stretches(fewer, more, 0, 46, 80) == [(0, 48, 0, 52)]
     assert similar_stretches(more, fewer, 0, 46, 80) == [(0, 52, 0, 48)]
+
+
+def test_many_similar_texts_around_an_anchor_need_few_links(spark):
+    rng = np.random.default_rng(5)
+    line = rng.integers(0, 1 << 32, 184, dtype=np.uint32)
+    rows = []
+    for i in range(300):  # the last third has too many changes to be similar
+        text = line.copy()
+        text[rng.integers(0, 10) :: 5 if i >= 200 else 80] = rng.integers(0, 1 << 32)
+        rows.append((7, i, i, 92, bytearray(text.tobytes())))
+    texts = spark.createDataFrame(rows, "value long, label long, row long, at long, around binary")
+    pairs = [(r.a, r.b) for r in _all_pairs(texts, 46, 80).collect()]
+    assert {x for pair in pairs for x in pair} == set(range(200))
+    assert len(pairs) < 5 * 200
